@@ -1,0 +1,52 @@
+"""Joins of fact rows to one-row-per-key tables when a few keys are hot.
+
+One account (an automation user) may own a large share of all events and
+sessions. A plain shuffle join sends every row of that key to one task. Here
+the hottest keys are found with a map-side-combined count, capped to a fixed
+number of keys so the set can be broadcast with a proven size bound, and rows of
+those keys are spread over ``buckets`` salts while the one-row side is repeated
+once per salt. Keys outside the capped set still join correctly; adaptive
+execution splits any remaining skewed partition.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_HOT_ROWS = 1_000_000
+DEFAULT_MAX_HOT_KEYS = 1_000
+DEFAULT_BUCKETS = 64
+
+
+def hot_keys(facts: DataFrame, keys: list[str], min_rows: int = DEFAULT_HOT_ROWS,
+             max_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
+    """Keys holding at least ``min_rows`` rows, at most ``max_keys`` of them."""
+    counts = facts.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    hot = counts.filter(F.col("_rows") >= min_rows)
+    return hot.orderBy(F.col("_rows").desc(), *keys).limit(max_keys).select(*keys)
+
+
+def salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str = "left",
+                spread_by: list[str] | None = None, min_rows: int = DEFAULT_HOT_ROWS,
+                max_keys: int = DEFAULT_MAX_HOT_KEYS, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Join ``facts`` (many rows per key) to ``lookup`` (at most one row per key).
+
+    ``how`` is 'left' or 'inner', with ``facts`` on the left. ``spread_by`` names
+    columns whose hash spreads a hot key's rows over the salts (default: all
+    columns of ``facts``); it is deterministic, so a retried task sends each row
+    to the same salt.
+    """
+    if how not in ("left", "inner"):
+        raise ValueError("salted_join supports 'left' and 'inner'")
+    hot = F.broadcast(hot_keys(facts, keys, min_rows, max_keys).withColumn("_hot", F.lit(True)))
+    spread = spread_by or facts.columns
+    salted_facts = (facts.join(hot, keys, "left")
+                    .withColumn("_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(*spread), F.lit(buckets)))
+                                .otherwise(F.lit(0)))
+                    .drop("_hot"))
+    salted_lookup = (lookup.join(hot, keys, "left")
+                     .withColumn("_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1)))
+                                                     .otherwise(F.array(F.lit(0)))))
+                     .drop("_hot"))
+    return salted_facts.join(salted_lookup, keys + ["_salt"], how).drop("_salt")
