@@ -6,8 +6,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from growthkit.operators import (events, experiments, export, features, funnels, quality, reporting,
-                                 retention, revenue, rollups)
+from growthkit.operators import (approx, events, experiments, export, features, funnels, models, quality,
+                                 reporting, retention, revenue, rollups)
 from growthkit.sources import load_tables
 
 AS_OF = "2026-04-30"
@@ -264,3 +264,32 @@ def batch_payloads(spark: SparkSession, location: str) -> DataFrame:
 
 def deliver_batches(spark: SparkSession, location: str, sender=export.accept_all, pause: float = 0.2) -> DataFrame:
     return export.deliver_batches(batch_payloads(spark, location), sender, pause)
+
+
+# Approximate counts
+def approx_daily_active_users(spark: SparkSession, location: str) -> DataFrame:
+    return approx.approx_daily_active_users(_t(spark, location).user_sessions)
+
+
+def approx_rolling_active_users(spark: SparkSession, location: str) -> DataFrame:
+    return approx.approx_rolling_active_users(_t(spark, location).user_sessions)
+
+
+def approx_heavy_users(spark: SparkSession, location: str) -> DataFrame:
+    return approx.approx_heavy_users(_t(spark, location).event_log)
+
+
+# Models
+def power_user_model(spark: SparkSession, location: str) -> DataFrame:
+    t = _t(spark, location)
+    return models.power_user_model(t.users(), t.user_sessions)
+
+
+def d30_retention_model(spark: SparkSession, location: str) -> DataFrame:
+    t = _t(spark, location)
+    return models.d30_retention_model(t.users(), t.user_sessions)
+
+
+def behavior_segment_clusters(spark: SparkSession, location: str) -> DataFrame:
+    t = _t(spark, location)
+    return models.behavior_segment_clusters(t.users(), t.user_sessions)
