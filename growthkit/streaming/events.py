@@ -21,6 +21,9 @@ from growthkit.streaming.sinks import changelog_writer, is_directory, path_exist
 ONBOARDING_STEPS = ("profile_setup", "first_message")
 # The clean events table as written by the ingest job: partitioned by event date.
 INGESTED = T.StructType(EVENTS.fields + [T.StructField("event_date", T.DateType(), True)])
+# Quarantined rows: the raw row, the reason and the micro-batch that saw it.
+QUARANTINED = T.StructType(EVENT_LOG.fields + [T.StructField("reason", T.StringType(), True),
+                                               T.StructField("batch_id", T.LongType(), True)])
 
 
 def event_stream(spark: SparkSession, location: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -68,9 +71,10 @@ def _ingest_batch(spark: SparkSession, clean_path: str, quarantine_path: str):
                             .filter(F.col("event_date").isin(dates)).select("event_date", "event_id"))
                     new = fresh.join(seen, ["event_date", "event_id"], "left_anti")
                 new.write.mode("append").partitionBy("event_date").parquet(clean_path)
-            bad = checked.quarantine.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            bad = checked.quarantine.select(*EVENT_LOG.fieldNames(), "reason",
+                                            F.lit(batch_id).cast("bigint").alias("batch_id"))
             if path_exists(spark, quarantine_path):
-                done = spark.read.parquet(quarantine_path).filter(F.col("batch_id") == batch_id).select("batch_id")
+                done = spark.read.schema(QUARANTINED).parquet(quarantine_path).filter(F.col("batch_id") == batch_id).select("batch_id")
                 bad = bad.join(done.limit(1), "batch_id", "left_anti")
             bad.write.mode("append").partitionBy("batch_id").parquet(quarantine_path)
         finally:
