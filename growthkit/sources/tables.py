@@ -31,7 +31,8 @@ def read_csv_table(spark: SparkSession, path: str, table: str | None = None,
     applied; otherwise every column is read as text, as a loosely typed export
     file gives it. Empty fields read as null.
     """
-    reader = spark.read.option("header", "true").option("mode", "PERMISSIVE")
+    reader = (spark.read.option("header", "true").option("mode", "PERMISSIVE")
+              .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
     reader = reader.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
     if schema is None and table is not None:
         schema = INPUT_SCHEMAS[table]
@@ -44,7 +45,7 @@ def write_csv_table(df: DataFrame, path: str, columns: list[str] | None = None)
     """Write ``df`` as a headed CSV folder holding only ``columns`` (default: all).
 
     Dates are written as yyyy-MM-dd and timestamps as yyyy-MM-dd HH:mm:ss; null is
-    an empty field. The folder must not exist yet: each run writes a new folder.
+    an empty field; surrounding spaces in values are kept. The folder must not exist yet: each run writes a new folder.
     """
     out = df.select(*columns) if columns else df
     (out.write.mode("errorifexists")
@@ -53,6 +54,8 @@ def write_csv_table(df: DataFrame, path: str, columns: list[str] | None = None)
         .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
         .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .option("nullValue", "")
         .csv(path))
 
