@@ -14,8 +14,14 @@ from pyspark.sql import functions as F
 
 
 def users(accounts: DataFrame) -> DataFrame:
-    """Accounts once per user_id."""
-    return accounts.distinct()
+    """Accounts once per user_id, hash-partitioned by user_id.
+
+    Copies share their user_id, so hashing on user_id alone already clusters
+    them for the distinct; the result keeps that partitioning and joins with
+    per-user summaries on user_id need no further shuffle of the accounts.
+    Accounts hold one row per user, so no key is hot here.
+    """
+    return accounts.repartition("user_id").distinct()
 
 
 def distinct_sessions(user_sessions: DataFrame) -> DataFrame:
