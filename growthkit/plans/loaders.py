@@ -85,32 +85,40 @@ def validate_sessions(user_sessions: DataFrame) -> Loaded:
 
 
 def _nested(text: Column) -> Column:
-    """True when some property value is an object or an array (not a flat bag)."""
+    """True when some property value is an object or an array (not a flat bag).
+
+    The variant parse runs only for text holding a bracket after its opening
+    brace, which flat bags rarely do.
+    """
     as_variant = F.from_json(text, "map<string,variant>", JSON_OPTIONS)
-    return F.exists(F.map_values(as_variant), lambda v: F.schema_of_variant(v).rlike("^(OBJECT|ARRAY)"))
+    nested = F.exists(F.map_values(as_variant), lambda v: F.schema_of_variant(v).rlike("^(OBJECT|ARRAY)"))
+    inner = F.substring(text, 2, 1 << 30)
+    return F.when((F.instr(inner, "{") > 0) | (F.instr(inner, "[") > 0), nested).otherwise(F.lit(False))
 
 
 def validate_events(event_log: DataFrame) -> Loaded:
     """Events once per event_id (earliest arrival) with the property map parsed.
 
     Invalid: null id, user, name or time, or properties that are not a
-    readable flat object. session_id '' becomes null.
+    readable flat object. session_id '' becomes null. The property text is
+    parsed once per row.
     """
-    e = event_log.withColumn("session_id", F.when(F.col("session_id") == "", F.lit(None).cast("string"))
-                             .otherwise(F.col("session_id")))
-    props = parse_properties("properties")
+    e = (event_log.withColumn("session_id", F.when(F.col("session_id") == "", F.lit(None).cast("string"))
+                              .otherwise(F.col("session_id")))
+         .withColumn("_props", parse_properties("properties")))
     reason = _first_reason(
         (F.col("event_id").isNull(), "missing_event_id"),
         (F.col("user_id").isNull(), "missing_user_id"),
         (F.col("event_name").isNull(), "missing_event_name"),
         (F.col("event_timestamp").isNull(), "missing_event_timestamp"),
-        (props.isNull() | F.coalesce(_nested(F.col("properties")), F.lit(False)), "unreadable_properties"))
+        (F.col("_props").isNull() | F.coalesce(_nested(F.col("properties")), F.lit(False)), "unreadable_properties"))
     tagged = e.withColumn("reason", reason)
     first = Window.partitionBy("event_id").orderBy(F.col("received_at").asc_nulls_last())
     valid = (tagged.filter(F.col("reason").isNull())
              .withColumn("_arrival", F.row_number().over(first)).filter(F.col("_arrival") == 1)
-             .select(*[props.alias("properties") if c == "properties" else F.col(c) for c in EVENTS.fieldNames()]))
-    return Loaded(valid, tagged.filter(F.col("reason").isNotNull()).distinct())
+             .select(*[F.col("_props").alias("properties") if c == "properties" else F.col(c)
+                       for c in EVENTS.fieldNames()]))
+    return Loaded(valid, tagged.filter(F.col("reason").isNotNull()).drop("_props").distinct())
 
 
 def merge_versions(current: DataFrame | None, updates: DataFrame) -> DataFrame:
