@@ -9,6 +9,7 @@ shuffle on the key.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -190,21 +191,27 @@ CSV_TABLES = {
 }
 
 
+def _csv_export(spark: SparkSession, location: str, root: str, name: str) -> DataFrame:
+    loader = {"users": load_accounts, "sessions": load_sessions, "events": load_event_log,
+              "subscriptions": merge_plan_changes}[name]
+    df = loader(spark, location, f"{root}/tables/{name}")
+    if name == "events":
+        df = df.withColumn("properties", F.to_json("properties"))
+    path = f"{root}/csv/{name}"
+    write_csv_table(df, path, CSV_TABLES[name])
+    back = read_csv_table(spark, path, schema=None).agg(F.count(F.lit(1)).alias("rows"))
+    return back.select(F.lit(name).alias("table_name"), F.col("rows").cast("bigint"))
+
+
 def write_csv_tables(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
-    """Write the four clean tables as headed CSV folders and count the data lines written."""
+    """Write the four clean tables as headed CSV folders and count the data lines written.
+
+    The four tables are independent, so their jobs are submitted side by side.
+    """
     root = target or job_root(spark, "csv")
-    clean = {
-        "users": load_accounts(spark, location, f"{root}/tables/users"),
-        "sessions": load_sessions(spark, location, f"{root}/tables/sessions"),
-        "events": load_event_log(spark, location, f"{root}/tables/events").withColumn(
-            "properties", F.to_json("properties")),
-        "subscriptions": merge_plan_changes(spark, location, f"{root}/tables/subscriptions"),
-    }
-    counts = None
-    for name, df in clean.items():
-        path = f"{root}/csv/{name}"
-        write_csv_table(df, path, CSV_TABLES[name])
-        back = read_csv_table(spark, path, schema=None).agg(F.count(F.lit(1)).alias("rows"))
-        part = back.select(F.lit(name).alias("table_name"), F.col("rows").cast("bigint"))
-        counts = part if counts is None else counts.unionByName(part)
+    with ThreadPoolExecutor(max_workers=len(CSV_TABLES)) as pool:
+        parts = list(pool.map(lambda name: _csv_export(spark, location, root, name), CSV_TABLES))
+    counts = parts[0]
+    for part in parts[1:]:
+        counts = counts.unionByName(part)
     return counts

@@ -4,6 +4,7 @@ incremental daily activity table."""
 from __future__ import annotations
 
 import time as _time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,17 @@ from growthkit.sources.canonical import distinct_sessions, users as dedupe_users
 from growthkit.streaming.sinks import path_exists
 
 
+def write_all(results: dict[str, DataFrame], root: str, parallel: int = 4) -> dict[str, str]:
+    """Write independent results as snapshots, submitting up to ``parallel`` Spark jobs at once.
+
+    Small result jobs leave most cores idle; running several side by side
+    fills them. Returns the snapshot folder of each result.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = {name: pool.submit(write_snapshot, df, f"{root}/{name}") for name, df in results.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def _summary(spark: SparkSession, written: dict[str, str]) -> DataFrame:
     """One row per written result: its name, row count and folder."""
     parts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
@@ -33,11 +45,13 @@ def clean_tables(spark: SparkSession, location: str, root: str) -> dict[str, Dat
     Reading the published tables cuts the lineage, so the analyses below do
     not repeat the validation work.
     """
-    users = load_accounts(spark, location, f"{root}/users")
-    sessions = load_sessions(spark, location, f"{root}/sessions")
-    events = load_event_log(spark, location, f"{root}/events").withColumn("properties", F.to_json("properties"))
-    subs = merge_plan_changes(spark, location, f"{root}/subscriptions")
-    return {"users": users, "sessions": sessions, "events": events, "subscriptions": subs}
+    steps = {"users": load_accounts, "sessions": load_sessions, "events": load_event_log,
+             "subscriptions": merge_plan_changes}
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = {name: pool.submit(fn, spark, location, f"{root}/{name}") for name, fn in steps.items()}
+        tables = {name: f.result() for name, f in futures.items()}
+    tables["events"] = tables["events"].withColumn("properties", F.to_json("properties"))
+    return tables
 
 
 def analysis_suite(users: DataFrame, sessions: DataFrame, events: DataFrame, subscriptions: DataFrame,
@@ -73,8 +87,7 @@ def analysis_suite_refresh(spark: SparkSession, location: str, root: str | None
     root = root or job_root(spark, "analysis_suite")
     t = clean_tables(spark, location, f"{root}/tables")
     results = analysis_suite(t["users"], t["sessions"], t["events"], t["subscriptions"])
-    written = {name: write_snapshot(df, f"{root}/results/{name}") for name, df in results.items()}
-    return _summary(spark, written)
+    return _summary(spark, write_all(results, f"{root}/results"))
 
 
 def dashboard_datasets(users: DataFrame, event_log: DataFrame) -> dict[str, DataFrame]:
@@ -97,8 +110,7 @@ def dashboard_refresh(spark: SparkSession, location: str, root: str | None = Non
     root = root or job_root(spark, "dashboard")
     t = load_tables(spark, location)
     data = dashboard_datasets(t.users(), t.event_log)
-    written = {name: write_snapshot(df, f"{root}/{name}") for name, df in data.items()}
-    return _summary(spark, written)
+    return _summary(spark, write_all(data, root))
 
 
 def export_events_upload(spark: SparkSession, location: str, sender: export.Sender = export.accept_all,

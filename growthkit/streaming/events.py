@@ -19,6 +19,7 @@ from growthkit.sources.schemas import EVENT_LOG, EVENTS
 from growthkit.streaming.sinks import changelog_writer, is_directory, path_exists, read_changelog
 
 ONBOARDING_STEPS = ("profile_setup", "first_message")
+ROWS_PER_FILE = 2_000_000
 # The clean events table as written by the ingest job: partitioned by event date.
 INGESTED = T.StructType(EVENTS.fields + [T.StructField("event_date", T.DateType(), True)])
 # Quarantined rows: the raw row, the reason and the micro-batch that saw it.
@@ -63,14 +64,20 @@ def _ingest_batch(spark: SparkSession, clean_path: str, quarantine_path: str):
         checked = validate_events(batch)
         fresh = checked.clean.withColumn("event_date", F.to_date("event_timestamp")).persist()
         try:
-            dates = [r[0] for r in fresh.select("event_date").distinct().collect()]
+            per_date = fresh.groupBy("event_date").count().collect()
+            dates = [r[0] for r in per_date]
             if dates:
                 new = fresh
                 if path_exists(spark, clean_path):
                     seen = (spark.read.schema(INGESTED).parquet(clean_path)
                             .filter(F.col("event_date").isin(dates)).select("event_date", "event_id"))
                     new = fresh.join(seen, ["event_date", "event_id"], "left_anti")
-                new.write.mode("append").partitionBy("event_date").parquet(clean_path)
+                # Files per date follow the batch's largest date, so a live batch writes
+                # about one file per date and a backfill is split into bounded files.
+                spread = max(1, -(-max(r[1] for r in per_date) // ROWS_PER_FILE))
+                salt = F.pmod(F.xxhash64("event_id"), F.lit(spread))
+                (new.repartition(len(dates) * spread, "event_date", salt)
+                 .write.mode("append").partitionBy("event_date").parquet(clean_path))
             bad = checked.quarantine.select(*EVENT_LOG.fieldNames(), "reason",
                                             F.lit(batch_id).cast("bigint").alias("batch_id"))
             if path_exists(spark, quarantine_path):
