@@ -75,22 +75,21 @@ def _summaries(capacity: int):
     return run
 
 
-def approx_heavy_users(event_log: DataFrame, share: float = 0.01) -> DataFrame:
+def approx_heavy_users(event_log: DataFrame, share: float = 0.01, rows: int | None = None) -> DataFrame:
     """Users holding at least ``share`` of all rows, with estimated row counts.
 
     Guarantees: every user with at least ``share`` of the rows is reported, no
     user below ``share / 2`` is, and each estimate is within 1% of all rows.
+    ``rows`` is the table's row count, counted when not given.
     """
     eps = min(0.01, share / 2) / 2
     capacity = math.ceil(1 / eps)
-    run = _summaries(capacity)
+    n = event_log.count() if rows is None else rows
+    bound = n / (capacity + 1)
     portable(approx_heavy_users)
-    parts = event_log.select(F.col("user_id").cast("string")).mapInPandas(run, "user_id string, est long")
-    total = parts.filter(F.col("user_id").isNull()).agg(F.sum("est").alias("_n")).withColumn("_k", F.lit(1))
-    cand = (parts.filter(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.sum("est").alias("est"))
-            .withColumn("_k", F.lit(1)))
-    bound = F.col("_n") / F.lit(capacity + 1)
-    return (cand.join(F.broadcast(total), "_k")
-            .filter(F.col("est") >= F.lit(share) * F.col("_n") - bound)
-            .select("user_id", (F.col("est") + bound / 2).cast("double").alias("approx_events"))
+    parts = event_log.select(F.col("user_id").cast("string")).mapInPandas(_summaries(capacity),
+                                                                          "user_id string, est long")
+    cand = parts.filter(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.sum("est").alias("est"))
+    return (cand.filter(F.col("est") >= F.lit(share * n - bound))
+            .select("user_id", (F.col("est") + F.lit(bound / 2)).cast("double").alias("approx_events"))
             .orderBy(F.col("approx_events").desc(), "user_id"))

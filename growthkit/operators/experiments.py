@@ -178,6 +178,27 @@ def experiment_readout(users: DataFrame, sessions: DataFrame, subscriptions: Dat
         .orderBy("ab_variant"))
 
 
+MAX_CATEGORIES = 10_000
+
+
+def category_bounds(weights: DataFrame, dimension: str) -> list[tuple[str, float, float]]:
+    """(value, cumulative share, weight) of a dimension's categories in position order.
+
+    The weights table is a small, fixed configuration table; more than
+    ``MAX_CATEGORIES`` categories in one dimension is rejected.
+    """
+    rows = (weights.filter(F.col("dimension") == dimension).select("position", "value", "weight").distinct()
+            .orderBy("position", "value").limit(MAX_CATEGORIES + 1).collect())
+    if len(rows) > MAX_CATEGORIES:
+        raise ValueError(f"dimension {dimension!r} has more than {MAX_CATEGORIES} categories")
+    running, out = 0.0, []
+    for r in rows:
+        running += r.weight
+        out.append((r.value, running, r.weight))
+    total = running
+    return [(value, cum / total, weight) for value, cum, weight in out] if total > 0 else []
+
+
 def assign_weighted(keys: DataFrame, weights: DataFrame, dimension: str = "ab_variant", salt: str = "ab",
                     key: str = "user_id") -> DataFrame:
     """Assign each key to a weighted category by a salted hash.
@@ -186,17 +207,13 @@ def assign_weighted(keys: DataFrame, weights: DataFrame, dimension: str = "ab_va
     ``dimension`` are taken in position order and normalised by their sum. With
     u in [0, 1) from :func:`hash_unit`, a key gets the first value whose
     cumulative share exceeds u, so zero-weight values are never chosen. The
-    category list is one bounded row (a dimension's categories), broadcast to
-    every task; the result is independent of row order and partitioning.
+    bounds become one ``when`` chain, so assignment is a projection with no
+    join; the result is independent of row order and partitioning.
     """
-    dim = weights.filter(F.col("dimension") == dimension).select("position", "value", "weight").distinct()
-    order = Window.partitionBy().orderBy("position", "value")
-    run = order.rowsBetween(Window.unboundedPreceding, 0)
-    cum = dim.withColumn("running", F.sum("weight").over(run))
-    cum = cum.withColumn("cum", F.col("running") / F.max("running").over(Window.partitionBy()))
-    table = cum.agg(F.sort_array(F.collect_list(F.struct("position", "value", "cum", "weight"))).alias("cats"))
-    table = table.withColumn("_dim", F.lit(dimension))
-    ids = keys.select(key).distinct().withColumn("_dim", F.lit(dimension)).withColumn("_u", hash_unit(salt, key))
-    picked = F.filter("cats", lambda c: (c["cum"] > F.col("_u")) & (c["weight"] > 0))
-    return (ids.join(F.broadcast(table), "_dim")
-            .select(key, F.element_at(picked, 1)["value"].alias("assigned_value")))
+    u = F.col("_u")
+    choice = F.lit(None).cast("string")
+    for value, cum, weight in reversed(category_bounds(weights, dimension)):
+        if weight > 0:
+            choice = F.when(u < F.lit(cum), F.lit(value)).otherwise(choice)
+    ids = keys.select(key).distinct().withColumn("_u", hash_unit(salt, key))
+    return ids.select(key, choice.alias("assigned_value"))

@@ -88,23 +88,22 @@ def event_payloads(export_rows: DataFrame, fallback_time: int, token: str | None
                        F.col("_epoch").alias("time"), "insert_id", payload.alias("payload"))
 
 
-def batch_payloads(payloads: DataFrame, size: int = 2000) -> DataFrame:
+def batch_payloads(payloads: DataFrame, size: int = 2000, rows: int | None = None) -> DataFrame:
     """Group payloads into JSON arrays of at most ``size``.
 
-    With N payloads, rows go to ceil(N / size) hash buckets of the payload text
-    and each bucket is cut into runs of ``size`` in a fixed order, so there are
-    at most about 2 ceil(N / size) batches, every payload (repeats included) is
-    in exactly one of them, no global sort is needed, and a re-run gives the
-    same batches. N is a one-row aggregate joined back on a constant key.
+    With N payloads (``rows``, counted when not given), rows go to
+    ceil(N / size) hash buckets of the payload and each bucket is cut into runs
+    of ``size`` in a fixed order. So there are at most about 2 ceil(N / size)
+    batches, every payload (repeats included) is in exactly one of them, no
+    global sort is needed, and a re-run gives the same batches.
     """
-    n = payloads.agg(F.count(F.lit(1)).alias("_n")).withColumn("_k", F.lit(1))
-    b = F.greatest(F.ceil(F.col("_n") / F.lit(size)), F.lit(1)).cast("bigint")
-    rows = (payloads.select("insert_id", "payload").withColumn("_k", F.lit(1))
-            .join(F.broadcast(n), "_k")
-            .withColumn("_bucket", F.pmod(F.xxhash64("insert_id", "payload"), b)))
+    n = payloads.count() if rows is None else rows
+    buckets = max(1, -(-n // size))
+    rows_df = (payloads.select("insert_id", "payload")
+               .withColumn("_bucket", F.pmod(F.xxhash64("insert_id", "payload"), F.lit(buckets))))
     w = Window.partitionBy("_bucket").orderBy("insert_id", "payload")
-    rows = rows.withColumn("_chunk", F.floor((F.row_number().over(w) - 1) / F.lit(size)).cast("bigint"))
-    batches = rows.groupBy("_bucket", "_chunk").agg(
+    chunks = rows_df.withColumn("_chunk", F.floor((F.row_number().over(w) - 1) / F.lit(size)).cast("bigint"))
+    batches = chunks.groupBy("_bucket", "_chunk").agg(
         F.count(F.lit(1)).alias("n_events"),
         F.concat(F.lit("["), F.array_join(F.sort_array(F.collect_list("payload")), ","), F.lit("]")).alias("batch"))
     return batches.select((F.col("_bucket") * F.lit(1_000_000) + F.col("_chunk")).alias("batch_id"),

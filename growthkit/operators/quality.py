@@ -10,10 +10,16 @@ from growthkit.functions.exprs import count_true, seconds_between
 from growthkit.functions.properties import parse_properties
 
 
-def _rule_rows(table: str, agg_row: DataFrame, rules: list[str]) -> DataFrame:
-    stack = ", ".join(f"'{r}', `{r}`" for r in rules)
-    return agg_row.select(F.lit(table).alias("table_name"),
-                          F.expr(f"stack({len(rules)}, {stack}) AS (rule, violations)"))
+def _rules(table: str, facts: DataFrame, **rules) -> DataFrame:
+    """One (table_name, rule, violations) row per named count expression, from one aggregate."""
+    row = facts.agg(*[expr.alias(name) for name, expr in rules.items()])
+    stack = ", ".join(f"'{name}', `{name}`" for name in rules)
+    return row.select(F.lit(table).alias("table_name"),
+                      F.expr(f"stack({len(rules)}, {stack}) AS (rule, violations)"))
+
+
+def _rule(table: str, rule: str, counted: DataFrame, column: str) -> DataFrame:
+    return counted.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.col(column).alias("violations"))
 
 
 def _unknown_user_rows(facts: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -24,48 +30,44 @@ def _unknown_user_rows(facts: DataFrame, accounts: DataFrame) -> DataFrame:
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("unknown_user"))
 
 
-def _repeats(df: DataFrame, name: str) -> DataFrame:
+def _repeats(df: DataFrame) -> DataFrame:
     """Rows beyond the first of each exact repeat."""
     counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
-    return counted.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias(name))
-
-
-def _one_row(*parts: DataFrame) -> DataFrame:
-    """Put one-row aggregates side by side (equi-join on a constant key)."""
-    out = parts[0].withColumn("_k", F.lit(1))
-    for p in parts[1:]:
-        out = out.join(p.withColumn("_k", F.lit(1)), "_k")
-    return out.drop("_k")
+    return counted.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("repeated_rows"))
 
 
 def data_quality_report(accounts: DataFrame, user_sessions: DataFrame, event_log: DataFrame,
                         plan_changes: DataFrame) -> DataFrame:
-    """Rule violations per input table, counted over rows as stored."""
-    acc = accounts.agg(
-        count_true(F.col("country").isNull()).alias("null_country"),
-        count_true((F.col("d30_retained") & ~F.col("d7_retained"))
-                   | (F.col("d7_retained") & ~F.col("activated"))).alias("broken_flag_chain"))
-    acc = _one_row(_repeats(accounts, "repeated_rows"), acc)
-    ses = _one_row(_repeats(user_sessions, "repeated_rows"), _unknown_user_rows(user_sessions, accounts),
-                   user_sessions.agg(count_true(F.col("features_used") == "").alias("empty_feature")))
-    ev = event_log.agg(
-        (F.count(F.lit(1)) - F.countDistinct("event_id")).cast("bigint").alias("repeated_event_id"),
-        count_true(F.col("session_id") == "").alias("empty_session_id"),
-        count_true(parse_properties("properties").isNull()).alias("unreadable_properties"))
-    ev = _one_row(ev, _unknown_user_rows(event_log, accounts))
+    """Rule violations per input table, counted over rows as stored.
+
+    Each rule is a small aggregate; the results are stacked into rows.
+    """
     newest = plan_changes.groupBy("subscription_id").agg(F.max("updated_at").alias("_newest"))
-    sup = (plan_changes.select("subscription_id", "updated_at").join(newest, "subscription_id")
-           .agg(count_true(F.col("updated_at") < F.col("_newest")).alias("superseded_versions")))
-    pc = plan_changes.agg(count_true(F.col("churn_date") < F.col("change_date")).alias("churn_before_change"),
-                          count_true(F.col("revenue_usd").isNull()).alias("null_revenue"))
-    pc = _one_row(sup, pc)
-    return (_rule_rows("accounts", acc, ["repeated_rows", "null_country", "broken_flag_chain"])
-            .unionByName(_rule_rows("user_sessions", ses, ["repeated_rows", "unknown_user", "empty_feature"]))
-            .unionByName(_rule_rows("event_log", ev, ["repeated_event_id", "empty_session_id",
-                                                      "unreadable_properties", "unknown_user"]))
-            .unionByName(_rule_rows("plan_changes", pc, ["superseded_versions", "churn_before_change",
-                                                         "null_revenue"]))
-            .withColumn("violations", F.col("violations").cast("bigint")))
+    versions = plan_changes.select("subscription_id", "updated_at").join(newest, "subscription_id")
+    parts = [
+        _rule("accounts", "repeated_rows", _repeats(accounts), "repeated_rows"),
+        _rules("accounts", accounts,
+               null_country=count_true(F.col("country").isNull()),
+               broken_flag_chain=count_true((F.col("d30_retained") & ~F.col("d7_retained"))
+                                            | (F.col("d7_retained") & ~F.col("activated")))),
+        _rule("user_sessions", "repeated_rows", _repeats(user_sessions), "repeated_rows"),
+        _rule("user_sessions", "unknown_user", _unknown_user_rows(user_sessions, accounts), "unknown_user"),
+        _rules("user_sessions", user_sessions, empty_feature=count_true(F.col("features_used") == "")),
+        _rules("event_log", event_log,
+               repeated_event_id=(F.count(F.lit(1)) - F.countDistinct("event_id")).cast("bigint"),
+               empty_session_id=count_true(F.col("session_id") == ""),
+               unreadable_properties=count_true(parse_properties("properties").isNull())),
+        _rule("event_log", "unknown_user", _unknown_user_rows(event_log, accounts), "unknown_user"),
+        _rules("plan_changes", versions,
+               superseded_versions=count_true(F.col("updated_at") < F.col("_newest"))),
+        _rules("plan_changes", plan_changes,
+               churn_before_change=count_true(F.col("churn_date") < F.col("change_date")),
+               null_revenue=count_true(F.col("revenue_usd").isNull())),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.withColumn("violations", F.col("violations").cast("bigint"))
 
 
 def session_event_reconciliation(user_sessions: DataFrame, event_log: DataFrame) -> DataFrame:

@@ -73,13 +73,18 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", ["onboarding_funnel", "variant_funnel", "n_day_retention", "feature_adoption",
-                                  "ab_secondary_metrics", "executive_kpis", "rolling_active_users",
-                                  "event_funnel", "geo_engagement", "segment_profile"])
-def test_plans_have_no_cartesian_product_or_python(spark, sf001, name):
+JOBS = sorted(n for n in dir(jobs) if not n.startswith("_") and callable(getattr(jobs, n))
+              and getattr(getattr(jobs, n), "__module__", "") == jobs.__name__)
+PYTHON_TASKS = {"deliver_batches", "approx_heavy_users"}
+MODELS = {"power_user_model", "d30_retention_model", "behavior_segment_clusters"}
+
+
+@pytest.mark.parametrize("name", [n for n in JOBS if n not in MODELS])
+def test_plans_have_no_cartesian_product_or_row_python(spark, sf001, name):
     plan = _plan(getattr(jobs, name)(spark, sf001))
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in plan, f"{name} plan has {bad}"
+    assert ("MapInPandas" in plan) == (name in PYTHON_TASKS)
 
 
 @pytest.mark.parametrize("name", ["onboarding_funnel", "variant_funnel", "n_day_retention"])
