@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from growthkit.operators import experiments, export, features, funnels, reporting, retention, revenue
 from growthkit.plans.loaders import load_accounts, load_event_log, load_sessions, merge_plan_changes
-from growthkit.plans.storage import job_root, read_latest, write_snapshot
+from growthkit.plans.storage import job_root, write_snapshot
 from growthkit.sources import load_tables
 from growthkit.sources.canonical import distinct_sessions, users as dedupe_users
 from growthkit.streaming.sinks import path_exists

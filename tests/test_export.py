@@ -7,7 +7,6 @@ import datetime as dt
 import json
 import math
 
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -122,4 +121,3 @@ def test_delivery_ledger_with_failures(spark, sf001):
     assert ledger.batches == len(sizes)
     assert ledger.sent_events + ledger.failed_events == rows.count()
     assert ledger.failed_events == failed
-    assert pd is not None
