@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthkit.functions.exprs import count_true, has_feature, pct, ratio, round_half
@@ -103,3 +103,63 @@ def feature_breakdown(event_log: DataFrame) -> DataFrame:
     return (per_user.groupBy("product", "feature_name")
             .agg(F.sum("n").cast("bigint").alias("events"), F.count(F.lit(1)).alias("users"))
             .orderBy("product", "feature_name"))
+
+
+def feature_adoption_by_variant(users: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Share of each arm's active users who used each feature at least once.
+
+    Active users are accounts with at least one active session; sessions are
+    reduced per user before they meet the accounts.
+    """
+    s = session_user_summary(sessions)
+    u = users.select("user_id", "ab_variant").join(s, "user_id")
+    names = [SHORT_NAMES[f] for f in FEATURES] + ["any_feature"]
+    flags = {SHORT_NAMES[f]: F.col(f"uses_{f}") for f in FEATURES}
+    flags["any_feature"] = F.col("uses_any")
+    agg = u.groupBy("ab_variant").agg(
+        F.count(F.lit(1)).alias("active_users"),
+        *[count_true(flags[n]).alias(f"{n}_users") for n in names])
+    return (agg.select("ab_variant", "active_users", *[f"{n}_users" for n in names],
+                       *[pct(f"{n}_users", "active_users", 1).alias(f"{n}_pct") for n in names])
+            .orderBy("ab_variant"))
+
+
+def _discrete_percentiles(counts: DataFrame, keys: list[str], value: str, shares: dict[str, float]) -> DataFrame:
+    """Exact discrete percentiles from (keys, value, n) counts.
+
+    For each share p the result is the smallest value whose cumulative count
+    reaches p of the group's total. Work per group is bounded by its number of
+    distinct values, not its rows.
+    """
+    order = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy(*keys)
+    cum = counts.withColumn("_cum", F.sum("n").over(order)).withColumn("_tot", F.sum("n").over(whole))
+    return cum.groupBy(*keys).agg(
+        *[F.min(F.when(F.col("_cum") >= F.lit(p) * F.col("_tot"), F.col(value))).alias(name)
+          for name, p in shares.items()])
+
+
+def session_length_distribution(users: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Exact percentiles of active-session minutes and messages per product and segment.
+
+    Sessions (once per session_id) are first counted per user and distinct
+    duration or message count, so a user with a huge number of sessions adds
+    at most one row per distinct value; the user's segment is joined onto those
+    counts and the percentiles come from cumulative counts.
+    """
+    act = active_sessions(sessions)
+    seg = users.select("user_id", "segment")
+    keys = ["product", "segment"]
+    dur = (act.groupBy("product", "user_id", "duration_seconds").agg(F.count(F.lit(1)).alias("n"))
+           .join(seg, "user_id").groupBy(*keys, "duration_seconds").agg(F.sum("n").alias("n")))
+    msg = (act.groupBy("product", "user_id", "message_count").agg(F.count(F.lit(1)).alias("n"))
+           .join(seg, "user_id").groupBy(*keys, "message_count").agg(F.sum("n").alias("n")))
+    minutes = _discrete_percentiles(dur, keys, "duration_seconds",
+                                    {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9})
+    sizes = dur.groupBy(*keys).agg(F.sum("n").cast("bigint").alias("sessions"))
+    messages = _discrete_percentiles(msg, keys, "message_count", {"messages_p50": 0.5, "messages_p90": 0.9})
+    out = sizes.join(minutes, keys).join(messages, keys)
+    return (out.select(*keys, "sessions",
+                       *[round_half(F.col(p) / 60.0, 1).alias(f"minutes_{p}") for p in ("p25", "p50", "p75", "p90")],
+                       F.col("messages_p50").cast("bigint"), F.col("messages_p90").cast("bigint"))
+            .orderBy(*keys))

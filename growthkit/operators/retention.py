@@ -172,3 +172,19 @@ def retention_curve(event_log: DataFrame, born: str = "account_created",
             .select("product", "period", "cohort_users", "users_returned",
                     pct("users_returned", "cohort_users", 1).alias("return_pct"))
             .orderBy("product", "period"))
+
+
+def stickiness(sessions: DataFrame, days: int = 28) -> DataFrame:
+    """Daily active users over distinct users of the trailing ``days`` days, per product and date.
+
+    Every date of a product's span appears (idle days have dau 0); the share
+    is 100 * dau / rolling users, the ratio that :func:`dau_mau` approximates
+    with a sum of daily counts.
+    """
+    rolling = rolling_active_users(sessions, days)
+    daily = daily_active_users(sessions)
+    return (rolling.join(daily, ["product", "activity_date"], "left")
+            .select("product", "activity_date", F.coalesce("dau", F.lit(0)).cast("bigint").alias("dau"),
+                    F.col("rolling_active_users").alias("rolling_users"),
+                    pct(F.coalesce("dau", F.lit(0)), "rolling_active_users", 1).alias("stickiness_pct"))
+            .orderBy("product", "activity_date"))

@@ -293,3 +293,23 @@ def d30_retention_model(spark: SparkSession, location: str) -> DataFrame:
 def behavior_segment_clusters(spark: SparkSession, location: str) -> DataFrame:
     t = _t(spark, location)
     return models.behavior_segment_clusters(t.users(), t.user_sessions)
+
+
+# Further analyses
+def onboarding_funnel_by_source(spark: SparkSession, location: str) -> DataFrame:
+    t = _t(spark, location)
+    return funnels.onboarding_funnel(t.users(), t.event_log, by="signup_source")
+
+
+def stickiness(spark: SparkSession, location: str) -> DataFrame:
+    return retention.stickiness(_t(spark, location).user_sessions)
+
+
+def feature_adoption_by_variant(spark: SparkSession, location: str) -> DataFrame:
+    t = _t(spark, location)
+    return features.feature_adoption_by_variant(t.users(), t.user_sessions)
+
+
+def session_length_distribution(spark: SparkSession, location: str) -> DataFrame:
+    t = _t(spark, location)
+    return features.session_length_distribution(t.users(), t.user_sessions)
