@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,35 +16,41 @@ SHORT_NAMES = {"code_generation": "code_gen", "image_input": "image_input", "mem
                "plugins": "plugins", "file_upload": "file_upload"}
 
 
-def _per_product_user(sessions: DataFrame) -> DataFrame:
+def _short(feature: str) -> str:
+    return SHORT_NAMES.get(feature, feature)
+
+
+def _per_product_user(sessions: DataFrame, features: Sequence[str]) -> DataFrame:
     """Distinct active sessions reduced to (product, user) with per-feature session counts."""
     return (active_sessions(sessions).groupBy("product", "user_id")
-            .agg(*[count_true(F.col("features_used") == f).alias(f) for f in FEATURES],
+            .agg(*[count_true(F.col("features_used") == f).alias(f"f_{i}") for i, f in enumerate(features)],
                  count_true(has_feature("features_used")).alias("any")))
 
 
-def feature_adoption(sessions: DataFrame) -> DataFrame:
+def feature_adoption(sessions: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Feature-use session counts per product over active sessions.
 
-    The adoption share divides sessions with a feature by active users and can
-    exceed 100; :func:`feature_user_adoption` gives the per-user share.
+    One ``uses_<feature>`` column per name in ``features`` (code_generation is
+    shortened to code_gen), then sessions with any feature. The adoption share
+    divides sessions with a feature by active users and can exceed 100;
+    :func:`feature_user_adoption` gives the per-user share.
     """
-    pu = _per_product_user(sessions)
+    pu = _per_product_user(sessions, features)
     agg = pu.groupBy("product").agg(
         F.count(F.lit(1)).alias("active_users"),
-        *[F.sum(f).cast("bigint").alias(f"uses_{SHORT_NAMES[f]}") for f in FEATURES],
+        *[F.sum(f"f_{i}").cast("bigint").alias(f"uses_{_short(f)}") for i, f in enumerate(features)],
         F.sum("any").cast("bigint").alias("uses_any_feature"))
     return (agg.withColumn("feature_adoption_pct", pct("uses_any_feature", "active_users", 1))
             .orderBy(F.col("feature_adoption_pct").desc_nulls_last(), "product"))
 
 
-def feature_user_adoption(sessions: DataFrame) -> DataFrame:
+def feature_user_adoption(sessions: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Share of active users per product who used each feature at least once."""
-    pu = _per_product_user(sessions)
-    names = [SHORT_NAMES[f] for f in FEATURES] + ["any_feature"]
+    pu = _per_product_user(sessions, features)
+    names = [_short(f) for f in features] + ["any_feature"]
     agg = pu.groupBy("product").agg(
         F.count(F.lit(1)).alias("active_users"),
-        *[count_true(F.col(f) > 0).alias(f"{SHORT_NAMES[f]}_users") for f in FEATURES],
+        *[count_true(F.col(f"f_{i}") > 0).alias(f"{_short(f)}_users") for i, f in enumerate(features)],
         count_true(F.col("any") > 0).alias("any_feature_users"))
     return (agg.select("product", "active_users", *[f"{n}_users" for n in names],
                        *[pct(f"{n}_users", "active_users", 1).alias(f"{n}_pct") for n in names])
