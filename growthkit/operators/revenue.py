@@ -96,3 +96,31 @@ def active_mrr(subscriptions: DataFrame, as_of: dt.date | str = "2026-04-30") ->
             .agg(F.count(F.lit(1)).alias("live_subscriptions"),
                  F.coalesce(F.sum(F.coalesce("revenue_usd", F.lit(0))), F.lit(0)).cast("bigint").alias("mrr_usd"))
             .orderBy("product"))
+
+
+def revenue_cohorts(users: DataFrame, subscriptions: DataFrame, as_of: dt.date | str = "2026-04-30") -> DataFrame:
+    """Month-end recurring revenue per signup-month cohort and months since signup.
+
+    A subscription (newest version, joined to its account) counts in month M
+    when it is live at M's last day, or at ``as_of`` in the month of ``as_of``:
+    started by then and not cancelled by then, as in :func:`active_mrr`. Each
+    subscription expands to at most the months between its start and
+    ``as_of``. Cohort sizes count all accounts of the signup month and product.
+    """
+    end = F.lit(as_of).cast("date")
+    cohort = users.select("user_id", "product", F.trunc("signup_date", "month").alias("cohort_month"))
+    subs = subscriptions.select("user_id", "change_date", "churn_date", "revenue_usd").join(cohort, "user_id")
+    months = subs.withColumn("month", F.explode(F.sequence(F.trunc("change_date", "month"), F.trunc(end, "month"),
+                                                           F.expr("INTERVAL 1 MONTH"))))
+    snapshot = F.least(F.last_day("month"), end)
+    live = months.filter((F.col("change_date") <= snapshot)
+                         & (F.col("churn_date").isNull() | (F.col("churn_date") > snapshot)))
+    cells = (live.groupBy("cohort_month", "product",
+                          F.months_between("month", "cohort_month").cast("bigint").alias("months_since_signup"))
+             .agg(F.count(F.lit(1)).alias("live_subscriptions"),
+                  F.coalesce(F.sum(F.coalesce("revenue_usd", F.lit(0))), F.lit(0)).cast("bigint").alias("mrr_usd")))
+    sizes = cohort.groupBy("cohort_month", "product").agg(F.count(F.lit(1)).alias("cohort_users"))
+    return (cells.join(sizes, ["cohort_month", "product"])
+            .select("cohort_month", "product", "months_since_signup", "cohort_users", "live_subscriptions",
+                    "mrr_usd", round_half(ratio("mrr_usd", "cohort_users"), 2).alias("mrr_per_cohort_user"))
+            .orderBy("product", "cohort_month", "months_since_signup"))

@@ -313,3 +313,8 @@ def feature_adoption_by_variant(spark: SparkSession, location: str) -> DataFrame
 def session_length_distribution(spark: SparkSession, location: str) -> DataFrame:
     t = _t(spark, location)
     return features.session_length_distribution(t.users(), t.user_sessions)
+
+
+def revenue_cohorts(spark: SparkSession, location: str) -> DataFrame:
+    t = _t(spark, location)
+    return revenue.revenue_cohorts(t.users(), t.subscriptions(), as_of=AS_OF)
