@@ -105,3 +105,19 @@ def test_session_rollup_equals_brute_force(spark, scratch_dir, odd):
         assert r.closed == (g.event_name == "session_ended").any()
         starts = g[g.event_name == "session_started"].event_timestamp
         assert (r.started_at is None and starts.empty) or r.started_at == starts.min()
+
+
+def test_compaction_keeps_the_table(spark, scratch_dir, arrival_parts):
+    from growthkit.streaming.sinks import compact_changelog, read_changelog
+    src, root = f"{scratch_dir}/src", f"{scratch_dir}/dau"
+    _write_parts(src, arrival_parts, [0, 1])
+    streams.streaming_daily_active_users(spark, src, root=root, max_files_per_trigger=1)
+    compact_changelog(spark, f"{root}/changes", ["product", "activity_date"])
+    _write_parts(src, arrival_parts, [2, 3])
+    after = _sorted(streams.streaming_daily_active_users(spark, src, root=root, max_files_per_trigger=1))
+    whole_src = f"{scratch_dir}/whole"
+    _write_parts(whole_src, arrival_parts, [0, 1, 2, 3])
+    assert after == _sorted(streams.streaming_daily_active_users(spark, whole_src, root=f"{scratch_dir}/w"))
+    compact_changelog(spark, f"{root}/changes", ["product", "activity_date"])
+    assert _sorted(read_changelog(spark, f"{root}/changes", ["product", "activity_date"])
+                   .select("product", "activity_date", "dau")) == after
