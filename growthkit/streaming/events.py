@@ -107,16 +107,26 @@ def streaming_event_ingest(spark: SparkSession, location: str, root: str | None
 # Aggregates -------------------------------------------------------------------------------------
 
 def streaming_daily_active_users(spark: SparkSession, location: str, root: str | None = None,
-                                 max_files_per_trigger: int | None = None, once: bool = True) -> DataFrame:
+                                 max_files_per_trigger: int | None = None, once: bool = True,
+                                 late_horizon: str | None = None) -> DataFrame:
     """Distinct users per product and event date, updated as (late) events arrive.
 
     Each (product, date, user) is kept once in the streaming state, then
-    counted per (product, date); updated counts go to a changelog table.
+    counted per (product, date); updated counts go to a changelog table. By
+    default every late row counts, so the state holds every user-day. With
+    ``late_horizon`` (for example '7 days') a watermark on event time bounds
+    the state, and rows later than the horizon are not counted.
     """
     root = root or job_root(spark, "streaming_daily_active_users")
-    days = (event_stream(spark, location, max_files_per_trigger)
-            .select("product", F.to_date("event_timestamp").alias("activity_date"), "user_id")
-            .dropDuplicates(["product", "activity_date", "user_id"])
+    ev = event_stream(spark, location, max_files_per_trigger)
+    days = ev.select("product", F.to_date("event_timestamp").alias("activity_date"), "user_id",
+                     F.col("event_timestamp").cast("timestamp").alias("_event_time"))
+    if late_horizon:
+        days = (days.withWatermark("_event_time", late_horizon)
+                .dropDuplicatesWithinWatermark(["product", "activity_date", "user_id"]))
+    else:
+        days = days.dropDuplicates(["product", "activity_date", "user_id"])
+    days = (days
             .groupBy("product", "activity_date").agg(F.count(F.lit(1)).alias("dau")))
     q = _start(days, "daily_active_users", f"{root}/checkpoint", changelog_writer(f"{root}/changes"), once)
     _run(q, once)
@@ -159,7 +169,8 @@ def streaming_session_rollup(spark: SparkSession, location: str, root: str | Non
     ev = (event_stream(spark, location, max_files_per_trigger)
           .filter(F.col("session_id").isNotNull() & (F.col("session_id") != "")))
     if dedup_horizon:
-        ev = ev.withWatermark("received_at", dedup_horizon).dropDuplicatesWithinWatermark(["event_id"])
+        ev = (ev.withColumn("_arrival", F.col("received_at").cast("timestamp"))
+              .withWatermark("_arrival", dedup_horizon).dropDuplicatesWithinWatermark(["event_id"]))
     else:
         ev = ev.dropDuplicates(["event_id"])
     name = F.col("event_name")

@@ -121,3 +121,13 @@ def test_compaction_keeps_the_table(spark, scratch_dir, arrival_parts):
     compact_changelog(spark, f"{root}/changes", ["product", "activity_date"])
     assert _sorted(read_changelog(spark, f"{root}/changes", ["product", "activity_date"])
                    .select("product", "activity_date", "dau")) == after
+
+
+def test_bounded_state_options_match_when_the_horizon_is_wide(spark, scratch_dir, odd):
+    exact = _sorted(streams.streaming_daily_active_users(spark, odd, root=f"{scratch_dir}/a"))
+    bounded = _sorted(streams.streaming_daily_active_users(spark, odd, root=f"{scratch_dir}/b",
+                                                           late_horizon="400 days"))
+    assert exact == bounded
+    full = _sorted(streams.streaming_session_rollup(spark, odd, root=f"{scratch_dir}/c"))
+    horizon = _sorted(streams.streaming_session_rollup(spark, odd, root=f"{scratch_dir}/d", dedup_horizon="400 days"))
+    assert full == horizon
