@@ -61,6 +61,13 @@ def _ingest_batch(spark: SparkSession, clean_path: str, quarantine_path: str):
     are read. A replayed batch finds its own earlier output and adds nothing.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
+        # A micro-batch is bounded by the trigger; caching it lets the clean and
+        # quarantine outputs share one read of the source files. A batch from a
+        # few files is spread first, so property parsing uses every core.
+        cores = spark.sparkContext.defaultParallelism
+        if batch.rdd.getNumPartitions() * 2 <= cores:
+            batch = batch.repartition(cores)
+        batch = batch.persist()
         checked = validate_events(batch)
         fresh = checked.clean.withColumn("event_date", F.to_date("event_timestamp")).persist()
         try:
@@ -81,11 +88,13 @@ def _ingest_batch(spark: SparkSession, clean_path: str, quarantine_path: str):
             bad = checked.quarantine.select(*EVENT_LOG.fieldNames(), "reason",
                                             F.lit(batch_id).cast("bigint").alias("batch_id"))
             if path_exists(spark, quarantine_path):
-                done = spark.read.schema(QUARANTINED).parquet(quarantine_path).filter(F.col("batch_id") == batch_id).select("batch_id")
+                done = (spark.read.schema(QUARANTINED).parquet(quarantine_path)
+                        .filter(F.col("batch_id") == batch_id).select("batch_id"))
                 bad = bad.join(done.limit(1), "batch_id", "left_anti")
             bad.write.mode("append").partitionBy("batch_id").parquet(quarantine_path)
         finally:
             fresh.unpersist()
+            batch.unpersist()
     return handle
 
 
