@@ -78,13 +78,14 @@ def session_event_reconciliation(user_sessions: DataFrame, event_log: DataFrame)
     """
     sessions = (user_sessions.filter(F.col("session_type") == "active")
                 .select("session_id", F.col("message_count").alias("expected_messages")).distinct())
+    # Copies of an event share its session and name, so distinct rows are distinct events.
     ev = (event_log.filter(F.col("session_id").isNotNull() & (F.col("session_id") != ""))
           .select("session_id", "event_id", "event_name").distinct())
     per = ev.groupBy("session_id").agg(
-        F.countDistinct(F.when(F.col("event_name") == "message_sent", F.col("event_id"))).alias("msgs"),
+        count_true(F.col("event_name") == "message_sent").alias("msgs"),
         F.max((F.col("event_name") == "session_started").cast("int")).alias("start"),
         F.max((F.col("event_name") == "session_ended").cast("int")).alias("end"),
-        F.countDistinct("event_id").alias("all_events"))
+        F.count(F.lit(1)).alias("all_events"))
     matched = sessions.join(per, "session_id", "left").select(
         "session_id", "expected_messages",
         F.coalesce("msgs", F.lit(0)).cast("bigint").alias("logged_messages"),
