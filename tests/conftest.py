@@ -35,14 +35,22 @@ def spark():
     session.stop()
 
 
+def _data_set(name: str) -> str:
+    path = os.path.join(data_root(), name)
+    if not os.path.isdir(path):
+        pytest.skip(f"data set {name} is not under TEST_DATA_DIR")
+    return path
+
+
 @pytest.fixture(scope="session")
 def sf001() -> str:
-    return os.path.join(data_root(), "sf0.01")
+    return _data_set("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def odd() -> str:
-    return os.path.join(data_root(), "odd")
+    """A small copy of the tables with nulls, repeated rows and repeated keys."""
+    return _data_set("odd")
 
 
 @pytest.fixture()

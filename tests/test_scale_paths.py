@@ -87,7 +87,7 @@ def test_plans_have_no_cartesian_product_or_row_python(spark, sf001, name):
     assert ("MapInPandas" in plan) == (name in PYTHON_TASKS)
 
 
-@pytest.mark.parametrize("name", ["onboarding_funnel", "variant_funnel", "n_day_retention"])
+@pytest.mark.parametrize("name", [n for n in JOBS if n not in MODELS and n not in PYTHON_TASKS])
 def test_plans_have_no_expand(spark, sf001, name):
     assert "Expand" not in _plan(getattr(jobs, name)(spark, sf001))
 
