@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthkit.functions.exprs import has_feature, hash_int
+from growthkit.session import work_dir
 
 CATEGORICAL = ("product", "platform", "signup_source", "plan_type")
 ACTIVITY = ("sessions", "messages", "minutes", "active_days", "feature_sessions", "distinct_features", "max_messages",
@@ -65,10 +66,21 @@ def _classifier(label_col: str) -> Pipeline:
     return Pipeline(stages=[*idx, enc, logs, scale, lr])
 
 
+def _materialise(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` into the shared checkpoint folder.
+
+    Every pipeline stage's fit reads its input again; a checkpoint computes the
+    per-user features once and cuts their lineage.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _score(features: DataFrame, label: F.Column) -> DataFrame:
     data = features.withColumn("label", label.cast("double")).withColumn("in_holdout", in_holdout())
     for c in ACTIVITY:
         data = data.withColumn(f"log_{c}", F.log1p(F.col(c)))
+    data = _materialise(data)
     model = _classifier("label").fit(data.filter(~F.col("in_holdout")))
     scored = model.transform(data)
     return scored.select("user_id", "in_holdout", vector_to_array("probability")[1].alias("score"))
@@ -96,6 +108,7 @@ def behavior_segment_clusters(users: DataFrame, sessions: DataFrame, k: int = 3,
     feats = user_features(users, sessions, last_day=10 ** 6)
     for c in ACTIVITY:
         feats = feats.withColumn(f"log_{c}", F.log1p(F.col(c)))
+    feats = _materialise(feats)
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=[f"log_{c}" for c in ACTIVITY], outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
