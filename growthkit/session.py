@@ -35,13 +35,13 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for written tables, checkpoints and streaming state.
 
     Taken from ``spark.checkpoint.dir``; when that is unset (a local session),
-    the SQL warehouse folder is used and registered as the checkpoint folder.
+    the SQL warehouse folder is used. The folder is also registered as the
+    context's checkpoint folder if none is set yet, so ``checkpoint()`` works.
     """
-    conf = spark.sparkContext.getConf()
-    path = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    path = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/growthkit-work"
-        spark.sparkContext.setCheckpointDir(path)
+        path = sc.getCheckpointDir() or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/growthkit-work"
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
