@@ -15,6 +15,7 @@ def _accounts(spark, rows):
 
 
 def test_accounts_rules_and_conflicts(spark):
+    # Made-up accounts for the test, each broken in one way.
     d = dt.date(2026, 1, 5)
     base = ("u_1", "Lumen", d, "free", " us", None, None, "control", "casual_explorer", True, True, False)
     rows = [
@@ -52,6 +53,7 @@ def test_sessions_normalise_and_validate(spark):
 
 
 def test_events_parse_dedupe_and_quarantine(spark):
+    # Made-up events for the test, including deliberately unreadable property text.
     t0 = dt.datetime(2026, 1, 5, 10, 0, 0)
     later = t0 + dt.timedelta(hours=2)
     rows = [("e_1", "u_1", "Lumen", "message_sent", t0, "", "{'turn_number': 2, 'feature_used': ''}", later),
