@@ -98,23 +98,27 @@ def ab_sample_size(users: DataFrame, factor: float = 2.8, metric: str = "activat
                    * 100.0, 2).alias("min_detectable_effect_pp")).orderBy("ab_variant")
 
 
-def _user_grain(users: DataFrame, sessions: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    s = session_user_summary(sessions).select("user_id", "sessions", "duration_seconds", "messages")
+def _user_grain(users: DataFrame, sessions: DataFrame, subscriptions: DataFrame,
+                summary: DataFrame | None = None) -> DataFrame:
+    summary = session_user_summary(sessions) if summary is None else summary
+    s = summary.select("user_id", "sessions", "duration_seconds", "messages")
     p = subscription_user_summary(subscriptions).select("user_id", "subscriptions")
     return (users.select("user_id", "ab_variant", "d7_retained", "d30_retained")
             .join(s, "user_id", "left").join(p, "user_id", "left")
             .fillna(0, ["sessions", "duration_seconds", "messages", "subscriptions"]))
 
 
-def ab_secondary_metrics(users: DataFrame, sessions: DataFrame, subscriptions: DataFrame) -> DataFrame:
+def ab_secondary_metrics(users: DataFrame, sessions: DataFrame, subscriptions: DataFrame,
+                         summary: DataFrame | None = None) -> DataFrame:
     """Session depth, retention and paid conversion per arm, row-weighted.
 
     The rates are those of users joined to all their active sessions and all
     their subscriptions, divided by distinct users, so a user weighs
     max(1, sessions) x max(1, subscriptions) and rates can exceed 100. The
-    weights are computed per user; no row product is materialised.
+    weights are computed per user; no row product is materialised. ``summary``
+    may pass a precomputed per-user session summary.
     """
-    u = _user_grain(users, sessions, subscriptions)
+    u = _user_grain(users, sessions, subscriptions, summary)
     ws = F.greatest(F.col("sessions"), F.lit(1))
     wp = F.greatest(F.col("subscriptions"), F.lit(1))
     rows = ws * wp
@@ -136,9 +140,13 @@ def ab_secondary_metrics(users: DataFrame, sessions: DataFrame, subscriptions: D
         pct("sub_rows", "total_users", 2).alias("pro_conversion_pct")).orderBy("ab_variant")
 
 
-def ab_guardrails(users: DataFrame, sessions: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """Secondary metrics per arm with each user and each session counted once."""
-    u = _user_grain(users, sessions, subscriptions)
+def ab_guardrails(users: DataFrame, sessions: DataFrame, subscriptions: DataFrame,
+                  summary: DataFrame | None = None) -> DataFrame:
+    """Secondary metrics per arm with each user and each session counted once.
+
+    ``summary`` may pass a precomputed per-user session summary.
+    """
+    u = _user_grain(users, sessions, subscriptions, summary)
     agg = u.groupBy("ab_variant").agg(
         F.count(F.lit(1)).alias("total_users"),
         F.sum("duration_seconds").alias("dur"), F.sum("messages").alias("msg"),

@@ -57,9 +57,13 @@ def feature_user_adoption(sessions: DataFrame, features: Sequence[str] = FEATURE
             .orderBy("product"))
 
 
-def feature_retention(users: DataFrame, sessions: DataFrame) -> DataFrame:
-    """D7 and D30 retention of users who ever used a feature versus those who never did."""
-    s = session_user_summary(sessions).select("user_id", "uses_any", "uses_code_generation", "uses_memory")
+def feature_retention(users: DataFrame, sessions: DataFrame, summary: DataFrame | None = None) -> DataFrame:
+    """D7 and D30 retention of users who ever used a feature versus those who never did.
+
+    ``summary`` may pass a precomputed :func:`session_user_summary` of ``sessions``.
+    """
+    summary = session_user_summary(sessions) if summary is None else summary
+    s = summary.select("user_id", "uses_any", "uses_code_generation", "uses_memory")
     u = users.select("user_id", "product", "d7_retained", "d30_retained").join(s, "user_id")
 
     def share(flag, group):
@@ -76,9 +80,12 @@ def feature_retention(users: DataFrame, sessions: DataFrame) -> DataFrame:
     return agg.orderBy(F.col("d30_ret_with_any_feature").desc_nulls_last(), "product")
 
 
-def segment_profile(users: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Unweighted means of per-user behaviour by product and segment."""
-    s = session_user_summary(sessions)
+def segment_profile(users: DataFrame, sessions: DataFrame, summary: DataFrame | None = None) -> DataFrame:
+    """Unweighted means of per-user behaviour by product and segment.
+
+    ``summary`` may pass a precomputed :func:`session_user_summary` of ``sessions``.
+    """
+    s = session_user_summary(sessions) if summary is None else summary
     per_user = s.select(
         "user_id",
         F.col("sessions").cast("double").alias("n"),

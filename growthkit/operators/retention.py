@@ -77,13 +77,15 @@ def cohort_retention(users: DataFrame, sessions: DataFrame, max_week: int = 12)
 
 
 def churn_status(users: DataFrame, sessions: DataFrame, as_of: dt.date | str = "2026-04-30",
-                 at_risk: int = 14, churned: int = 30) -> DataFrame:
+                 at_risk: int = 14, churned: int = 30, summary: DataFrame | None = None) -> DataFrame:
     """Classify every user by days idle at ``as_of`` and profile each class.
 
     Users without an active session are 'never_activated' whatever their
-    activated flag says.
+    activated flag says. ``summary`` may pass a precomputed
+    :func:`session_user_summary` of ``sessions`` to share it between analyses.
     """
-    per_user = session_user_summary(sessions).select("user_id", "last_active_date", "active_days")
+    summary = session_user_summary(sessions) if summary is None else summary
+    per_user = summary.select("user_id", "last_active_date", "active_days")
     idle = F.datediff(F.lit(as_of).cast("date"), F.col("last_active_date"))
     status = (F.when(F.col("last_active_date").isNull(), "never_activated")
               .when(idle >= churned, "churned")

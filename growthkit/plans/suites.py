@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from growthkit.operators import experiments, export, features, funnels, reporting, retention, revenue
 from growthkit.plans.loaders import load_accounts, load_event_log, load_sessions, merge_plan_changes
+from growthkit.operators.rollups import session_user_summary
 from growthkit.plans.storage import job_root, write_snapshot
+from growthkit.session import work_dir
 from growthkit.sources import load_tables
 from growthkit.sources.canonical import distinct_sessions, users as dedupe_users
 from growthkit.streaming.sinks import path_exists
@@ -56,21 +58,28 @@ def clean_tables(spark: SparkSession, location: str, root: str) -> dict[str, Dat
 
 def analysis_suite(users: DataFrame, sessions: DataFrame, events: DataFrame, subscriptions: DataFrame,
                    as_of: str = "2026-04-30") -> dict[str, DataFrame]:
-    """The eighteen analyses over clean tables, by name."""
+    """The eighteen analyses over clean tables, by name.
+
+    The per-user session summary that five of them need is computed once and
+    checkpointed into the shared folder, so the sessions are scanned and
+    reduced once for all of them.
+    """
+    work_dir(sessions.sparkSession)
+    summary = session_user_summary(sessions).checkpoint(eager=True)
     return {
         "onboarding_funnel": funnels.onboarding_funnel(users, events),
         "variant_funnel": funnels.variant_funnel(users, events),
         "time_to_activate": funnels.time_to_activate(users, events),
         "n_day_retention": retention.n_day_retention(users, sessions),
         "weekly_cohort_activity": retention.weekly_cohort_activity(users, sessions),
-        "churn_status": retention.churn_status(users, sessions, as_of=as_of),
+        "churn_status": retention.churn_status(users, sessions, as_of=as_of, summary=summary),
         "dau_mau": retention.dau_mau(sessions),
         "ab_z_test": experiments.ab_z_test(users),
-        "ab_secondary_metrics": experiments.ab_secondary_metrics(users, sessions, subscriptions),
+        "ab_secondary_metrics": experiments.ab_secondary_metrics(users, sessions, subscriptions, summary=summary),
         "ab_sample_size": experiments.ab_sample_size(users),
         "feature_adoption": features.feature_adoption(sessions),
-        "feature_retention": features.feature_retention(users, sessions),
-        "segment_profile": features.segment_profile(users, sessions),
+        "feature_retention": features.feature_retention(users, sessions, summary=summary),
+        "segment_profile": features.segment_profile(users, sessions, summary=summary),
         "upgrade_timing": revenue.upgrade_timing(users, subscriptions),
         "mrr_impact": revenue.mrr_impact(users, subscriptions),
         "lifetime_value": revenue.lifetime_value(users, subscriptions),

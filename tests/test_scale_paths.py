@@ -103,3 +103,13 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     plan = _plan(jobs.dau_mau(spark, sf001))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "ReadSchema: struct<user_id:string,product:string,session_date:date,session_type:string>" in scan
+
+
+def test_suite_results_equal_the_single_analyses(spark, sf001):
+    t = load_tables(spark, sf001)
+    users, sessions, events, subs = t.users(), t.user_sessions, t.event_log, t.subscriptions()
+    suite = suites.analysis_suite(users, sessions, events, subs)
+    assert len(suite) == 18
+    for name in ("churn_status", "feature_retention", "segment_profile", "ab_secondary_metrics", "n_day_retention"):
+        direct = getattr(jobs, name)(spark, sf001)
+        assert sorted(map(tuple, suite[name].collect())) == sorted(map(tuple, direct.collect())), name
