@@ -113,3 +113,12 @@ def test_suite_results_equal_the_single_analyses(spark, sf001):
     for name in ("churn_status", "feature_retention", "segment_profile", "ab_secondary_metrics", "n_day_retention"):
         direct = getattr(jobs, name)(spark, sf001)
         assert sorted(map(tuple, suite[name].collect())) == sorted(map(tuple, direct.collect())), name
+
+
+def test_first_arrival_dedup_limits_each_group_before_the_shuffle(spark, sf001):
+    from growthkit.sources.canonical import latest_subscriptions, unique_events
+    t = load_tables(spark, sf001)
+    for df in (unique_events(t.event_log), latest_subscriptions(t.plan_changes)):
+        lines = [line for line in _plan(df).splitlines() if "WindowGroupLimit" in line or "Exchange" in line]
+        kinds = ["partial" if "Partial" in line else "final" if "Final" in line else "exchange" for line in lines]
+        assert kinds[-2:] == ["exchange", "partial"], lines
