@@ -49,16 +49,18 @@ def trim_events(event_log: DataFrame, fraction: float, names: Sequence[str] | No
 
 
 def parse_export_time(text) -> F.Column:
-    """Epoch seconds of 'yyyy-MM-dd HH:mm:ss' or 'yyyy-MM-ddTHH:mm:ssZ' (UTC); else null.
+    """Epoch seconds of 'yyyy-MM-dd HH:mm:ss' or 'yyyy-MM-ddTHH:mm:ssZ' read as UTC; else null.
 
-    Only valid calendar times in exactly those shapes are accepted.
+    Only valid calendar times in exactly those shapes are accepted. The text is
+    parsed with an explicit +0000 offset, so the session time zone does not
+    matter.
     """
     t = F.col(text) if isinstance(text, str) else text
     plain = t.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$")
     iso = t.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$")
-    parsed = (F.when(plain, F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss")))
-              .when(iso, F.try_to_timestamp(t, F.lit("yyyy-MM-dd'T'HH:mm:ss'Z'"))))
-    return F.unix_seconds(parsed.cast("timestamp"))
+    wall = F.when(plain, t).when(iso, F.concat(F.substring(t, 1, 10), F.lit(" "), F.substring(t, 12, 8)))
+    parsed = F.try_to_timestamp(F.concat(wall, F.lit(" +0000")), F.lit("yyyy-MM-dd HH:mm:ss Z"))
+    return F.unix_seconds(parsed)
 
 
 def event_payloads(export_rows: DataFrame, fallback_time: int, token: str | None = None) -> DataFrame:

@@ -121,3 +121,14 @@ def test_delivery_ledger_with_failures(spark, sf001):
     assert ledger.batches == len(sizes)
     assert ledger.sent_events + ledger.failed_events == rows.count()
     assert ledger.failed_events == failed
+
+
+def test_payload_times_ignore_the_session_time_zone(spark, export_rows):
+    utc = {r.insert_id: r.time for r in export.event_payloads(export_rows, FALLBACK).collect()}
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        local = {r.insert_id: r.time for r in export.event_payloads(export_rows, FALLBACK).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert local == utc
+    assert utc["x1"] == int(dt.datetime(2026, 1, 2, 3, 4, 5, tzinfo=dt.timezone.utc).timestamp())
