@@ -174,7 +174,8 @@ def incremental_daily_activity(spark: SparkSession, location: str, root: str | N
     """Refresh the daily activity table for dates whose inputs are new or changed.
 
     Each refresh writes the rows of the dates it processed and then their
-    input digests, both tagged with its refresh id. The table keeps, for each
+    input digests, both tagged with its refresh id; a date whose inputs all
+    disappeared is recorded with an empty digest. The table keeps, for each
     date, the rows of the newest refresh that recorded that date; a refresh
     that stopped before recording its digests is simply redone next time.
     """
@@ -189,6 +190,11 @@ def incremental_daily_activity(spark: SparkSession, location: str, root: str | N
         seen = (spark.read.parquet(done_path).withColumn("_r", F.row_number().over(latest))
                 .filter(F.col("_r") == 1).select("activity_date", "n", "digest"))
         todo = digests.join(seen, ["activity_date", "n", "digest"], "left_anti")
+        # Dates whose input rows all disappeared get an empty digest, which drops their rows.
+        gone = (seen.filter(F.col("n") > 0).join(digests.select("activity_date"), "activity_date", "left_anti")
+                .select("activity_date", F.lit(0).cast("bigint").alias("n"),
+                        F.lit(0).cast("decimal(38,0)").alias("digest")))
+        todo = todo.unionByName(gone)
     else:
         todo = digests
     todo = todo.withColumn("refresh_id", F.lit(rid).cast("bigint")).persist()

@@ -122,3 +122,27 @@ def test_first_arrival_dedup_limits_each_group_before_the_shuffle(spark, sf001):
         lines = [line for line in _plan(df).splitlines() if "WindowGroupLimit" in line or "Exchange" in line]
         kinds = ["partial" if "Partial" in line else "final" if "Final" in line else "exchange" for line in lines]
         assert kinds[-2:] == ["exchange", "partial"], lines
+
+
+def test_incremental_refresh_drops_a_date_whose_rows_vanished(spark, scratch_dir, odd):
+    import os
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    src = f"{scratch_dir}/src"
+    os.makedirs(src)
+    tables = {name: pq.read_table(f"{odd}/{name}.parquet").to_pandas() for name in ("accounts", "user_sessions")}
+    for name, pdf in tables.items():
+        pq.write_table(pa.Table.from_pandas(pdf, preserve_index=False), f"{src}/{name}.parquet")
+    root = f"{scratch_dir}/daily"
+    first = suites.incremental_daily_activity(spark, src, root, refresh_id=1)
+    day = first.orderBy("activity_date").first().activity_date
+    kept = {"accounts": tables["accounts"][tables["accounts"].signup_date != day],
+            "user_sessions": tables["user_sessions"][tables["user_sessions"].session_date != day]}
+    for name, pdf in kept.items():
+        pq.write_table(pa.Table.from_pandas(pdf, preserve_index=False), f"{src}/{name}.parquet")
+    after = suites.incremental_daily_activity(spark, src, root, refresh_id=2)
+    full = suites.incremental_daily_activity(spark, src, f"{scratch_dir}/full", refresh_id=1)
+    assert day not in {r.activity_date for r in after.collect()}
+    assert sorted(map(tuple, after.collect())) == sorted(map(tuple, full.collect()))
