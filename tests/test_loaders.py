@@ -129,3 +129,28 @@ def test_csv_round_trip(spark, scratch_dir, sf001):
     no_version = T.StructType([f for f in PLAN_CHANGES.fields if f.name != "updated_at"])
     subs = read_csv_table(spark, f"{scratch_dir}/csv/subscriptions", schema=no_version)
     assert subs.count() == counts["subscriptions"]
+
+
+def test_csv_round_trip_of_sessions_and_events(spark, scratch_dir, odd):
+    from pyspark.sql import functions as F
+
+    from growthkit.sources import read_csv_table
+    from growthkit.sources.schemas import USER_SESSIONS
+
+    loaders.write_csv_tables(spark, odd, scratch_dir)
+    sessions = loaders.load_sessions(spark, odd, f"{scratch_dir}/check-sessions")
+    back = read_csv_table(spark, f"{scratch_dir}/csv/sessions", schema=USER_SESSIONS)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, sessions.collect()), key=str)
+    events = loaders.load_event_log(spark, odd, f"{scratch_dir}/check-events")
+    schema = T.StructType([f if f.name != "properties" else T.StructField("properties", T.StringType())
+                           for f in events.schema.fields])
+    back_events = read_csv_table(spark, f"{scratch_dir}/csv/events", schema=schema)
+
+    def whole_seconds(df):
+        return df.select("event_id", F.date_trunc("second", "event_timestamp").alias("t"),
+                         F.date_trunc("second", "received_at").alias("r"))
+    assert sorted(map(tuple, whole_seconds(back_events).collect())) == \
+        sorted(map(tuple, whole_seconds(events).collect()))
+    parsed = back_events.select("event_id", F.from_json("properties", "map<string,string>").alias("p"))
+    want = {r.event_id: r.properties for r in events.select("event_id", "properties").collect()}
+    assert all(want[r.event_id] == r.p for r in parsed.collect())
