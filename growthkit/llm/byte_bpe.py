@@ -23,17 +23,21 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in (x.split() for x in lines if x.strip())}
 
 
+START = -1  # stands before the first token
+
+
 class Vocabulary:
     """Tokens by rank, and which of them can follow each other in an encoding."""
 
-    KEPT_PAIRS = 400_000
+    KEPT_PAIRS = 200_000
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.longest = max(map(len, ranks))
         self.endings = {token[i:] for token in ranks for i in range(len(token))}
         self.edges: dict[bytes, tuple[list, list] | None] = {b"": ([], [])}
-        self.pairs: dict[tuple[bytes, bytes], bool] = {}
+        self.tokens = {rank: token for token, rank in ranks.items()} | {START: b""}
+        self.pairs: dict[int, bool] = {}
 
     def _edges(self, token: bytes) -> tuple[list, list] | None:
         """The parts that lie at the token's right and left end while merges build it.
@@ -54,36 +58,37 @@ class Vocabulary:
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
         return [*right, (token, never)], [*left, (token, never)]
 
-    def can_follow(self, last: bytes, token: bytes) -> bool:
-        """Whether ``last``, empty at the start, and ``token`` stay as they are when encoded together.
+    def can_follow(self, last: int, rank: int) -> bool:
+        """Whether two tokens stay as they are when encoded together; every token may be the first.
 
         They do unless two parts at their border merge before either of them
         merges to its other side; of equal merges the left one comes first.
         """
-        for t in (last, token):
+        tokens = self.tokens[last], self.tokens[rank]
+        for t in tokens:
             if t not in self.edges:
                 self.edges[t] = self._edges(t)
-        a, b, never = self.edges[last], self.edges[token], len(self.ranks) + 256
+        a, b, never = self.edges[tokens[0]], self.edges[tokens[1]], len(self.ranks) + 256
         fits = a is not None and b is not None and not any(
-            (rank := self.ranks.get(x + y, never)) < until and rank <= upto and rank < never
+            (merge := self.ranks.get(x + y, never)) < until and merge <= upto and merge < never
             for x, until in a[0] for y, upto in b[1])
         if len(self.pairs) >= self.KEPT_PAIRS:
             self.pairs.clear()
-        self.pairs[last, token] = fits
+        self.pairs[last << 32 | rank] = fits
         return fits
 
 
 class PrefixTable:
     """The encoding of every prefix of one piece of text.
 
-    ``last[n]`` is the last token in the encoding of the first ``n`` bytes. Of the
+    ``last[n]`` is the rank of the last token in the encoding of the first ``n`` bytes. Of the
     tokens that end there, exactly one can follow the last token of the prefix
     before it, so an append only adds entries, and an edit only renews those that
     it can reach.
     """
 
     def __init__(self, vocabulary: Vocabulary, text: bytes = b""):
-        self.vocabulary, self.text, self.last = vocabulary, b"", [b""]
+        self.vocabulary, self.text, self.last = vocabulary, b"", [START]
         self.append(text)
 
     def _extend(self, upto: int) -> None:
@@ -94,10 +99,11 @@ class PrefixTable:
                 token = text[start:end]
                 if token not in endings:
                     raise ValueError("the vocabulary lacks a single byte")
-                if token in ranks:
-                    fits = pairs.get((last[start], token))
-                    if fits or fits is None and known.can_follow(last[start], token):
-                        last.append(token)
+                rank = ranks.get(token)
+                if rank is not None:
+                    fits = pairs.get(last[start] << 32 | rank)
+                    if fits or fits is None and known.can_follow(last[start], rank):
+                        last.append(rank)
                         break
 
     def append(self, more: bytes) -> None:
@@ -125,15 +131,15 @@ class PrefixTable:
         """The token ids of the whole text."""
         found, at = [], len(self.text)
         while at:
-            found.append(self.vocabulary.ranks[self.last[at]])
-            at -= len(self.last[at])
+            found.append(self.last[at])
+            at -= len(self.vocabulary.tokens[self.last[at]])
         return found[::-1]
 
 
 class Pieces(dict):
     """Token ids by piece of text, kept while there is room."""
 
-    KEPT = 400_000
+    KEPT = 250_000
 
     def __init__(self, vocabulary: Vocabulary):
         super().__init__()
