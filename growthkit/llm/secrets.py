@@ -64,7 +64,8 @@ def chains(text: str) -> list[tuple[list[tuple[int, int]], list[list[str]]]]:
         shapes = ["", "", *map(_shape, tokens), ""]
         names = ["", "", *("name" if _NAMES.search(t) else "" for t in tokens)]
         found.append((spans, [["is:" + shapes[i + 2], "before:" + shapes[i + 1], "before2:" + shapes[i], "after:" + shapes[i + 3],
-                               f"names:{names[i]}{names[i + 1]}:{shapes[i + 2]}", f"{file}:{shapes[i + 2]}"] for i in range(len(tokens))]))
+                               f"names:{names[i]}{names[i + 1]}:{shapes[i + 2]}",
+                               f"long:{len(tokens[i]) >= 12}:{shapes[i + 1]}", f"{file}:{shapes[i + 2]}"] for i in range(len(tokens))]))
     return found
 
 
