@@ -78,10 +78,15 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return F.floor(micros / F.lit(1_000_000)).cast("bigint")
 
 
+def stripped(x: ColumnOrName) -> Column:
+    """Text without any white space at its ends: spaces, tabs, line breaks and others."""
+    return F.regexp_replace(_c(x), r"(?U)^\s+|\s+$", "")
+
+
 def is_blank(x: ColumnOrName) -> Column:
     """True when ``x`` is null or only white space."""
     x = _c(x)
-    return x.isNull() | (F.trim(x) == "")
+    return x.isNull() | (stripped(x) == "")
 
 
 def has_feature(x: ColumnOrName) -> Column:

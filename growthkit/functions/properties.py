@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 JSON_OPTIONS = {"allowSingleQuotes": "true", "mode": "PERMISSIVE"}
+# A number outside quotes, after everything since the last one. Possessive, so that long strings need no stack.
+BARE_NUMBER = r"""\G((?:[^'"0-9-]++|'[^'\\]*+(?:\\.[^'\\]*+)*+'|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)"""
 PROPERTY_MAP = T.MapType(T.StringType(), T.StringType())
 
 
@@ -20,11 +22,13 @@ def _c(x):
 
 
 def parse_properties(text: Column | str) -> Column:
-    """The bag as map<string, string>: strings without quotes, numbers as text.
+    """The bag as map<string, string>: strings without quotes, numbers as they are written.
 
-    Unreadable text gives null.
+    Unreadable text, also after the object's end, gives null.
     """
-    return F.from_json(_c(text), PROPERTY_MAP, JSON_OPTIONS)
+    quoted = F.regexp_replace(_c(text), BARE_NUMBER, '$1"$2"')
+    bags = F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), T.ArrayType(PROPERTY_MAP), JSON_OPTIONS)
+    return F.when(F.size(bags) == 1, F.get(bags, F.lit(0)))
 
 
 def property_fields(text: Column | str, *keys: str) -> Column:

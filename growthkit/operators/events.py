@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from growthkit.functions.exprs import has_feature
-from growthkit.functions.skew import salted_join
 from growthkit.sources.canonical import active_sessions
 
 _EVENT = "struct<event_name:string,event_timestamp:timestamp_ntz,properties:string>"
@@ -42,19 +41,16 @@ def lifecycle_events(users: DataFrame, onboarding_marks: DataFrame) -> DataFrame
     return u.select("user_id", "product", F.inline(present))
 
 
-def session_events(sessions: DataFrame, users: DataFrame, hot_rows: int | None = None) -> DataFrame:
+def session_events(sessions: DataFrame, users: DataFrame) -> DataFrame:
     """Expand each distinct active session into started, message, feature and ended events.
 
     Messages i = 1..message_count fall at start + 30 (i - 1) s and carry the
     session's feature on turn 2 ('' otherwise); the feature event falls at
     start + 60 s when a feature is set; the session ends at start + duration.
-    The user's platform comes from ``users`` through a salted join, since one
-    user may own a large share of all sessions.
+    The user's platform comes from ``users``. One user may own a large share of all
+    sessions; adaptive execution can split these over tasks.
     """
-    s = active_sessions(sessions)
-    opts = {} if hot_rows is None else {"min_rows": hot_rows}
-    s = salted_join(s, users.select("user_id", "platform"), ["user_id"], how="left",
-                    spread_by=["session_id"], **opts)
+    s = active_sessions(sessions).join(users.select("user_id", "platform"), "user_id", "left")
     start = F.col("session_start")
     turns = F.sequence(F.lit(1), F.greatest(F.col("message_count"), F.lit(1)).cast("int"))
     messages = F.transform(turns, lambda i: _event(
@@ -90,7 +86,6 @@ def event_log(*parts: DataFrame) -> DataFrame:
                       "event_timestamp", "session_id", "properties")
 
 
-def build_event_log(users: DataFrame, onboarding_marks: DataFrame, sessions: DataFrame,
-                    hot_rows: int | None = None) -> DataFrame:
+def build_event_log(users: DataFrame, onboarding_marks: DataFrame, sessions: DataFrame) -> DataFrame:
     """The canonical event log: lifecycle events plus per-session events."""
-    return event_log(lifecycle_events(users, onboarding_marks), session_events(sessions, users, hot_rows))
+    return event_log(lifecycle_events(users, onboarding_marks), session_events(sessions, users))

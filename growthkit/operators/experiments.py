@@ -186,25 +186,16 @@ def experiment_readout(users: DataFrame, sessions: DataFrame, subscriptions: Dat
         .orderBy("ab_variant"))
 
 
-MAX_CATEGORIES = 10_000
-
-
-def category_bounds(weights: DataFrame, dimension: str) -> list[tuple[str, float, float]]:
-    """(value, cumulative share, weight) of a dimension's categories in position order.
-
-    The weights table is a small, fixed configuration table; more than
-    ``MAX_CATEGORIES`` categories in one dimension is rejected.
-    """
-    rows = (weights.filter(F.col("dimension") == dimension).select("position", "value", "weight").distinct()
-            .orderBy("position", "value").limit(MAX_CATEGORIES + 1).collect())
-    if len(rows) > MAX_CATEGORIES:
-        raise ValueError(f"dimension {dimension!r} has more than {MAX_CATEGORIES} categories")
-    running, out = 0.0, []
-    for r in rows:
-        running += r.weight
-        out.append((r.value, running, r.weight))
-    total = running
-    return [(value, cum / total, weight) for value, cum, weight in out] if total > 0 else []
+def category_bounds(weights: DataFrame, dimension: str) -> DataFrame:
+    """One row: the dimension's categories in position order with their cumulative weight, and the total."""
+    listed = (weights.filter(F.col("dimension") == dimension).select("position", "value", "weight").distinct()
+              .agg(F.sort_array(F.collect_list(F.struct("position", "value", "weight"))).alias("listed")))
+    none = F.struct(F.lit(0.0).alias("total"), F.array().cast("array<struct<value:string,upto:double,weight:double>>").alias("bounds"))
+    running = F.aggregate("listed", none, lambda seen, c: F.struct(
+        (seen["total"] + c["weight"]).alias("total"),
+        F.concat(seen["bounds"], F.array(F.struct(c["value"].alias("value"), (seen["total"] + c["weight"]).alias("upto"),
+                                                  c["weight"].alias("weight")))).alias("bounds")))
+    return listed.select(running.alias("categories"))
 
 
 def assign_weighted(keys: DataFrame, weights: DataFrame, dimension: str = "ab_variant", salt: str = "ab",
@@ -215,13 +206,12 @@ def assign_weighted(keys: DataFrame, weights: DataFrame, dimension: str = "ab_va
     ``dimension`` are taken in position order and normalised by their sum. With
     u in [0, 1) from :func:`hash_unit`, a key gets the first value whose
     cumulative share exceeds u, so zero-weight values are never chosen. The
-    bounds become one ``when`` chain, so assignment is a projection with no
-    join; the result is independent of row order and partitioning.
+    bounds come in as a scalar subquery, so nothing is collected and no join is
+    needed; the result is independent of row order and partitioning.
     """
-    u = F.col("_u")
-    choice = F.lit(None).cast("string")
-    for value, cum, weight in reversed(category_bounds(weights, dimension)):
-        if weight > 0:
-            choice = F.when(u < F.lit(cum), F.lit(value)).otherwise(choice)
-    ids = keys.select(key).distinct().withColumn("_u", hash_unit(salt, key))
+    ids = (keys.select(key).distinct().withColumn("_u", hash_unit(salt, key))
+           .withColumn("_categories", category_bounds(weights, dimension).scalar()))
+    total = F.col("_categories.total")
+    fits = F.filter("_categories.bounds", lambda c: (c["weight"] > 0) & (F.col("_u") < F.try_divide(c["upto"], total)))
+    choice = F.get(fits, F.lit(0))["value"]
     return ids.select(key, choice.alias("assigned_value"))

@@ -10,9 +10,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from growthkit.functions.exprs import hash_unit
+from growthkit.functions.exprs import hash_unit, stripped
 from growthkit.functions.properties import parse_properties
-from growthkit.functions.skew import salted_join
 from growthkit.functions.tasks import portable
 from growthkit.sources.canonical import unique_events
 
@@ -20,16 +19,16 @@ RESERVED_KEYS = ("distinct_id", "time", "$insert_id", "token")
 CORE_COLUMNS = ("insert_id", "user_id", "event_type", "time")
 
 
-def flatten_events(event_log: DataFrame, users: DataFrame, hot_rows: int | None = None) -> DataFrame:
+def flatten_events(event_log: DataFrame, users: DataFrame) -> DataFrame:
     """One row per event (first arrival) with user dimensions and parsed properties.
 
-    Dimensions come from ``users`` through a salted join (null for unknown
-    users), because one account may own a large share of all events.
+    Dimensions come from ``users`` (null for unknown users). One account may own a
+    large share of all events; the result isn't regrouped, so adaptive execution
+    can split that account's rows over tasks.
     """
     ev = unique_events(event_log)
     dims = users.select("user_id", "ab_variant", "segment", "country", "plan_type")
-    opts = {} if hot_rows is None else {"min_rows": hot_rows}
-    j = salted_join(ev, dims, ["user_id"], how="left", spread_by=["event_id"], **opts)
+    j = ev.join(dims, "user_id", "left")
     return j.select(F.col("event_id").alias("insert_id"), "user_id", F.col("event_name").alias("event_type"),
                     F.col("event_timestamp").alias("time"), "product", "ab_variant", "segment", "country",
                     "plan_type", parse_properties("properties").alias("properties"))
@@ -80,7 +79,7 @@ def event_payloads(export_rows: DataFrame, fallback_time: int, token: str | None
 
     def keep(c: str) -> F.Column:
         v = F.col(c).cast("string")
-        return F.when(v.isNotNull() & ~F.trim(v).isin("", "nan"), v).alias(c)
+        return F.when(v.isNotNull() & ~stripped(v).isin("", "nan"), v).alias(c)
 
     props = F.struct(F.col("user_id").cast("string").alias("distinct_id"), F.col("_epoch").alias("time"),
                      F.col("insert_id").alias("$insert_id"),

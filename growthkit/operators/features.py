@@ -86,12 +86,13 @@ def segment_profile(users: DataFrame, sessions: DataFrame, summary: DataFrame |
     ``summary`` may pass a precomputed :func:`session_user_summary` of ``sessions``.
     """
     s = session_user_summary(sessions) if summary is None else summary
+    # Decimals add up to the same sum in any order, so that ties round alike on any partitioning.
+    exact = lambda total: F.try_divide(F.col(total).cast("decimal(20,0)"), F.col("sessions").cast("decimal(10,0)"))
     per_user = s.select(
         "user_id",
         F.col("sessions").cast("double").alias("n"),
         F.col("messages").cast("double").alias("total_messages"),
-        ratio("messages", "sessions").alias("msgs_per_session"),
-        (ratio("duration_seconds", "sessions") / 60.0).alias("session_minutes"),
+        exact("messages").alias("msgs_per_session"), exact("duration_seconds").alias("session_seconds"),
         F.col("active_days").cast("double").alias("active_days"),
         F.col("feature_sessions").cast("double").alias("feature_sessions"))
     u = users.select("user_id", "product", "segment", "d7_retained", "d30_retained").join(per_user, "user_id")
@@ -100,7 +101,7 @@ def segment_profile(users: DataFrame, sessions: DataFrame, summary: DataFrame |
         round_half(F.avg("n"), 1).alias("avg_sessions"),
         round_half(F.avg("total_messages"), 1).alias("avg_total_messages"),
         round_half(F.avg("msgs_per_session"), 1).alias("avg_msgs_per_session"),
-        round_half(F.avg("session_minutes"), 1).alias("avg_session_minutes"),
+        round_half(F.avg("session_seconds") / 60, 1).alias("avg_session_minutes"),
         round_half(F.avg("active_days"), 1).alias("avg_active_days"),
         round_half(F.avg("feature_sessions"), 1).alias("avg_feature_sessions"),
         count_true("d7_retained").alias("_d7"), count_true("d30_retained").alias("_d30"))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from growthkit.functions.exprs import count_true, minutes_between, pct, round_half
 from growthkit.functions.properties import property_value
-from growthkit.functions.skew import salted_join
 from growthkit.operators.rollups import onboarding_step_flags
 
 
@@ -94,30 +93,36 @@ def time_to_activate(users: DataFrame, event_log: DataFrame, exact: bool = False
 DEFAULT_FUNNEL = ("account_created", "session_started", "feature_used")
 
 
-def event_funnel(event_log: DataFrame, steps: Sequence[str] = DEFAULT_FUNNEL, by: str = "product",
-                 hot_rows: int | None = None) -> DataFrame:
+def _hour(time: str) -> F.Column:
+    """Whole hours since 1970, a number that grows with time whatever the session time zone."""
+    return F.timestamp_diff("HOUR", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(time))
+
+
+def event_funnel(event_log: DataFrame, steps: Sequence[str] = DEFAULT_FUNNEL, by: str = "product") -> DataFrame:
     """Users per ``by`` who complete ``steps`` in time order.
 
     Step 1 is reached at the earliest event of step 1; step k at the earliest
     event of step k at or after the time step k-1 was reached (equal times count
-    as in order). Each step joins its events to the previous step's one-row-per-
-    user times through a salted join, so a user with a huge share of events is
-    spread over many tasks. Every (``by``, step) appears, with 0 users if none.
+    as in order). Each step's events are first reduced to the earliest per user and
+    hour. Later hours are answered from these; single events are only looked at
+    within the hour of the previous step. So a user with a huge share of all events
+    is spread over hours. Every (``by``, step) appears, with 0 users if none.
     """
     if not steps:
         raise ValueError("steps must not be empty")
-    ev = event_log.select(by, "user_id", "event_name", "event_timestamp", "event_id")
+    ev = event_log.select(by, "user_id", "event_name", "event_timestamp")
     keys = [by, "user_id"]
     reached = (ev.filter(F.col("event_name") == steps[0]).groupBy(*keys)
                .agg(F.min("event_timestamp").alias("t")))
     counts = [reached.groupBy(by).agg(F.count(F.lit(1)).alias("users")).withColumn("step_number", F.lit(1))]
-    join_opts = {} if hot_rows is None else {"min_rows": hot_rows}
     for k, name in enumerate(steps[1:], start=2):
-        cand = ev.filter(F.col("event_name") == name)
-        joined = salted_join(cand, reached.withColumnRenamed("t", "t_prev"), keys, how="inner",
-                             spread_by=["event_id"], **join_opts)
-        reached = (joined.filter(F.col("event_timestamp") >= F.col("t_prev")).groupBy(*keys)
-                   .agg(F.min("event_timestamp").alias("t")))
+        cand = ev.filter(F.col("event_name") == name).withColumn("hour", _hour("event_timestamp"))
+        before = reached.select(*keys, F.col("t").alias("t_prev"), _hour("t").alias("hour_prev"))
+        later = (cand.groupBy(*keys, "hour").agg(F.min("event_timestamp").alias("t")).join(before, keys)
+                 .filter(F.col("hour") > F.col("hour_prev")).select(*keys, "t"))
+        within = (cand.join(before.withColumnRenamed("hour_prev", "hour"), [*keys, "hour"])
+                  .filter(F.col("event_timestamp") >= F.col("t_prev")).select(*keys, F.col("event_timestamp").alias("t")))
+        reached = later.union(within).groupBy(*keys).agg(F.min("t").alias("t"))
         counts.append(reached.groupBy(by).agg(F.count(F.lit(1)).alias("users")).withColumn("step_number", F.lit(k)))
     found = counts[0]
     for c in counts[1:]:

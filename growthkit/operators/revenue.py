@@ -109,8 +109,8 @@ def revenue_cohorts(users: DataFrame, subscriptions: DataFrame, as_of: dt.date |
     """
     end = F.lit(as_of).cast("date")
     cohort = users.select("user_id", "product", F.trunc("signup_date", "month").alias("cohort_month"))
-    subs = subscriptions.select("user_id", "change_date", "churn_date", "revenue_usd").join(cohort, "user_id")
-    months = subs.withColumn("month", F.explode(F.sequence(F.trunc("change_date", "month"), F.trunc(end, "month"),
+    subs = subscriptions.select("user_id", "change_date", "churn_date", "revenue_usd").filter(F.col("change_date") <= end).join(cohort, "user_id")
+    months = subs.withColumn("month", F.explode(F.sequence(F.trunc("change_date", "month"), F.trunc(F.greatest("change_date", end), "month"),
                                                            F.expr("INTERVAL 1 MONTH"))))
     snapshot = F.least(F.last_day("month"), end)
     live = months.filter((F.col("change_date") <= snapshot)

@@ -29,9 +29,11 @@ def read_csv_table(spark: SparkSession, path: str, table: str | None = None,
 
     With a known ``table`` name (or an explicit schema) the declared types are
     applied; otherwise every column is read as text, as a loosely typed export
-    file gives it. Empty fields read as null.
+    file gives it. Empty fields read as null. Quotes within a value are doubled, and
+    a value may hold line breaks.
     """
     reader = (spark.read.option("header", "true").option("mode", "PERMISSIVE")
+              .option("escape", '"').option("multiLine", "true")
               .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
     reader = reader.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
     if schema is None and table is not None:
@@ -50,6 +52,7 @@ def write_csv_table(df: DataFrame, path: str, columns: list[str] | None = None)
     out = df.select(*columns) if columns else df
     (out.write.mode("errorifexists")
         .option("header", "true")
+        .option("escape", '"')
         .option("dateFormat", "yyyy-MM-dd")
         .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")

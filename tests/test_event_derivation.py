@@ -41,7 +41,7 @@ def _key(rows):
 
 def test_session_events(spark, odd):
     t = load_tables(spark, odd)
-    got = events.session_events(t.user_sessions, t.users(), hot_rows=20).collect()
+    got = events.session_events(t.user_sessions, t.users()).collect()
     want = _brute_session_events(t.user_sessions.toPandas(), t.accounts.toPandas())
     have = [(r.session_id, r.event_name, r.event_timestamp, json.loads(r.properties)) for r in got]
     assert _key(have) == _key(want)

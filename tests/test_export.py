@@ -25,7 +25,7 @@ def _props(text):
 
 def test_flatten_events_matches_brute_force(spark, odd):
     t = load_tables(spark, odd)
-    got = export.flatten_events(t.event_log, t.users(), hot_rows=50)
+    got = export.flatten_events(t.event_log, t.users())
     ev = t.event_log.toPandas().sort_values("received_at").drop_duplicates("event_id")
     users = t.accounts.toPandas().drop_duplicates("user_id").set_index("user_id")
     rows = {r.insert_id: r for r in got.collect()}

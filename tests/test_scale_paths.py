@@ -1,33 +1,28 @@
-"""Paths that only matter at scale give the same answers: salted joins for hot
-keys, approximate percentiles, incremental refreshes, and plan shapes."""
+"""Paths that only matter at scale give the same answers: joins with a hot
+key, approximate percentiles, incremental refreshes, and plan shapes."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
-from growthkit.functions.skew import hot_keys, salted_join
 from growthkit.operators import experiments, funnels
 from growthkit.operators import sql_statements
 from growthkit.plans import jobs, suites
 from growthkit.sources import load_tables
-from tests.compare import assert_same_rows
-
-
-def test_salted_join_equals_plain_join(spark, odd):
-    t = load_tables(spark, odd)
-    facts = t.event_log.select("event_id", "user_id", "received_at")
-    dims = t.users().select("user_id", "segment")
-    assert hot_keys(facts, ["user_id"], min_rows=200).count() >= 1
-    for how in ("left", "inner"):
-        salted = salted_join(facts, dims, ["user_id"], how=how, spread_by=["event_id"], min_rows=200, buckets=8)
-        plain = facts.join(dims, "user_id", how)
-        assert sorted(map(tuple, salted.select(*plain.columns).collect())) == sorted(map(tuple, plain.collect()))
+from tests.compare import TABLES, assert_same_rows
 
 
-def test_event_funnel_with_hot_users_matches_sql(spark, odd):
-    df = funnels.event_funnel(load_tables(spark, odd).event_log, hot_rows=30)
-    assert_same_rows(df, odd, sql_statements()["event_funnel"])
+def test_event_funnel_matches_sql_when_one_user_owns_half_of_the_events(spark, odd, scratch_dir):
+    log = load_tables(spark, odd).event_log
+    half = log.withColumn("user_id", F.when(F.crc32("event_id") % 2 == 0, "u_0000000000").otherwise(F.col("user_id")))
+    half.toPandas().to_parquet(f"{scratch_dir}/event_log.parquet")
+    for name in TABLES:
+        if name != "event_log":
+            os.symlink(os.path.join(odd, f"{name}.parquet"), f"{scratch_dir}/{name}.parquet")
+    assert_same_rows(funnels.event_funnel(half), scratch_dir, sql_statements()["event_funnel"])
 
 
 def test_approximate_percentiles_are_close(spark, sf001):
