@@ -37,6 +37,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?", help="job name, see --list")
     parser.add_argument("location", nargs="?", help="folder holding <table>.parquet inputs")
     parser.add_argument("--out", help="write the result as Parquet to this new folder")
+    parser.add_argument("--root", help="folder for the tables of a job that writes some; later runs continue there")
     parser.add_argument("--rows", type=int, default=20, help="rows to show when not writing")
     parser.add_argument("--master", help="Spark master, for a local run")
     parser.add_argument("--list", action="store_true", help="list the job names and exit")
@@ -48,7 +49,10 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in found or not args.location:
         parser.error(f"give a job name from --list and a location (got {args.job!r})")
     spark = build_session(f"growthkit-{args.job}", master=args.master)
-    result = found[args.job](spark, args.location)
+    takes = [name for name in ("root", "target") if name in inspect.signature(found[args.job]).parameters]
+    if args.root and not takes:
+        parser.error(f"{args.job} writes no tables of its own, so it takes no --root")
+    result = found[args.job](spark, args.location, **({takes[0]: args.root} if args.root else {}))
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

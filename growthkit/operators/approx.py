@@ -3,20 +3,16 @@
 Distinct users use mergeable HLL sketches: one small sketch per (product, day)
 built with map-side combining, unioned over a 28-day frame for rolling
 counts, so no task ever holds more than a window of sketches. Heavy users are
-found with Misra-Gries summaries built per partition in bounded memory and
-merged by a distributed sum.
+found with a frequent-items sketch of bounded size.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from growthkit.functions.tasks import portable
 from growthkit.operators.retention import date_spine
 
 # 2**14 registers: relative standard error about 0.8%; small sets are counted exactly.
@@ -51,45 +47,18 @@ def approx_rolling_active_users(sessions: DataFrame, days: int = 28, lg_k: int =
             .orderBy("product", "activity_date"))
 
 
-def _summaries(capacity: int):
-    """Per-partition Misra-Gries summary of user_id with at most ``capacity`` counters.
-
-    Each Arrow batch is counted exactly, added to the running counters, and
-    when more than ``capacity`` counters remain the (capacity+1)-th largest
-    count is subtracted from all and non-positive counters dropped. Every
-    estimate is then low by at most rows / (capacity + 1). The partition's row
-    count is emitted with a null user_id.
-    """
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        rows = 0
-        for batch in batches:
-            rows += len(batch)
-            counters = counters.add(batch["user_id"].value_counts(dropna=False), fill_value=0)
-            if len(counters) > capacity:
-                cut = counters.nlargest(capacity + 1).iloc[-1]
-                counters = counters - cut
-                counters = counters[counters > 0]
-        out = pd.DataFrame({"user_id": counters.index.astype(object), "est": counters.values.astype("int64")})
-        yield pd.concat([out, pd.DataFrame({"user_id": [None], "est": [rows]})], ignore_index=True)
-    return run
-
-
-def approx_heavy_users(event_log: DataFrame, share: float = 0.01, rows: int | None = None) -> DataFrame:
+def approx_heavy_users(event_log: DataFrame, share: float = 0.01) -> DataFrame:
     """Users holding at least ``share`` of all rows, with estimated row counts.
 
     Guarantees: every user with at least ``share`` of the rows is reported, no
     user below ``share / 2`` is, and each estimate is within 1% of all rows.
-    ``rows`` is the table's row count, counted when not given.
+    The frequent-items sketch tracks enough users for an error below a quarter
+    of the smaller of these bounds, so its size depends on ``share`` alone.
     """
-    eps = min(0.01, share / 2) / 2
-    capacity = math.ceil(1 / eps)
-    n = event_log.count() if rows is None else rows
-    bound = n / (capacity + 1)
-    portable(approx_heavy_users)
-    parts = event_log.select(F.col("user_id").cast("string")).mapInPandas(_summaries(capacity),
-                                                                          "user_id string, est long")
-    cand = parts.filter(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.sum("est").alias("est"))
-    return (cand.filter(F.col("est") >= F.lit(share * n - bound))
-            .select("user_id", (F.col("est") + F.lit(bound / 2)).cast("double").alias("approx_events"))
+    tolerance = min(0.01, share / 2) / 4
+    tracked, most = math.ceil(3.5 / tolerance), math.ceil(2 / share)
+    found = event_log.agg(F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(user_id, {most}, {tracked})").alias("top"))
+    return (found.select("n", F.inline("top"))
+            .filter(F.col("item").isNotNull() & (F.col("count") >= F.lit(share - tolerance) * F.col("n")))
+            .select(F.col("item").alias("user_id"), F.col("count").cast("double").alias("approx_events"))
             .orderBy(F.col("approx_events").desc(), "user_id"))

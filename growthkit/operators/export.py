@@ -100,9 +100,14 @@ def batch_payloads(payloads: DataFrame, size: int = 2000, rows: int | None = Non
     """
     n = payloads.count() if rows is None else rows
     buckets = max(1, -(-n // size))
-    rows_df = (payloads.select("insert_id", "payload")
-               .withColumn("_bucket", F.pmod(F.xxhash64("insert_id", "payload"), F.lit(buckets))))
-    w = Window.partitionBy("_bucket").orderBy("insert_id", "payload")
+    # Repeats are counted first and then numbered, so that those of one payload spread over the buckets.
+    step, last = 10_000, F.col("_copies") - 1
+    numbered = (payloads.groupBy("insert_id", "payload").agg(F.count(F.lit(1)).alias("_copies"))
+                .withColumn("_from", F.explode(F.sequence(F.lit(0).cast("bigint"), last, F.lit(step).cast("bigint"))))
+                .withColumn("_copy", F.explode(F.sequence("_from", F.least(F.col("_from") + step - 1, last)))))
+    rows_df = numbered.select("insert_id", "payload", "_copy", F.pmod(
+        F.xxhash64("insert_id", "payload", "_copy"), F.lit(buckets)).alias("_bucket"))
+    w = Window.partitionBy("_bucket").orderBy("insert_id", "payload", "_copy")
     chunks = rows_df.withColumn("_chunk", F.floor((F.row_number().over(w) - 1) / F.lit(size)).cast("bigint"))
     batches = chunks.groupBy("_bucket", "_chunk").agg(
         F.count(F.lit(1)).alias("n_events"),

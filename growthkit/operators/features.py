@@ -22,7 +22,7 @@ def _short(feature: str) -> str:
 
 def _per_product_user(sessions: DataFrame, features: Sequence[str]) -> DataFrame:
     """Distinct active sessions reduced to (product, user) with per-feature session counts."""
-    return (active_sessions(sessions).groupBy("product", "user_id")
+    return (active_sessions(sessions, "product", "user_id", "features_used").groupBy("product", "user_id")
             .agg(*[count_true(F.col("features_used") == f).alias(f"f_{i}") for i, f in enumerate(features)],
                  count_true(has_feature("features_used")).alias("any")))
 
@@ -163,7 +163,7 @@ def session_length_distribution(users: DataFrame, sessions: DataFrame) -> DataFr
     at most one row per distinct value; the user's segment is joined onto those
     counts and the percentiles come from cumulative counts.
     """
-    act = active_sessions(sessions)
+    act = active_sessions(sessions, "product", "user_id", "duration_seconds", "message_count")
     seg = users.select("user_id", "segment")
     keys = ["product", "segment"]
     dur = (act.groupBy("product", "user_id", "duration_seconds").agg(F.count(F.lit(1)).alias("n"))

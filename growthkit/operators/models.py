@@ -20,6 +20,7 @@ from growthkit.functions.exprs import has_feature, hash_int
 from growthkit.session import work_dir
 
 CATEGORICAL = ("product", "platform", "signup_source", "plan_type")
+USER_COLUMNS = (*CATEGORICAL, "segment", "d30_retained")
 ACTIVITY = ("sessions", "messages", "minutes", "active_days", "feature_sessions", "distinct_features", "max_messages",
             "last_day")
 
@@ -27,7 +28,8 @@ ACTIVITY = ("sessions", "messages", "minutes", "active_days", "feature_sessions"
 def early_activity(sessions: DataFrame, first_day: int = 0, last_day: int = 13) -> DataFrame:
     """Per user over active sessions with days_since_signup in [first_day, last_day]."""
     s = sessions.filter((F.col("session_type") == "active")
-                        & F.col("days_since_signup").between(first_day, last_day)).distinct()
+                        & F.col("days_since_signup").between(first_day, last_day))
+    s = s.select("session_id", "user_id", "days_since_signup", "message_count", "duration_seconds", "features_used").distinct()
     daily = s.groupBy("user_id", "days_since_signup").agg(
         F.count(F.lit(1)).alias("n"), F.sum("message_count").alias("m"), F.sum("duration_seconds").alias("d"),
         F.sum(has_feature("features_used").cast("int")).alias("f"), F.max("message_count").alias("mx"),
@@ -44,7 +46,7 @@ def early_activity(sessions: DataFrame, first_day: int = 0, last_day: int = 13)
 def user_features(users: DataFrame, sessions: DataFrame, last_day: int = 13) -> DataFrame:
     """Accounts joined to their early activity (zeros for inactive users)."""
     act = early_activity(sessions, 0, last_day)
-    u = users.select("user_id", "segment", "d30_retained", *CATEGORICAL)
+    u = users.select("user_id", *USER_COLUMNS)
     u = u.fillna("unknown", list(CATEGORICAL))
     return u.join(act, "user_id", "left").fillna(0.0, list(ACTIVITY))
 

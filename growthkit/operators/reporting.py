@@ -47,7 +47,7 @@ def executive_kpis(users: DataFrame, sessions: DataFrame, subscriptions: DataFra
         F.count(F.lit(1)).alias("total_users"), count_true("activated").alias("_act"),
         count_true("d7_retained").alias("_d7"), count_true("d30_retained").alias("_d30"),
         count_true(F.col("segment") == "power_user").alias("_pow"))
-    s = active_sessions(sessions).groupBy("product").agg(
+    s = active_sessions(sessions, "product", "duration_seconds", "message_count").groupBy("product").agg(
         round_half(ratio(F.sum("duration_seconds"), 60 * F.count("duration_seconds")), 1).alias("avg_session_mins"),
         round_half(F.avg("message_count"), 1).alias("avg_msgs_per_session"))
     p = subscriptions.groupBy("product").agg(

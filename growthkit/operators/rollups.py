@@ -33,7 +33,7 @@ def session_user_summary(sessions: DataFrame) -> DataFrame:
     flag per known feature plus ``uses_any``. Sessions are first reduced per
     user and day, so distinct days need no separate distinct aggregate.
     """
-    daily = (active_sessions(sessions)
+    daily = (active_sessions(sessions, "user_id", "session_date", "duration_seconds", "message_count", "features_used")
              .groupBy("user_id", "session_date")
              .agg(F.count(F.lit(1)).alias("n"),
                   F.sum("duration_seconds").alias("dur"),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from growthkit.operators import (approx, events, experiments, export, features, funnels, models, quality,
                                  reporting, retention, revenue, rollups)
+from growthkit.plans.storage import job_root, write_snapshot
 from growthkit.sources import load_tables
 
 AS_OF = "2026-04-30"
@@ -22,25 +23,25 @@ def _t(spark: SparkSession, location: str):
 def onboarding_funnel(spark: SparkSession, location: str) -> DataFrame:
     """Users at five onboarding steps per product, with step-to-step and overall conversion."""
     t = _t(spark, location)
-    return funnels.onboarding_funnel(t.users(), t.event_log)
+    return funnels.onboarding_funnel(t.users("product", "segment", "d7_retained", "d30_retained"), t.event_log)
 
 
 def variant_funnel(spark: SparkSession, location: str) -> DataFrame:
     """Onboarding funnel per experiment arm with the two activation rates."""
     t = _t(spark, location)
-    return funnels.variant_funnel(t.users(), t.event_log)
+    return funnels.variant_funnel(t.users("ab_variant", "activated"), t.event_log)
 
 
 def time_to_activate(spark: SparkSession, location: str) -> DataFrame:
     """Minutes from midnight of the signup date to the first message step."""
     t = _t(spark, location)
-    return funnels.time_to_activate(t.users(), t.event_log)
+    return funnels.time_to_activate(t.users("product", "ab_variant", "signup_date", "activated"), t.event_log)
 
 
 def time_to_activate_exact(spark: SparkSession, location: str) -> DataFrame:
     """Time to activation with exact discrete percentiles, for reproducible comparisons."""
     t = _t(spark, location)
-    return funnels.time_to_activate(t.users(), t.event_log, exact=True)
+    return funnels.time_to_activate(t.users("product", "ab_variant", "signup_date", "activated"), t.event_log, exact=True)
 
 
 def event_funnel(spark: SparkSession, location: str) -> DataFrame:
@@ -52,25 +53,25 @@ def event_funnel(spark: SparkSession, location: str) -> DataFrame:
 def n_day_retention(spark: SparkSession, location: str) -> DataFrame:
     """Share of activated users returning in six day windows after their first active day, per product."""
     t = _t(spark, location)
-    return retention.n_day_retention(t.users(), t.user_sessions)
+    return retention.n_day_retention(t.users("product", "activated"), t.user_sessions)
 
 
 def weekly_cohort_activity(spark: SparkSession, location: str) -> DataFrame:
     """Active users per signup week, product and week offset."""
     t = _t(spark, location)
-    return retention.weekly_cohort_activity(t.users(), t.user_sessions)
+    return retention.weekly_cohort_activity(t.users("product", "signup_date", "activated"), t.user_sessions)
 
 
 def cohort_retention(spark: SparkSession, location: str) -> DataFrame:
     """Weekly signup-cohort retention with the whole cohort as denominator."""
     t = _t(spark, location)
-    return retention.cohort_retention(t.users(), t.user_sessions)
+    return retention.cohort_retention(t.users("product", "signup_date", "activated"), t.user_sessions)
 
 
 def churn_status(spark: SparkSession, location: str) -> DataFrame:
     """Classify every user by days idle on 2026-04-30 and profile each class per product and segment."""
     t = _t(spark, location)
-    return retention.churn_status(t.users(), t.user_sessions, as_of=AS_OF)
+    return retention.churn_status(t.users("product", "segment"), t.user_sessions, as_of=AS_OF)
 
 
 def dau_mau(spark: SparkSession, location: str) -> DataFrame:
@@ -91,35 +92,35 @@ def retention_curve(spark: SparkSession, location: str) -> DataFrame:
 # Experiments
 def ab_z_test(spark: SparkSession, location: str) -> DataFrame:
     """One row: pooled two-proportion z-test of activation between control and treatment."""
-    return experiments.ab_z_test(_t(spark, location).users())
+    return experiments.ab_z_test(_t(spark, location).users("ab_variant", "activated"))
 
 
 def ab_secondary_metrics(spark: SparkSession, location: str) -> DataFrame:
     """Session depth, retention and paid conversion per arm, row-weighted."""
     t = _t(spark, location)
-    return experiments.ab_secondary_metrics(t.users(), t.user_sessions, t.subscriptions())
+    return experiments.ab_secondary_metrics(t.users("ab_variant", "d7_retained", "d30_retained"), t.user_sessions, t.subscriptions())
 
 
 def ab_sample_size(spark: SparkSession, location: str) -> DataFrame:
     """Per arm: size, conversions, rate and the minimum detectable effect."""
-    return experiments.ab_sample_size(_t(spark, location).users())
+    return experiments.ab_sample_size(_t(spark, location).users("ab_variant", "activated"))
 
 
 def ab_guardrails(spark: SparkSession, location: str) -> DataFrame:
     """Secondary metrics per arm with each user and each session counted once."""
     t = _t(spark, location)
-    return experiments.ab_guardrails(t.users(), t.user_sessions, t.subscriptions())
+    return experiments.ab_guardrails(t.users("ab_variant", "d7_retained", "d30_retained"), t.user_sessions, t.subscriptions())
 
 
 def experiment_readout(spark: SparkSession, location: str) -> DataFrame:
     """One decision row per arm: size, activation, detectable effect, guardrails and the z-test."""
     t = _t(spark, location)
-    return experiments.experiment_readout(t.users(), t.user_sessions, t.subscriptions())
+    return experiments.experiment_readout(t.users("ab_variant", "activated", "d7_retained", "d30_retained"), t.user_sessions, t.subscriptions())
 
 
 def cumulative_ab_z_by_day(spark: SparkSession, location: str) -> DataFrame:
     """The z-test recomputed for every signup date over all users signed up by then."""
-    return experiments.cumulative_ab_z_by_day(_t(spark, location).users())
+    return experiments.cumulative_ab_z_by_day(_t(spark, location).users("ab_variant", "signup_date", "activated"))
 
 
 def assign_weighted(spark: SparkSession, location: str) -> DataFrame:
@@ -142,13 +143,13 @@ def feature_user_adoption(spark: SparkSession, location: str) -> DataFrame:
 def feature_retention(spark: SparkSession, location: str) -> DataFrame:
     """D7 and D30 retention of users who ever used a feature versus those who never did."""
     t = _t(spark, location)
-    return features.feature_retention(t.users(), t.user_sessions)
+    return features.feature_retention(t.users("product", "d7_retained", "d30_retained"), t.user_sessions)
 
 
 def segment_profile(spark: SparkSession, location: str) -> DataFrame:
     """Unweighted means of per-user behaviour by product and segment."""
     t = _t(spark, location)
-    return features.segment_profile(t.users(), t.user_sessions)
+    return features.segment_profile(t.users("product", "segment", "d7_retained", "d30_retained"), t.user_sessions)
 
 
 def feature_breakdown(spark: SparkSession, location: str) -> DataFrame:
@@ -160,19 +161,19 @@ def feature_breakdown(spark: SparkSession, location: str) -> DataFrame:
 def upgrade_timing(spark: SparkSession, location: str) -> DataFrame:
     """Upgrades from the free plan and their revenue by days from signup to upgrade."""
     t = _t(spark, location)
-    return revenue.upgrade_timing(t.users(), t.subscriptions())
+    return revenue.upgrade_timing(t.users("signup_date"), t.subscriptions())
 
 
 def mrr_impact(spark: SparkSession, location: str) -> DataFrame:
     """MRR, ARPU, subscription churn and the what-if MRR gain of a conversion lift."""
     t = _t(spark, location)
-    return revenue.mrr_impact(t.users(), t.subscriptions())
+    return revenue.mrr_impact(t.users("product", "activated", "d7_retained"), t.subscriptions())
 
 
 def lifetime_value(spark: SparkSession, location: str) -> DataFrame:
     """ARPU divided by the cancelled share, per product and segment."""
     t = _t(spark, location)
-    return revenue.lifetime_value(t.users(), t.subscriptions())
+    return revenue.lifetime_value(t.users("product", "segment"), t.subscriptions())
 
 
 def active_mrr(spark: SparkSession, location: str) -> DataFrame:
@@ -184,18 +185,18 @@ def active_mrr(spark: SparkSession, location: str) -> DataFrame:
 def geo_engagement(spark: SparkSession, location: str) -> DataFrame:
     """Activation, retention and conversion per country with two ranks."""
     t = _t(spark, location)
-    return reporting.geo_engagement(t.users(), t.subscriptions())
+    return reporting.geo_engagement(t.users("country", "activated", "d7_retained", "d30_retained"), t.subscriptions())
 
 
 def executive_kpis(spark: SparkSession, location: str) -> DataFrame:
     """One headline KPI row per product; each table grouped by its own product."""
     t = _t(spark, location)
-    return reporting.executive_kpis(t.users(), t.user_sessions, t.subscriptions())
+    return reporting.executive_kpis(t.users("product", "segment", "activated", "d7_retained", "d30_retained"), t.user_sessions, t.subscriptions())
 
 
 def kpi_scorecards(spark: SparkSession, location: str) -> DataFrame:
     """One row: all users and the activated, D7 and D30 retained counts."""
-    return reporting.kpi_scorecards(_t(spark, location).users())
+    return reporting.kpi_scorecards(_t(spark, location).users("activated", "d7_retained", "d30_retained"))
 
 
 def users_by_product(spark: SparkSession, location: str) -> DataFrame:
@@ -205,17 +206,17 @@ def users_by_product(spark: SparkSession, location: str) -> DataFrame:
 
 def flag_rates_by_product(spark: SparkSession, location: str) -> DataFrame:
     """Share of each product's users with each flag, as fractions to 3 decimals."""
-    return reporting.flag_rates_by_product(_t(spark, location).users())
+    return reporting.flag_rates_by_product(_t(spark, location).users("product", "activated", "d7_retained", "d30_retained"))
 
 
 def signups_over_time(spark: SparkSession, location: str) -> DataFrame:
     """Signups per product and signup day."""
-    return reporting.signups_over_time(_t(spark, location).users())
+    return reporting.signups_over_time(_t(spark, location).users("product", "signup_date"))
 
 
 def retention_by_segment(spark: SparkSession, location: str) -> DataFrame:
     """D7 retention share per segment."""
-    return reporting.retention_by_segment(_t(spark, location).users())
+    return reporting.retention_by_segment(_t(spark, location).users("segment", "d7_retained"))
 
 
 def users_by_country(spark: SparkSession, location: str) -> DataFrame:
@@ -230,7 +231,7 @@ def active_sessions_by_product(spark: SparkSession, location: str) -> DataFrame:
 
 def activation_by_variant(spark: SparkSession, location: str) -> DataFrame:
     """Mean activation flag per arm, to 3 decimals."""
-    return reporting.activation_by_variant(_t(spark, location).users())
+    return reporting.activation_by_variant(_t(spark, location).users("ab_variant", "activated"))
 
 
 def top_event_types(spark: SparkSession, location: str) -> DataFrame:
@@ -271,7 +272,7 @@ def late_arrival_report(spark: SparkSession, location: str) -> DataFrame:
 def user_activity_rollup(spark: SparkSession, location: str) -> DataFrame:
     """One reusable row per user summarising sessions, events and subscriptions."""
     t = _t(spark, location)
-    return rollups.user_activity_rollup(t.users(), t.user_sessions, t.event_log, t.subscriptions())
+    return rollups.user_activity_rollup(t.users("user_id"), t.user_sessions, t.event_log, t.subscriptions())
 
 
 # Event derivation and export
@@ -284,19 +285,20 @@ def lifecycle_events(spark: SparkSession, location: str) -> DataFrame:
 def session_events(spark: SparkSession, location: str) -> DataFrame:
     """Expand each distinct active session into started, message, feature and ended events."""
     t = _t(spark, location)
-    return events.session_events(t.user_sessions, t.users())
+    return events.session_events(t.user_sessions, t.users("platform"))
 
 
-def build_event_log(spark: SparkSession, location: str) -> DataFrame:
-    """The canonical event log: lifecycle events plus per-session events."""
+def build_event_log(spark: SparkSession, location: str, root: str | None = None) -> DataFrame:
+    """Write the canonical event log (lifecycle events plus per-session events) at ``root`` and return it."""
     t = _t(spark, location)
-    return events.build_event_log(t.users(), t.onboarding_marks, t.user_sessions)
+    log = events.build_event_log(t.users(), t.onboarding_marks, t.user_sessions)
+    return spark.read.parquet(write_snapshot(log, root or job_root(spark, "event_log", location)))
 
 
 def flatten_events(spark: SparkSession, location: str) -> DataFrame:
     """One row per event (first arrival) with user dimensions and parsed properties."""
     t = _t(spark, location)
-    return export.flatten_events(t.event_log, t.users())
+    return export.flatten_events(t.event_log, t.users("ab_variant", "segment", "country", "plan_type"))
 
 
 def trim_events(spark: SparkSession, location: str, fraction: float = 0.15) -> DataFrame:
@@ -314,9 +316,14 @@ def batch_payloads(spark: SparkSession, location: str) -> DataFrame:
     return export.batch_payloads(event_payloads(spark, location))
 
 
-def deliver_batches(spark: SparkSession, location: str, sender=export.accept_all, pause: float = 0.2) -> DataFrame:
-    """Hand each upload batch to ``sender`` (a dry run by default) and return the delivery ledger."""
-    return export.deliver_batches(batch_payloads(spark, location), sender, pause)
+def deliver_batches(spark: SparkSession, location: str, sender=export.accept_all, pause: float = 0.2,
+                    root: str | None = None) -> DataFrame:
+    """Hand each upload batch to ``sender`` (a dry run by default), write the delivery ledger and return it.
+
+    Sending happens once, in this call; reading the returned ledger sends nothing.
+    """
+    ledger = export.deliver_batches(batch_payloads(spark, location), sender, pause)
+    return spark.read.parquet(write_snapshot(ledger, root or job_root(spark, "delivery_ledger", location)))
 
 
 # Approximate counts
@@ -339,26 +346,26 @@ def approx_heavy_users(spark: SparkSession, location: str) -> DataFrame:
 def power_user_model(spark: SparkSession, location: str) -> DataFrame:
     """Each user's probability of being a power user, from the first two weeks of activity."""
     t = _t(spark, location)
-    return models.power_user_model(t.users(), t.user_sessions)
+    return models.power_user_model(t.users(*models.USER_COLUMNS), t.user_sessions)
 
 
 def d30_retention_model(spark: SparkSession, location: str) -> DataFrame:
     """Each user's probability of being retained at day 30, from the first two weeks of activity."""
     t = _t(spark, location)
-    return models.d30_retention_model(t.users(), t.user_sessions)
+    return models.d30_retention_model(t.users(*models.USER_COLUMNS), t.user_sessions)
 
 
 def behavior_segment_clusters(spark: SparkSession, location: str) -> DataFrame:
     """K-means clusters of users by (log-scaled, standardised) activity, beside the stored segment."""
     t = _t(spark, location)
-    return models.behavior_segment_clusters(t.users(), t.user_sessions)
+    return models.behavior_segment_clusters(t.users(*models.USER_COLUMNS), t.user_sessions)
 
 
 # Further analyses
 def onboarding_funnel_by_source(spark: SparkSession, location: str) -> DataFrame:
     """The five-step onboarding funnel per signup source instead of per product."""
     t = _t(spark, location)
-    return funnels.onboarding_funnel(t.users(), t.event_log, by="signup_source")
+    return funnels.onboarding_funnel(t.users("signup_source", "segment", "d7_retained", "d30_retained"), t.event_log, by="signup_source")
 
 
 def stickiness(spark: SparkSession, location: str) -> DataFrame:
@@ -369,16 +376,16 @@ def stickiness(spark: SparkSession, location: str) -> DataFrame:
 def feature_adoption_by_variant(spark: SparkSession, location: str) -> DataFrame:
     """Share of each arm's active users who used each feature at least once."""
     t = _t(spark, location)
-    return features.feature_adoption_by_variant(t.users(), t.user_sessions)
+    return features.feature_adoption_by_variant(t.users("ab_variant"), t.user_sessions)
 
 
 def session_length_distribution(spark: SparkSession, location: str) -> DataFrame:
     """Exact percentiles of active-session minutes and messages per product and segment."""
     t = _t(spark, location)
-    return features.session_length_distribution(t.users(), t.user_sessions)
+    return features.session_length_distribution(t.users("segment"), t.user_sessions)
 
 
 def revenue_cohorts(spark: SparkSession, location: str) -> DataFrame:
     """Month-end recurring revenue per signup-month cohort and months since signup."""
     t = _t(spark, location)
-    return revenue.revenue_cohorts(t.users(), t.subscriptions(), as_of=AS_OF)
+    return revenue.revenue_cohorts(t.users("product", "signup_date"), t.subscriptions(), as_of=AS_OF)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from growthkit.functions.exprs import is_blank
 from growthkit.functions.properties import JSON_OPTIONS, parse_properties
-from growthkit.plans.storage import job_root, read_latest, write_snapshot
+from growthkit.plans.storage import job_root, new_snapshot_path, read_latest, write_snapshot
 from growthkit.sources import load_tables, read_csv_table, write_csv_table
 from growthkit.sources.schemas import ACCOUNTS, EVENTS, PLAN_CHANGES, USER_SESSIONS
 
@@ -153,19 +153,19 @@ def _publish(spark: SparkSession, loaded: Loaded, root: str, schema=None) -> Dat
 
 def load_accounts(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Validate accounts under ``location`` and publish the clean users table at ``target``."""
-    root = target or job_root(spark, "users")
+    root = target or job_root(spark, "users", location)
     return _publish(spark, validate_accounts(load_tables(spark, location).accounts), root, ACCOUNTS)
 
 
 def load_sessions(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Validate sessions under ``location`` and publish the clean sessions table at ``target``."""
-    root = target or job_root(spark, "sessions")
+    root = target or job_root(spark, "sessions", location)
     return _publish(spark, validate_sessions(load_tables(spark, location).user_sessions), root, USER_SESSIONS)
 
 
 def load_event_log(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Validate the event log under ``location`` and publish the clean events table at ``target``."""
-    root = target or job_root(spark, "events")
+    root = target or job_root(spark, "events", location)
     return _publish(spark, validate_events(load_tables(spark, location).event_log), root, EVENTS)
 
 
@@ -175,7 +175,7 @@ def merge_plan_changes(spark: SparkSession, location: str, target: str | None =
     The versions table keeps the newest version of every subscription; the
     published clean table is its valid part, the quarantine the rest.
     """
-    root = target or job_root(spark, "subscriptions")
+    root = target or job_root(spark, "subscriptions", location)
     current = read_latest(spark, f"{root}/versions", PLAN_CHANGES)
     versions = merge_versions(current, load_tables(spark, location).plan_changes)
     write_snapshot(versions, f"{root}/versions")
@@ -197,7 +197,7 @@ def _csv_export(spark: SparkSession, location: str, root: str, name: str) -> Dat
     df = loader(spark, location, f"{root}/tables/{name}")
     if name == "events":
         df = df.withColumn("properties", F.to_json("properties"))
-    path = f"{root}/csv/{name}"
+    path = new_snapshot_path(f"{root}/csv/{name}")
     write_csv_table(df, path, CSV_TABLES[name])
     back = read_csv_table(spark, path, schema=None).agg(F.count(F.lit(1)).alias("rows"))
     return back.select(F.lit(name).alias("table_name"), F.col("rows").cast("bigint"))
@@ -206,9 +206,11 @@ def _csv_export(spark: SparkSession, location: str, root: str, name: str) -> Dat
 def write_csv_tables(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Write the four clean tables as headed CSV folders and count the data lines written.
 
+    Each run writes new folders ``csv/<table>/snapshot=<time>``, the newest being the current one.
+
     The four tables are independent, so their jobs are submitted side by side.
     """
-    root = target or job_root(spark, "csv")
+    root = target or job_root(spark, "csv", location)
     with ThreadPoolExecutor(max_workers=len(CSV_TABLES)) as pool:
         parts = list(pool.map(lambda name: _csv_export(spark, location, root, name), CSV_TABLES))
     counts = parts[0]

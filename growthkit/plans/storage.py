@@ -10,6 +10,7 @@ snapshots stay available until an operator removes them.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,6 +65,11 @@ def read_latest(spark: SparkSession, root: str, schema=None, fmt: str = "parquet
     return reader.load(path)
 
 
-def job_root(spark: SparkSession, job: str) -> str:
-    """A folder for one job's tables inside the shared work folder, new for each call."""
-    return f"{work_dir(spark)}/growthkit/{job}/run-{uuid.uuid4().hex[:12]}"
+def job_root(spark: SparkSession, job: str, location: str | None = None) -> str:
+    """A folder for one job's tables inside the shared work folder.
+
+    It is the same for every run of a job over ``location``, so a later run finds
+    the tables and checkpoints of the earlier ones; without ``location`` it is new for each call.
+    """
+    run = f"run-{uuid.uuid4().hex[:12]}" if location is None else hashlib.sha256(location.rstrip("/").encode()).hexdigest()[:16]
+    return f"{work_dir(spark)}/growthkit/{job}/{run}"

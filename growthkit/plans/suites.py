@@ -93,7 +93,7 @@ def analysis_suite_refresh(spark: SparkSession, location: str, root: str | None
 
     Returns one row per analysis with its row count and folder.
     """
-    root = root or job_root(spark, "analysis_suite")
+    root = root or job_root(spark, "analysis_suite", location)
     t = clean_tables(spark, location, f"{root}/tables")
     results = analysis_suite(t["users"], t["sessions"], t["events"], t["subscriptions"])
     return _summary(spark, write_all(results, f"{root}/results"))
@@ -116,7 +116,7 @@ def dashboard_datasets(users: DataFrame, event_log: DataFrame) -> dict[str, Data
 
 def dashboard_refresh(spark: SparkSession, location: str, root: str | None = None) -> DataFrame:
     """Write the nine dashboard datasets; return one row per dataset with its row count."""
-    root = root or job_root(spark, "dashboard")
+    root = root or job_root(spark, "dashboard", location)
     t = load_tables(spark, location)
     data = dashboard_datasets(t.users(), t.event_log)
     return _summary(spark, write_all(data, root))
@@ -130,7 +130,7 @@ def export_events_upload(spark: SparkSession, location: str, sender: export.Send
     The batches are written first, so the delivery stage reads a fixed input
     and the ledger is written once per run.
     """
-    root = root or job_root(spark, "export_upload")
+    root = root or job_root(spark, "export_upload", location)
     rows = load_tables(spark, location).export_rows
     batches = export.batch_payloads(export.event_payloads(rows, fallback_time, token), size)
     written = write_snapshot(batches, f"{root}/batches")
@@ -179,7 +179,7 @@ def incremental_daily_activity(spark: SparkSession, location: str, root: str | N
     date, the rows of the newest refresh that recorded that date; a refresh
     that stopped before recording its digests is simply redone next time.
     """
-    root = root or job_root(spark, "daily_activity")
+    root = root or job_root(spark, "daily_activity", location)
     rid = refresh_id if refresh_id is not None else _time.time_ns() // 1000
     t = load_tables(spark, location)
     users, sessions = dedupe_users(t.accounts), distinct_sessions(t.user_sessions)

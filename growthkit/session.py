@@ -34,12 +34,14 @@ def build_session(app_name: str = "growthkit", master: str | None = None,
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for written tables, checkpoints and streaming state.
 
-    Taken from ``spark.checkpoint.dir``; when that is unset (a local session),
-    the SQL warehouse folder is used. The folder is also registered as the
+    Taken from ``spark.checkpoint.dir``; when that is unset, a local session uses
+    the SQL warehouse folder, and a cluster, whose machines may not share that folder, is an error. The folder is also registered as the
     context's checkpoint folder if none is set yet, so ``checkpoint()`` works.
     """
     sc = spark.sparkContext
     path = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    if not path and not sc.getCheckpointDir() and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     if not path:
         path = sc.getCheckpointDir() or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/growthkit-work"
     if sc.getCheckpointDir() is None:

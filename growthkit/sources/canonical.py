@@ -13,15 +13,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def users(accounts: DataFrame) -> DataFrame:
+def users(accounts: DataFrame, *columns: str) -> DataFrame:
     """Accounts once per user_id, hash-partitioned by user_id.
 
+    With ``columns``, only user_id and these are read and shuffled. A ``distinct``
+    needs all its columns, so the planner can't leave any out by itself.
+
     Copies share their user_id, so hashing on user_id alone already clusters
     them for the distinct; the result keeps that partitioning and joins with
     per-user summaries on user_id need no further shuffle of the accounts.
     Accounts hold one row per user, so no key is hot here.
     """
-    return accounts.repartition("user_id").distinct()
+    return _with_key(accounts, "user_id", columns).repartition("user_id").distinct()
+
+
+def _with_key(rows: DataFrame, key: str, columns: tuple[str, ...]) -> DataFrame:
+    return rows.select(key, *[c for c in columns if c != key]) if columns else rows
 
 
 def distinct_sessions(user_sessions: DataFrame) -> DataFrame:
@@ -29,9 +36,9 @@ def distinct_sessions(user_sessions: DataFrame) -> DataFrame:
     return user_sessions.distinct()
 
 
-def active_sessions(user_sessions: DataFrame) -> DataFrame:
-    """Distinct sessions of type 'active'; the filter reaches the scan."""
-    return user_sessions.filter(F.col("session_type") == "active").distinct()
+def active_sessions(user_sessions: DataFrame, *columns: str) -> DataFrame:
+    """Distinct sessions of type 'active', with session_id and ``columns`` (default: all)."""
+    return _with_key(user_sessions.filter(F.col("session_type") == "active"), "session_id", columns).distinct()
 
 
 def unique_events(event_log: DataFrame) -> DataFrame:

@@ -15,8 +15,13 @@ from growthkit.sources.schemas import INPUT_SCHEMAS
 
 
 def read_table(spark: SparkSession, location: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read table ``name`` stored at ``{location}/{name}.{fmt}`` with its declared schema."""
+    """Read table ``name`` stored at ``{location}/{name}.{fmt}`` with its declared schema.
+
+    With ``fmt`` "table", ``location`` is a catalogue schema that holds the table.
+    """
     schema = INPUT_SCHEMAS[name]
+    if fmt == "table":
+        return spark.table(f"{location}.{name}").select(*schema.fieldNames())
     path = f"{location.rstrip('/')}/{name}.{fmt}"
     if fmt == "csv":
         return read_csv_table(spark, path, name)
@@ -80,9 +85,9 @@ class Tables:
         return self._cache[name]
 
     # Canonical views: one row per natural key, as every analysis expects.
-    def users(self) -> DataFrame:
+    def users(self, *columns: str) -> DataFrame:
         from growthkit.sources.canonical import users
-        return users(self.accounts)
+        return users(self.accounts, *columns)
 
     def sessions(self) -> DataFrame:
         from growthkit.sources.canonical import distinct_sessions
@@ -98,5 +103,5 @@ class Tables:
 
 
 def load_tables(spark: SparkSession, location: str, fmt: str = "parquet") -> Tables:
-    """Resolve the named tables of one data set stored under ``location``."""
+    """Resolve the named tables of one data set: files under ``location``, or with ``fmt`` "table" its catalogue tables."""
     return Tables(spark, location, fmt)

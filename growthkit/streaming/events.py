@@ -19,7 +19,7 @@ from growthkit.sources.schemas import EVENT_LOG, EVENTS
 from growthkit.streaming.sinks import changelog_writer, is_directory, path_exists, read_changelog
 
 ONBOARDING_STEPS = ("profile_setup", "first_message")
-ROWS_PER_FILE = 2_000_000
+FILES_PER_BATCH = 100  # bounds a micro-batch; all files are processed all the same
 # The clean events table as written by the ingest job: partitioned by event date.
 INGESTED = T.StructType(EVENTS.fields + [T.StructField("event_date", T.DateType(), True)])
 # Quarantined rows: the raw row, the reason and the micro-batch that saw it.
@@ -27,12 +27,10 @@ QUARANTINED = T.StructType(EVENT_LOG.fields + [T.StructField("reason", T.StringT
                                                T.StructField("batch_id", T.LongType(), True)])
 
 
-def event_stream(spark: SparkSession, location: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def event_stream(spark: SparkSession, location: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """The event log under ``location`` as a stream, oldest files first."""
     path = f"{location.rstrip('/')}/event_log.parquet"
-    reader = spark.readStream.schema(EVENT_LOG)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = spark.readStream.schema(EVENT_LOG).option("maxFilesPerTrigger", str(max_files_per_trigger))
     if is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", "event_log.parquet").parquet(location)
@@ -62,29 +60,20 @@ def _ingest_batch(spark: SparkSession, clean_path: str, quarantine_path: str):
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         # A micro-batch is bounded by the trigger; caching it lets the clean and
-        # quarantine outputs share one read of the source files. A batch from a
-        # few files is spread first, so property parsing uses every core.
-        cores = spark.sparkContext.defaultParallelism
-        if batch.rdd.getNumPartitions() * 2 <= cores:
-            batch = batch.repartition(cores)
-        batch = batch.persist()
+        # quarantine outputs share one read of the source files.
+        batch = batch.repartition(spark.sparkContext.defaultParallelism).persist()
         checked = validate_events(batch)
         fresh = checked.clean.withColumn("event_date", F.to_date("event_timestamp")).persist()
         try:
-            per_date = fresh.groupBy("event_date").count().collect()
-            dates = [r[0] for r in per_date]
-            if dates:
+            first, last = fresh.agg(F.min("event_date"), F.max("event_date")).first()
+            if first is not None:
                 new = fresh
                 if path_exists(spark, clean_path):
                     seen = (spark.read.schema(INGESTED).parquet(clean_path)
-                            .filter(F.col("event_date").isin(dates)).select("event_date", "event_id"))
+                            .filter(F.col("event_date").between(first, last)).select("event_date", "event_id"))
                     new = fresh.join(seen, ["event_date", "event_id"], "left_anti")
-                # Files per date follow the batch's largest date, so a live batch writes
-                # about one file per date and a backfill is split into bounded files.
-                spread = max(1, -(-max(r[1] for r in per_date) // ROWS_PER_FILE))
-                salt = F.pmod(F.xxhash64("event_id"), F.lit(spread))
-                (new.repartition(len(dates) * spread, "event_date", salt)
-                 .write.mode("append").partitionBy("event_date").parquet(clean_path))
+                # Rebalancing writes few files per date and splits a date that holds much of the batch.
+                new.hint("rebalance", "event_date").write.mode("append").partitionBy("event_date").parquet(clean_path)
             bad = checked.quarantine.select(*EVENT_LOG.fieldNames(), "reason",
                                             F.lit(batch_id).cast("bigint").alias("batch_id"))
             if path_exists(spark, quarantine_path):
@@ -99,13 +88,13 @@ def _ingest_batch(spark: SparkSession, clean_path: str, quarantine_path: str):
 
 
 def streaming_event_ingest(spark: SparkSession, location: str, root: str | None = None,
-                           max_files_per_trigger: int | None = None, once: bool = True) -> DataFrame:
+                           max_files_per_trigger: int = FILES_PER_BATCH, once: bool = True) -> DataFrame:
     """Ingest the event log stream into an append-only clean table and a quarantine.
 
     Returns the clean table: one row per event_id with its earliest
     received_at, session_id '' as null and the property map parsed.
     """
-    root = root or job_root(spark, "streaming_event_ingest")
+    root = root or job_root(spark, "streaming_event_ingest", location)
     clean, quarantine = f"{root}/events", f"{root}/quarantine"
     q = _start(event_stream(spark, location, max_files_per_trigger), "event_ingest", f"{root}/checkpoint",
                _ingest_batch(spark, clean, quarantine), once, mode="append")
@@ -116,26 +105,17 @@ def streaming_event_ingest(spark: SparkSession, location: str, root: str | None
 # Aggregates -------------------------------------------------------------------------------------
 
 def streaming_daily_active_users(spark: SparkSession, location: str, root: str | None = None,
-                                 max_files_per_trigger: int | None = None, once: bool = True,
-                                 late_horizon: str | None = None) -> DataFrame:
+                                 max_files_per_trigger: int = FILES_PER_BATCH, once: bool = True) -> DataFrame:
     """Distinct users per product and event date, updated as (late) events arrive.
 
     Each (product, date, user) is kept once in the streaming state, then
-    counted per (product, date); updated counts go to a changelog table. By
-    default every late row counts, so the state holds every user-day. With
-    ``late_horizon`` (for example '7 days') a watermark on event time bounds
-    the state, and rows later than the horizon are not counted.
+    counted per (product, date); updated counts go to a changelog table. Every
+    late row counts, so the state holds every user-day.
     """
-    root = root or job_root(spark, "streaming_daily_active_users")
+    root = root or job_root(spark, "streaming_daily_active_users", location)
     ev = event_stream(spark, location, max_files_per_trigger)
-    days = ev.select("product", F.to_date("event_timestamp").alias("activity_date"), "user_id",
-                     F.col("event_timestamp").cast("timestamp").alias("_event_time"))
-    if late_horizon:
-        days = (days.withWatermark("_event_time", late_horizon)
-                .dropDuplicatesWithinWatermark(["product", "activity_date", "user_id"]))
-    else:
-        days = days.dropDuplicates(["product", "activity_date", "user_id"])
-    days = (days
+    days = ev.select("product", F.to_date("event_timestamp").alias("activity_date"), "user_id")
+    days = (days.dropDuplicates(["product", "activity_date", "user_id"])
             .groupBy("product", "activity_date").agg(F.count(F.lit(1)).alias("dau")))
     q = _start(days, "daily_active_users", f"{root}/checkpoint", changelog_writer(f"{root}/changes"), once)
     _run(q, once)
@@ -144,9 +124,9 @@ def streaming_daily_active_users(spark: SparkSession, location: str, root: str |
 
 
 def streaming_onboarding_funnel(spark: SparkSession, location: str, root: str | None = None,
-                                max_files_per_trigger: int | None = None, once: bool = True) -> DataFrame:
+                                max_files_per_trigger: int = FILES_PER_BATCH, once: bool = True) -> DataFrame:
     """Distinct users per product, arm and onboarding step, kept up to date from the stream."""
-    root = root or job_root(spark, "streaming_onboarding_funnel")
+    root = root or job_root(spark, "streaming_onboarding_funnel", location)
     ev = event_stream(spark, location, max_files_per_trigger)
     fields = F.from_json("properties", "step_name STRING, ab_variant STRING",
                          {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})
@@ -165,23 +145,15 @@ def streaming_onboarding_funnel(spark: SparkSession, location: str, root: str |
 
 
 def streaming_session_rollup(spark: SparkSession, location: str, root: str | None = None,
-                             max_files_per_trigger: int | None = None, once: bool = True,
-                             dedup_horizon: str | None = None) -> DataFrame:
+                             max_files_per_trigger: int = FILES_PER_BATCH, once: bool = True) -> DataFrame:
     """Session summaries rebuilt from the event stream, closed when the end event arrives.
 
-    Events are counted once per event_id. With ``dedup_horizon`` (for example
-    '7 days') the event-id state is bounded by a watermark on received_at, and
-    copies re-delivered later than that would count again; by default every id
-    is remembered.
+    Events are counted once per event_id, however late a copy arrives, so every id is remembered.
     """
-    root = root or job_root(spark, "streaming_session_rollup")
+    root = root or job_root(spark, "streaming_session_rollup", location)
     ev = (event_stream(spark, location, max_files_per_trigger)
-          .filter(F.col("session_id").isNotNull() & (F.col("session_id") != "")))
-    if dedup_horizon:
-        ev = (ev.withColumn("_arrival", F.col("received_at").cast("timestamp"))
-              .withWatermark("_arrival", dedup_horizon).dropDuplicatesWithinWatermark(["event_id"]))
-    else:
-        ev = ev.dropDuplicates(["event_id"])
+          .filter(F.col("session_id").isNotNull() & (F.col("session_id") != ""))
+          .dropDuplicates(["event_id"]))
     name = F.col("event_name")
     agg = ev.groupBy("session_id").agg(
         F.min(F.struct("event_timestamp", "user_id")).alias("_first"),

@@ -70,7 +70,7 @@ def _plan(df) -> str:
 
 JOBS = sorted(n for n in dir(jobs) if not n.startswith("_") and callable(getattr(jobs, n))
               and getattr(getattr(jobs, n), "__module__", "") == jobs.__name__)
-PYTHON_TASKS = {"deliver_batches", "approx_heavy_users"}
+WRITERS = {"deliver_batches", "build_event_log"}
 MODELS = {"power_user_model", "d30_retention_model", "behavior_segment_clusters"}
 
 
@@ -79,10 +79,10 @@ def test_plans_have_no_cartesian_product_or_row_python(spark, sf001, name):
     plan = _plan(getattr(jobs, name)(spark, sf001))
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in plan, f"{name} plan has {bad}"
-    assert ("MapInPandas" in plan) == (name in PYTHON_TASKS)
+    assert "MapInPandas" not in plan
 
 
-@pytest.mark.parametrize("name", [n for n in JOBS if n not in MODELS and n not in PYTHON_TASKS])
+@pytest.mark.parametrize("name", [n for n in JOBS if n not in MODELS | WRITERS])
 def test_plans_have_no_expand(spark, sf001, name):
     assert "Expand" not in _plan(getattr(jobs, name)(spark, sf001))
 
@@ -100,6 +100,16 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     assert "ReadSchema: struct<user_id:string,product:string,session_date:date,session_type:string>" in scan
 
 
+@pytest.mark.parametrize("name, columns", [
+    ("ab_guardrails", {"session_id", "user_id", "session_date", "duration_seconds", "message_count", "features_used", "session_type"}),
+    ("feature_adoption", {"session_id", "user_id", "product", "features_used", "session_type"}),
+    ("kpi_scorecards", {"user_id", "activated", "d7_retained", "d30_retained"})])
+def test_distinct_rows_hold_only_needed_columns(spark, sf001, name, columns):
+    scans = [line for line in _plan(getattr(jobs, name)(spark, sf001)).splitlines() if "FileScan parquet" in line]
+    scan = next(line for line in scans if "session_id" in line or name == "kpi_scorecards")
+    assert {c.split("#")[0] for c in scan.split("parquet [")[1].split("]")[0].split(",")} <= columns
+
+
 def test_suite_results_equal_the_single_analyses(spark, sf001):
     t = load_tables(spark, sf001)
     users, sessions, events, subs = t.users(), t.user_sessions, t.event_log, t.subscriptions()

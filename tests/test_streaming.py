@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from growthkit.plans.loaders import validate_events
+from growthkit.plans.storage import job_root
 from growthkit.streaming import events as streams
 
 
@@ -123,11 +124,13 @@ def test_compaction_keeps_the_table(spark, scratch_dir, arrival_parts):
                    .select("product", "activity_date", "dau")) == after
 
 
-def test_bounded_state_options_match_when_the_horizon_is_wide(spark, scratch_dir, odd):
-    exact = _sorted(streams.streaming_daily_active_users(spark, odd, root=f"{scratch_dir}/a"))
-    bounded = _sorted(streams.streaming_daily_active_users(spark, odd, root=f"{scratch_dir}/b",
-                                                           late_horizon="400 days"))
-    assert exact == bounded
-    full = _sorted(streams.streaming_session_rollup(spark, odd, root=f"{scratch_dir}/c"))
-    horizon = _sorted(streams.streaming_session_rollup(spark, odd, root=f"{scratch_dir}/d", dedup_horizon="400 days"))
-    assert full == horizon
+@pytest.mark.parametrize("job", ["streaming_event_ingest", "streaming_session_rollup"])
+def test_a_later_run_continues_from_the_earlier_one(spark, scratch_dir, arrival_parts, job):
+    fn, src, whole = getattr(streams, job), f"{scratch_dir}/src", f"{scratch_dir}/whole"
+    _write_parts(src, arrival_parts, [0, 1])
+    fn(spark, src)
+    _write_parts(src, arrival_parts, [2, 3])
+    _write_parts(whole, arrival_parts, [0, 1, 2, 3])
+    assert _sorted(fn(spark, src)) == _sorted(fn(spark, whole))
+    progress = job_root(spark, job, src)
+    assert len([f for f in os.listdir(f"{progress}/checkpoint/commits") if f.isdigit()]) == 2
