@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from growthkit.operators import (approx, events, experiments, export, features, funnels, models, quality,
+from growthkit.operators import (approx, drivers, events, experiments, export, features, funnels, models, quality,
                                  reporting, retention, revenue, rollups)
 from growthkit.plans.storage import job_root, write_snapshot
 from growthkit.sources import load_tables
@@ -389,3 +389,37 @@ def revenue_cohorts(spark: SparkSession, location: str) -> DataFrame:
     """Month-end recurring revenue per signup-month cohort and months since signup."""
     t = _t(spark, location)
     return revenue.revenue_cohorts(t.users("product", "signup_date"), t.subscriptions(), as_of=AS_OF)
+
+
+def derive_user_outcomes(spark: SparkSession, location: str) -> DataFrame:
+    """Each user's activation, day-7 and day-30 flags from logged activity instead of the stored flags."""
+    t = _t(spark, location)
+    return drivers.user_outcomes(t.users("signup_date"), t.user_sessions, t.event_log, as_of=AS_OF)
+
+
+def habit_signals(spark: SparkSession, location: str) -> DataFrame:
+    """Which first-week behaviour, and how much of it, separates users who stay from users who leave."""
+    t = _t(spark, location)
+    return drivers.habit_signals(t.users("product", "signup_date", "d30_retained"), t.user_sessions)
+
+
+def churn_survival(spark: SparkSession, location: str) -> DataFrame:
+    """The share of each product's segments still there by days since signup."""
+    t = _t(spark, location)
+    return drivers.churn_survival(t.users("product", "segment", "signup_date"), t.user_sessions, as_of=AS_OF)
+
+
+def usage_around_upgrade(spark: SparkSession, location: str) -> DataFrame:
+    """Weekly use before and after early and late upgraders leave the free plan."""
+    t = _t(spark, location)
+    return drivers.usage_around_upgrade(t.users("signup_date"), t.user_sessions, t.subscriptions(), as_of=AS_OF)
+
+
+def mrr_movements(spark: SparkSession, location: str) -> DataFrame:
+    """New, returning, growing, shrinking and lost recurring revenue per product and month."""
+    return drivers.mrr_movements(_t(spark, location).subscriptions(), as_of=AS_OF)
+
+
+def experiment_subgroup_effects(spark: SparkSession, location: str) -> DataFrame:
+    """For whom the experiment worked: activation lift per subgroup with corrected p-values."""
+    return drivers.experiment_subgroup_effects(_t(spark, location).users("ab_variant", "activated", *drivers.SUBGROUPS))
