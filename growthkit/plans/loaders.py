@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from growthkit.functions.exprs import is_blank
 from growthkit.functions.properties import JSON_OPTIONS, parse_properties
-from growthkit.plans.storage import job_root, new_snapshot_path, read_latest, write_snapshot
+from growthkit.plans.storage import job_root, read_latest, write_snapshot
 from growthkit.sources import load_tables, read_csv_table, write_csv_table
 from growthkit.sources.schemas import ACCOUNTS, EVENTS, PLAN_CHANGES, USER_SESSIONS
 
@@ -26,10 +26,21 @@ CONFLICT = "conflicting_versions"
 
 @dataclass
 class Loaded:
-    """A validated table and its quarantine (rows with a ``reason`` column)."""
+    """A checked table: ``rows`` holds each kept row once, with the ``reason`` why it is invalid or null.
 
-    clean: DataFrame
-    quarantine: DataFrame
+    Properties that couldn't be read stay as text in ``unreadable``.
+    """
+
+    rows: DataFrame
+
+    @property
+    def clean(self) -> DataFrame:
+        return self.rows.filter(F.col("reason").isNull()).drop("reason", "unreadable")
+
+    @property
+    def quarantine(self) -> DataFrame:
+        invalid = self.rows.filter(F.col("reason").isNotNull())
+        return invalid.drop("properties").withColumnRenamed("unreadable", "properties") if "unreadable" in invalid.columns else invalid
 
 
 def _first_reason(*rules: tuple[Column, str]) -> Column:
@@ -40,14 +51,17 @@ def _first_reason(*rules: tuple[Column, str]) -> Column:
 
 
 def _split(rows: DataFrame, reason: Column, key: str) -> Loaded:
-    """Split distinct rows into valid rows (one per key) and quarantined rows."""
+    """Tag distinct rows that are invalid, or valid but differing under one key.
+
+    Invalid rows take no part in the count of versions and are spread by their
+    content, since many of them may lack the key.
+    """
     tagged = rows.distinct().withColumn("reason", reason)
-    valid = tagged.filter(F.col("reason").isNull()).drop("reason")
-    versions = F.count(F.lit(1)).over(Window.partitionBy(key))
-    valid = valid.withColumn("_versions", versions)
-    clean = valid.filter(F.col("_versions") == 1).drop("_versions")
-    conflicting = valid.filter(F.col("_versions") > 1).drop("_versions").withColumn("reason", F.lit(CONFLICT))
-    return Loaded(clean, tagged.filter(F.col("reason").isNotNull()).unionByName(conflicting))
+    apart = F.when(F.col("reason").isNotNull(), F.xxhash64(*rows.columns))
+    versions = F.count(F.lit(1)).over(Window.partitionBy(key, apart))
+    conflict = F.when(F.col("_versions") > 1, F.lit(CONFLICT))
+    return Loaded(tagged.withColumn("_versions", versions)
+                  .withColumn("reason", F.coalesce("reason", conflict)).drop("_versions"))
 
 
 def validate_accounts(accounts: DataFrame) -> Loaded:
@@ -113,13 +127,14 @@ def validate_events(event_log: DataFrame) -> Loaded:
         (F.col("event_name").isNull(), "missing_event_name"),
         (F.col("event_timestamp").isNull(), "missing_event_timestamp"),
         (F.col("_props").isNull() | F.coalesce(_nested(F.col("properties")), F.lit(False)), "unreadable_properties"))
-    tagged = e.withColumn("reason", reason)
-    first = Window.partitionBy("event_id").orderBy(F.col("received_at").asc_nulls_last())
-    valid = (tagged.filter(F.col("reason").isNull())
-             .withColumn("_arrival", F.row_number().over(first)).filter(F.col("_arrival") == 1)
-             .select(*[F.col("_props").alias("properties") if c == "properties" else F.col(c)
-                       for c in EVENTS.fieldNames()]))
-    return Loaded(valid, tagged.filter(F.col("reason").isNotNull()).drop("_props").distinct())
+    # Valid events are copies if their id is equal, invalid ones only if everything is.
+    invalid = F.col("reason").isNotNull()
+    copies = Window.partitionBy("event_id", F.when(invalid, F.struct(*event_log.columns)))
+    first = copies.orderBy(F.col("received_at").asc_nulls_last())
+    return Loaded(e.withColumn("reason", reason)
+                  .withColumn("_arrival", F.row_number().over(first)).filter(F.col("_arrival") == 1)
+                  .select(*[F.when(~invalid, F.col("_props")).alias(c) if c == "properties" else F.col(c) for c in EVENTS.fieldNames()],
+                          F.when(invalid, F.col("properties")).alias("unreadable"), "reason"))
 
 
 def merge_versions(current: DataFrame | None, updates: DataFrame) -> DataFrame:
@@ -141,32 +156,32 @@ def validate_subscriptions(versions: DataFrame) -> Loaded:
         (F.col("change_date").isNull(), "missing_change_date"),
         (F.col("revenue_usd").isNull() | (F.col("revenue_usd") < 0), "bad_revenue"),
         (F.col("churn_date") < F.col("change_date"), "churn_before_change"))
-    tagged = versions.withColumn("reason", reason)
-    return Loaded(tagged.filter(F.col("reason").isNull()).drop("reason"), tagged.filter(F.col("reason").isNotNull()))
+    return Loaded(versions.withColumn("reason", reason))
 
 
-def _publish(spark: SparkSession, loaded: Loaded, root: str, schema=None) -> DataFrame:
-    write_snapshot(loaded.clean, f"{root}/clean")
-    write_snapshot(loaded.quarantine, f"{root}/quarantine")
-    return read_latest(spark, f"{root}/clean", schema)
+def _publish(spark: SparkSession, loaded: Loaded, root: str) -> DataFrame:
+    """Write clean and quarantined rows in one pass, as partitions of one table, and return the clean ones."""
+    rows = loaded.rows.withColumn("valid", F.col("reason").isNull())
+    path = write_snapshot(rows, f"{root}/checked", partition_by=["valid"])
+    return Loaded(spark.read.schema(rows.schema).parquet(path).filter("valid").drop("valid")).clean
 
 
 def load_accounts(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Validate accounts under ``location`` and publish the clean users table at ``target``."""
     root = target or job_root(spark, "users", location)
-    return _publish(spark, validate_accounts(load_tables(spark, location).accounts), root, ACCOUNTS)
+    return _publish(spark, validate_accounts(load_tables(spark, location).accounts), root)
 
 
 def load_sessions(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Validate sessions under ``location`` and publish the clean sessions table at ``target``."""
     root = target or job_root(spark, "sessions", location)
-    return _publish(spark, validate_sessions(load_tables(spark, location).user_sessions), root, USER_SESSIONS)
+    return _publish(spark, validate_sessions(load_tables(spark, location).user_sessions), root)
 
 
 def load_event_log(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Validate the event log under ``location`` and publish the clean events table at ``target``."""
     root = target or job_root(spark, "events", location)
-    return _publish(spark, validate_events(load_tables(spark, location).event_log), root, EVENTS)
+    return _publish(spark, validate_events(load_tables(spark, location).event_log), root)
 
 
 def merge_plan_changes(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
@@ -180,7 +195,7 @@ def merge_plan_changes(spark: SparkSession, location: str, target: str | None =
     versions = merge_versions(current, load_tables(spark, location).plan_changes)
     write_snapshot(versions, f"{root}/versions")
     merged = validate_subscriptions(read_latest(spark, f"{root}/versions", PLAN_CHANGES))
-    return _publish(spark, merged, root, PLAN_CHANGES)
+    return _publish(spark, merged, root)
 
 
 CSV_TABLES = {
@@ -197,7 +212,7 @@ def _csv_export(spark: SparkSession, location: str, root: str, name: str) -> Dat
     df = loader(spark, location, f"{root}/tables/{name}")
     if name == "events":
         df = df.withColumn("properties", F.to_json("properties"))
-    path = new_snapshot_path(f"{root}/csv/{name}")
+    path = f"{root}/csv/{name}"
     write_csv_table(df, path, CSV_TABLES[name])
     back = read_csv_table(spark, path, schema=None).agg(F.count(F.lit(1)).alias("rows"))
     return back.select(F.lit(name).alias("table_name"), F.col("rows").cast("bigint"))
@@ -206,11 +221,11 @@ def _csv_export(spark: SparkSession, location: str, root: str, name: str) -> Dat
 def write_csv_tables(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Write the four clean tables as headed CSV folders and count the data lines written.
 
-    Each run writes new folders ``csv/<table>/snapshot=<time>``, the newest being the current one.
+    The folders ``csv/<table>`` must not exist yet; without ``target`` each run takes a new place.
 
     The four tables are independent, so their jobs are submitted side by side.
     """
-    root = target or job_root(spark, "csv", location)
+    root = target or job_root(spark, "csv")
     with ThreadPoolExecutor(max_workers=len(CSV_TABLES)) as pool:
         parts = list(pool.map(lambda name: _csv_export(spark, location, root, name), CSV_TABLES))
     counts = parts[0]

@@ -59,11 +59,12 @@ def _ingest_batch(spark: SparkSession, clean_path: str, quarantine_path: str):
     are read. A replayed batch finds its own earlier output and adds nothing.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # A micro-batch is bounded by the trigger; caching it lets the clean and
-        # quarantine outputs share one read of the source files.
-        batch = batch.repartition(spark.sparkContext.defaultParallelism).persist()
+        # A micro-batch is bounded by the trigger; caching its checked rows lets the clean
+        # and quarantine outputs share one read and one parse.
+        batch = batch.repartition(spark.sparkContext.defaultParallelism)
         checked = validate_events(batch)
-        fresh = checked.clean.withColumn("event_date", F.to_date("event_timestamp")).persist()
+        rows = checked.rows.persist()
+        fresh = checked.clean.withColumn("event_date", F.to_date("event_timestamp"))
         try:
             first, last = fresh.agg(F.min("event_date"), F.max("event_date")).first()
             if first is not None:
@@ -82,8 +83,7 @@ def _ingest_batch(spark: SparkSession, clean_path: str, quarantine_path: str):
                 bad = bad.join(done.limit(1), "batch_id", "left_anti")
             bad.write.mode("append").partitionBy("batch_id").parquet(quarantine_path)
         finally:
-            fresh.unpersist()
-            batch.unpersist()
+            rows.unpersist()
     return handle
 
 
