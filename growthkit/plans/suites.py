@@ -199,8 +199,7 @@ def incremental_daily_activity(spark: SparkSession, location: str, root: str | N
         todo = digests
     todo = todo.withColumn("refresh_id", F.lit(rid).cast("bigint")).persist()
     try:
-        # The dates of one refresh are bounded by the calendar span, so they are broadcast.
-        dates = F.broadcast(todo.select("activity_date"))
+        dates = todo.select("activity_date")
         rows = daily_activity(users.join(dates, users["signup_date"] == dates["activity_date"], "left_semi"),
                               sessions.join(dates, sessions["session_date"] == dates["activity_date"], "left_semi"))
         rows.withColumn("refresh_id", F.lit(rid).cast("bigint")).write.mode("append").parquet(rows_path)
