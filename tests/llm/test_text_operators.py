@@ -147,11 +147,23 @@ def test_lines_of_many_sites_go_and_copies_stay_whole(spark):
     assert len(got) == len(rows)
     for n in range(48):
         assert got[n].text == own(n).replace("\n Shared footer ", "") and got[n].removed_lines == 1
-    assert all(got[i].text == text and got[i].removed_lines == 0 for i, text, _ in rows if i >= 100)
+    assert all(got[i].text == text and got[i].removed_lines == 0 for i, text, _ in rows if 100 <= i < 202)
+    assert (got[202].text, got[202].removed_lines) == ("", 1)  # no copy of another page, only boilerplate
     sites = {r.sites for r in line_dedup.widespread_lines(docs, min_sites=12).collect()}
     assert sites == {12}
 
 
+def test_shared_lines_go_from_short_pages_but_not_from_edited_copies(spark):
+    licence = [made_up(n, 30) for n in range(700, 704)]
+    article = [made_up(n, 30) for n in range(710, 722)]
+    rows = [(n, "\n".join([*licence, f"own {made_up(n, 2)}"][n % 3:]), f"site{n}") for n in range(12)]
+    rows += [(100 + n, "\n".join([*article[:n], article[n] + " edited", *article[n + 1:]]), f"site{n}") for n in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.doc_id: r.text for r in line_dedup.remove_boilerplate(docs, min_sites=4).collect()}
+    assert all(got[n] == f"own {made_up(n, 2)}" for n in range(12))
+    assert all(got[i] == text for i, text, _ in rows if i >= 100)
+
+
 def test_url_rules_and_templates(spark):
     rules = [("allow", "com", "/"), ("block", "shop.com", "/en/"), ("block", "forum.org", "/user/1"), ("allow", "forum.org", "/help/1")]
     urls = ["http://A.Shop.com/en/x?q#f", "http://shop.com/de/1", "https://xshop.com/en/1", "http://shop.com", None, "no scheme", "//x.com/a"]
