@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from growthkit.plans.loaders import validate_events
 from growthkit.plans.storage import job_root
 from growthkit.sources.schemas import EVENT_LOG, EVENTS
-from growthkit.streaming.sinks import changelog_writer, is_directory, path_exists, read_changelog
+from growthkit.streaming.sinks import changelog_writer, file_version, is_directory, path_exists, read_changelog
 
 ONBOARDING_STEPS = ("profile_setup", "first_message")
 FILES_PER_BATCH = 100  # bounds a micro-batch; all files are processed all the same
@@ -36,6 +36,16 @@ def event_stream(spark: SparkSession, location: str, max_files_per_trigger: int
     return reader.option("pathGlobFilter", "event_log.parquet").parquet(location)
 
 
+def _log_root(spark: SparkSession, job: str, location: str) -> str:
+    """The folder of a job's tables and progress for the event log under ``location``.
+
+    A folder of arriving files keeps one. A single stored file gets one for each
+    version: the stream knows files by path and would skip a newer file in its place.
+    """
+    version = file_version(spark, f"{location.rstrip('/')}/event_log.parquet")
+    return job_root(spark, job, f"{location.rstrip('/')}/{version}" if version else location)
+
+
 def _start(df: DataFrame, name: str, checkpoint: str, foreach, once: bool, mode: str = "update") -> StreamingQuery:
     writer = df.writeStream.queryName(name).outputMode(mode).option("checkpointLocation", checkpoint)
     writer = writer.foreachBatch(foreach)
@@ -94,7 +104,7 @@ def streaming_event_ingest(spark: SparkSession, location: str, root: str | None
     Returns the clean table: one row per event_id with its earliest
     received_at, session_id '' as null and the property map parsed.
     """
-    root = root or job_root(spark, "streaming_event_ingest", location)
+    root = root or _log_root(spark, "streaming_event_ingest", location)
     clean, quarantine = f"{root}/events", f"{root}/quarantine"
     q = _start(event_stream(spark, location, max_files_per_trigger), "event_ingest", f"{root}/checkpoint",
                _ingest_batch(spark, clean, quarantine), once, mode="append")
@@ -112,7 +122,7 @@ def streaming_daily_active_users(spark: SparkSession, location: str, root: str |
     counted per (product, date); updated counts go to a changelog table. Every
     late row counts, so the state holds every user-day.
     """
-    root = root or job_root(spark, "streaming_daily_active_users", location)
+    root = root or _log_root(spark, "streaming_daily_active_users", location)
     ev = event_stream(spark, location, max_files_per_trigger)
     days = ev.select("product", F.to_date("event_timestamp").alias("activity_date"), "user_id")
     days = (days.dropDuplicates(["product", "activity_date", "user_id"])
@@ -126,7 +136,7 @@ def streaming_daily_active_users(spark: SparkSession, location: str, root: str |
 def streaming_onboarding_funnel(spark: SparkSession, location: str, root: str | None = None,
                                 max_files_per_trigger: int = FILES_PER_BATCH, once: bool = True) -> DataFrame:
     """Distinct users per product, arm and onboarding step, kept up to date from the stream."""
-    root = root or job_root(spark, "streaming_onboarding_funnel", location)
+    root = root or _log_root(spark, "streaming_onboarding_funnel", location)
     ev = event_stream(spark, location, max_files_per_trigger)
     fields = F.from_json("properties", "step_name STRING, ab_variant STRING",
                          {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})
@@ -150,7 +160,7 @@ def streaming_session_rollup(spark: SparkSession, location: str, root: str | Non
 
     Events are counted once per event_id, however late a copy arrives, so every id is remembered.
     """
-    root = root or job_root(spark, "streaming_session_rollup", location)
+    root = root or _log_root(spark, "streaming_session_rollup", location)
     ev = (event_stream(spark, location, max_files_per_trigger)
           .filter(F.col("session_id").isNotNull() & (F.col("session_id") != ""))
           .dropDuplicates(["event_id"]))

@@ -75,3 +75,12 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
+def file_version(spark: SparkSession, path: str) -> str | None:
+    """The modification time and length of a file, None for a folder or a missing path."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    status = fs.getFileStatus(p) if fs.exists(p) else None
+    return None if status is None or status.isDirectory() else f"{status.getModificationTime()}-{status.getLen()}"

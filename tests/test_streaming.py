@@ -134,3 +134,15 @@ def test_a_later_run_continues_from_the_earlier_one(spark, scratch_dir, arrival_
     assert _sorted(fn(spark, src)) == _sorted(fn(spark, whole))
     progress = job_root(spark, job, src)
     assert len([f for f in os.listdir(f"{progress}/checkpoint/commits") if f.isdigit()]) == 2
+
+
+@pytest.mark.parametrize("job", ["streaming_event_ingest", "streaming_daily_active_users",
+                                 "streaming_onboarding_funnel", "streaming_session_rollup"])
+def test_a_replaced_file_is_read_whole(spark, scratch_dir, arrival_parts, job):
+    fn, src = getattr(streams, job), f"{scratch_dir}/single"
+    os.makedirs(src)
+    pq.write_table(arrival_parts[0], f"{src}/event_log.parquet")
+    fn(spark, src)
+    pq.write_table(arrival_parts[1], f"{src}/.newer")
+    os.replace(f"{src}/.newer", f"{src}/event_log.parquet")
+    assert _sorted(fn(spark, src)) == _sorted(fn(spark, src, root=f"{scratch_dir}/anew"))
