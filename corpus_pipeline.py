@@ -22,7 +22,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Take the lines out of the texts that ten or more sources share; every document stays."""
+    """Take the lines out of the texts that three sources or ten documents share; every document stays."""
     return line_dedup.remove_boilerplate(docs).select(docs.columns)
 
 

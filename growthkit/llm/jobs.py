@@ -75,7 +75,7 @@ def document_toxicity(spark: SparkSession, location: str) -> DataFrame:
 
 
 def documents_without_boilerplate(spark: SparkSession, location: str) -> DataFrame:
-    """Each document's text without the lines that ten or more sources share, and how many lines went."""
+    """Each document's text without the lines that three sources or ten documents share, and how many lines went."""
     docs = _table(spark, location, "documents").select("doc_id", "source", "text")
     return line_dedup.remove_boilerplate(docs).select("doc_id", "removed_lines", "text")
 

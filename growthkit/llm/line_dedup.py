@@ -1,4 +1,4 @@
-"""Removing boilerplate lines that many sites share."""
+"""Removing boilerplate lines that several sites or many documents share."""
 
 from __future__ import annotations
 
@@ -60,23 +60,25 @@ def _edited_copies(texts: DataFrame) -> DataFrame:
                                 .select(F.col("text_key").alias("high"), F.col("first.text_key").alias("low")).distinct())
 
 
-def _widespread(texts: DataFrame, min_sites: int, precision: int) -> DataFrame:
+def _widespread(texts: DataFrame, min_sites: int, min_docs: int, precision: int) -> DataFrame:
     lines = texts.select("text_key", "site", F.explode("lines").alias("line_key"))
-    sketches = lines.groupBy("line_key").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", precision)).alias("sites"))
+    sketches = lines.groupBy("line_key").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", precision)).alias("sites"), F.count("*").alias("docs"))
     doubt = max(1.0, 4 * 1.04 / sqrt(1 << precision) * min_sites)
-    likely = stored(sketches.filter(F.col("sites") >= min_sites - doubt).select("line_key"), "line-sites")
+    likely = stored(sketches.filter((F.col("sites") >= min_sites - doubt) | (F.col("docs") >= min_docs)).select("line_key"), "line-sites")
     held = stored(lines.join(likely, "line_key", "left_semi"), "likely-lines")
     # Only texts that mostly consist of such lines can be copies that make them look widespread.
     mostly = held.groupBy("text_key").agg(F.count("*").alias("n"))
     copies = _edited_copies(texts.join(mostly, "text_key").filter(2 * F.col("n") >= F.size("lines")))
     first = copies.join(texts.select(F.col("text_key").alias("component"), F.col("site").alias("first_site")), "component")
     return (held.join(first, F.col("text_key") == F.col("node"), "left")
-            .select("line_key", F.coalesce("first_site", "site").alias("site")).distinct()
-            .groupBy("line_key").agg(F.count("*").alias("sites")).filter(F.col("sites") >= min_sites))
+            .select("line_key", F.coalesce("first_site", "site").alias("site"), F.coalesce("component", "text_key").alias("doc")).distinct()
+            .groupBy("line_key", "site").agg(F.count("*").alias("docs"))
+            .groupBy("line_key").agg(F.count("*").alias("sites"), F.sum("docs").alias("docs"))
+            .filter((F.col("sites") >= min_sites) | (F.col("docs") >= min_docs)))
 
 
-def widespread_lines(docs: DataFrame, min_sites: int = 10, precision: int = 12) -> DataFrame:
-    """``(line_key, sites)`` for the lines that at least ``min_sites`` sites have.
+def widespread_lines(docs: DataFrame, min_sites: int = 3, min_docs: int = 10, precision: int = 12) -> DataFrame:
+    """``(line_key, sites, docs)`` for the lines that ``min_sites`` sites or ``min_docs`` documents have.
 
     ``docs(text, source)`` names each document's site in ``source``; documents
     without one count as one site. Copies count as one document of one site, also
@@ -84,19 +86,19 @@ def widespread_lines(docs: DataFrame, min_sites: int = 10, precision: int = 12)
     being copied. Every line gets a HyperLogLog sketch of its sites, which
     merges task by task; lines whose estimate may reach the limit get an exact count.
     """
-    return _widespread(_line_sets(docs), min_sites, precision)
+    return _widespread(_line_sets(docs), min_sites, min_docs, precision)
 
 
-def remove_boilerplate(docs: DataFrame, min_sites: int = 10, precision: int = 12) -> DataFrame:
-    """``docs`` with the lines that at least ``min_sites`` sites share taken out of ``text``.
+def remove_boilerplate(docs: DataFrame, min_sites: int = 3, min_docs: int = 10, precision: int = 12) -> DataFrame:
+    """``docs`` with the lines that ``min_sites`` sites or ``min_docs`` documents share taken out of ``text``.
 
-    Sites are counted as in ``widespread_lines``. ``removed_lines`` is added, or
+    Both are counted as in ``widespread_lines``. ``removed_lines`` is added, or
     replaced if there is such a column, and says how many went. All other columns
     stay. A text of nothing but such lines becomes empty. Null and empty texts stay
     as they are; repeated rows are treated alike.
     """
     texts = _line_sets(docs.select("text", "source"))
-    boilerplate = stored(_widespread(texts, min_sites, precision), "boilerplate")
+    boilerplate = stored(_widespread(texts, min_sites, min_docs, precision), "boilerplate")
     held = (texts.select(F.col("text_key").alias("key"), F.explode("lines").alias("line_key")).join(boilerplate, "line_key")
             .groupBy("key").agg(F.collect_set("line_key").alias("found")))
     rows = docs.select(F.struct(*docs.columns).alias("row"), F.md5("text").alias("text_key")).join(held, F.col("text_key") == F.col("key"), "left")

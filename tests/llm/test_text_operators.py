@@ -164,6 +164,17 @@ def test_shared_lines_go_from_short_pages_but_not_from_edited_copies(spark):
     assert all(got[i] == text for i, text, _ in rows if i >= 100)
 
 
+def test_lines_repeated_within_one_site_or_on_a_few_sites_go(spark):
+    passages = [made_up(n, 55) for n in range(800, 803)]
+    rows = [(n, f"{passages[0]}\n{made_up(n, 20)}", None) for n in range(12)]
+    rows += [(20 + n, f"{passages[1]}\n{made_up(20 + n, 20)}", f"site{n}") for n in range(5)]
+    rows += [(40 + n, f"{passages[2]}\n{made_up(40, 20)}", f"site{n}") for n in range(15)]  # one page, copied
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.doc_id: r.text for r in line_dedup.remove_boilerplate(docs).collect()}
+    assert all(got[n] == made_up(n, 20) for n in [*range(12), *range(20, 25)])
+    assert all(got[i] == text for i, text, _ in rows if i >= 40)
+
+
 def test_url_rules_and_templates(spark):
     rules = [("allow", "com", "/"), ("block", "shop.com", "/en/"), ("block", "forum.org", "/user/1"), ("allow", "forum.org", "/help/1")]
     urls = ["http://A.Shop.com/en/x?q#f", "http://shop.com/de/1", "https://xshop.com/en/1", "http://shop.com", None, "no scheme", "//x.com/a"]
