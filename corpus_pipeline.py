@@ -27,13 +27,16 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, location: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies.
+    """Keep one row of each group of near copies: that with the smallest id.
 
-    Documents without an id stay. Rows that repeat an id stay or go together.
+    Rows are told apart by a key of their own, so of rows that repeat an id, or have
+    none, one stays too, and an id with two different texts keeps both.
     """
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_distance=2)
-    copies = groups.filter("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    rows = stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-rows")
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")  # rows without an id come last
+    groups = simhash.near_duplicates(rows.select(key.alias("doc_id"), "text"), shingle_words=3, max_distance=2)
+    copies = groups.filter("doc_id != component_id").select("doc_id.row_key")
+    return rows.join(copies, "row_key", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:

@@ -13,6 +13,7 @@ import tiktoken
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from growthkit.llm import (byte_bpe, chat, decontamination, jobs, language, line_dedup, quality, secrets, simhash,
                            toxicity, url_filter)
 
@@ -75,6 +76,13 @@ def test_fingerprints_and_groups_equal_a_comparison_of_all(spark, docs):
     assert {by_id[n].component_id for n in (102, 103, 104)} == {102}
 
 
+def test_one_row_of_each_group_of_copies_stays(spark):
+    a, b, c, d = (made_up(n, 60) for n in range(4))
+    rows = [(1, a), (1, a), (2, a), (2, b), (None, c), (None, c), (3, d), (None, d)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, DOCS).repartition(3), "")
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [(1, a), (2, b), (None, c), (3, d)]))
+
+
 @pytest.mark.parametrize("distance", [0, 1, 2, 3])
 def test_links_join_all_fingerprints_within_the_distance(spark, distance):
     draw, values = random.Random(distance), set()
