@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from growthkit.llm import byte_bpe, decontamination, language, line_dedup, quality, secrets, simhash, toxicity, url_filter
+from growthkit.llm import (byte_bpe, collocations, decontamination, language, line_dedup, mixing, quality, secrets, simhash,
+                           toxicity, url_filter)
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 URL_RULES = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"),
@@ -102,3 +103,22 @@ def document_secrets(spark: SparkSession, location: str) -> DataFrame:
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     return found.select("doc_id", count("assign"), count("access"), count("hex"),
                         F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def mixed_documents(spark: SparkSession, location: str) -> DataFrame:
+    """How often, how much and when each document is trained on, in a mix of one and a half times all words.
+
+    The sources, in order, weigh 5, 2 and 1, repeating. Those that weigh 5 fade during training and
+    those that weigh 1 come in, each by half.
+    """
+    docs = _table(spark, location, "documents").select("doc_id", "source", mixing.number_of_words("text").alias("size"))
+    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) % 3
+    point = lambda progress, *weights: F.struct(F.lit(progress).alias("progress"), F.element_at(F.array(*map(F.lit, weights)), F.col("place") + 1).alias("weight"))
+    schedule = (docs.select("source").distinct().withColumn("place", place)
+                .select("source", F.inline(F.array(point(0.0, 0.5, 7.5, 2.0), point(1.0, 1.5, 2.5, 2.0)))))
+    return mixing.mix_sources(docs, schedule).select("doc_id", "size", "source_size", "target", "taken", "position", "uses")
+
+
+def common_phrases(spark: SparkSession, location: str) -> DataFrame:
+    """The 2000 phrases of each language whose words stand together most beyond chance."""
+    return collocations.find_collocations(_table(spark, location, "documents").select("lang", "text"))
