@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from growthkit.functions.exprs import is_blank
 from growthkit.functions.properties import JSON_OPTIONS, parse_properties
-from growthkit.plans.storage import job_root, read_latest, write_snapshot
+from growthkit.plans.storage import current_folder, job_root, new_snapshot_path, point_to, read_latest, write_snapshot
 from growthkit.sources import load_tables, read_csv_table, write_csv_table
 from growthkit.sources.schemas import ACCOUNTS, EVENTS, PLAN_CHANGES, USER_SESSIONS
 
@@ -206,13 +206,13 @@ CSV_TABLES = {
 }
 
 
-def _csv_export(spark: SparkSession, location: str, root: str, name: str) -> DataFrame:
+def _csv_export(spark: SparkSession, location: str, root: str, folder: str, name: str) -> DataFrame:
     loader = {"users": load_accounts, "sessions": load_sessions, "events": load_event_log,
               "subscriptions": merge_plan_changes}[name]
     df = loader(spark, location, f"{root}/tables/{name}")
     if name == "events":
         df = df.withColumn("properties", F.to_json("properties"))
-    path = f"{root}/csv/{name}"
+    path = f"{folder}/{name}"
     write_csv_table(df, path, CSV_TABLES[name])
     back = read_csv_table(spark, path, schema=None).agg(F.count(F.lit(1)).alias("rows"))
     return back.select(F.lit(name).alias("table_name"), F.col("rows").cast("bigint"))
@@ -221,14 +221,26 @@ def _csv_export(spark: SparkSession, location: str, root: str, name: str) -> Dat
 def write_csv_tables(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Write the four clean tables as headed CSV folders and count the data lines written.
 
-    The folders ``csv/<table>`` must not exist yet; without ``target`` each run takes a new place.
+    Each run writes new folders under ``<target>/csv``. When all four are complete, the file
+    ``<target>/csv/CURRENT`` names them, so that readers change from one run to the next for all tables at once
+    and nothing is deleted. ``csv_folder`` tells where a table is.
 
     The four tables are independent, so their jobs are submitted side by side.
     """
-    root = target or job_root(spark, "csv")
+    root = target or job_root(spark, "csv", location)
+    folder = new_snapshot_path(f"{root}/csv")
     with ThreadPoolExecutor(max_workers=len(CSV_TABLES)) as pool:
-        parts = list(pool.map(lambda name: _csv_export(spark, location, root, name), CSV_TABLES))
+        parts = list(pool.map(lambda name: _csv_export(spark, location, root, folder, name), CSV_TABLES))
+    point_to(spark, f"{root}/csv", folder)
     counts = parts[0]
     for part in parts[1:]:
         counts = counts.unionByName(part)
     return counts
+
+
+def csv_folder(spark: SparkSession, target: str, name: str) -> str:
+    """The folder with the current CSV files of one table that ``write_csv_tables`` wrote to ``target``."""
+    current = current_folder(spark, f"{target}/csv")
+    if current is None:
+        raise FileNotFoundError(f"no CSV tables were written to {target}")
+    return f"{current}/{name}"

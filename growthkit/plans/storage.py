@@ -39,19 +39,47 @@ def write_snapshot(df: DataFrame, root: str, fmt: str = "parquet", partition_by:
     return path
 
 
+def snapshots(spark: SparkSession, root: str, finished: bool = True) -> list[str]:
+    """The snapshot folders under ``root``, oldest first; with ``finished``, only those written to the end."""
+    p, fs = _fs(spark, root)
+    found = []
+    for status in fs.listStatus(p) if fs.exists(p) else []:
+        if status.isDirectory() and status.getPath().getName().startswith("snapshot="):
+            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if not finished or fs.exists(marker):
+                found.append(status.getPath().toString())
+    return sorted(found)
+
+
 def latest_snapshot(spark: SparkSession, root: str) -> str | None:
     """The newest finished snapshot folder under ``root``, or None."""
-    p, fs = _fs(spark, root)
+    return max(snapshots(spark, root), default=None)
+
+
+def point_to(spark: SparkSession, root: str, folder: str) -> None:
+    """Name ``folder``, a snapshot below ``root``, in the small file ``<root>/CURRENT``, from which readers take it.
+
+    Replacing the file's one line publishes everything in the folder at once. A file of that name
+    with other content isn't touched.
+    """
+    current_folder(spark, root)
+    p, fs = _fs(spark, f"{root.rstrip('/')}/CURRENT")
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(folder.rstrip("/").rsplit("/", 1)[1].encode() + b"\n"))
+    finally:
+        out.close()
+
+
+def current_folder(spark: SparkSession, root: str) -> str | None:
+    """The folder that ``<root>/CURRENT`` names, or None if there is no such file."""
+    p, fs = _fs(spark, f"{root.rstrip('/')}/CURRENT")
     if not fs.exists(p):
         return None
-    done = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("snapshot="):
-            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                done.append(status.getPath().toString())
-    return max(done) if done else None
+    name = spark.read.text(p.toString()).head()
+    if name is None or not name[0].startswith("snapshot="):
+        raise FileExistsError(f"{p.toString()} doesn't name a snapshot")
+    return f"{root.rstrip('/')}/{name[0]}"
 
 
 def read_latest(spark: SparkSession, root: str, schema=None, fmt: str = "parquet") -> DataFrame | None:

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import types as T
 
-from growthkit.plans import loaders
+from growthkit.plans import loaders, storage
+from growthkit.sources import read_csv_table
 from growthkit.sources.schemas import ACCOUNTS, EVENT_LOG, PLAN_CHANGES, USER_SESSIONS
 
 
@@ -123,28 +125,26 @@ def test_csv_round_trip(spark, scratch_dir, sf001):
     counts = {r.table_name: r.rows for r in loaders.write_csv_tables(spark, sf001, scratch_dir).collect()}
     users = loaders.load_accounts(spark, sf001, f"{scratch_dir}/check-users")
     assert counts["users"] == users.count()
-    from growthkit.sources import read_csv_table
-    back = read_csv_table(spark, f"{scratch_dir}/csv/users", "accounts")
+    back = read_csv_table(spark, loaders.csv_folder(spark, scratch_dir, "users"), "accounts")
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, users.collect()))
     no_version = T.StructType([f for f in PLAN_CHANGES.fields if f.name != "updated_at"])
-    subs = read_csv_table(spark, f"{scratch_dir}/csv/subscriptions", schema=no_version)
+    subs = read_csv_table(spark, loaders.csv_folder(spark, scratch_dir, "subscriptions"), schema=no_version)
     assert subs.count() == counts["subscriptions"]
 
 
 def test_csv_round_trip_of_sessions_and_events(spark, scratch_dir, odd):
     from pyspark.sql import functions as F
 
-    from growthkit.sources import read_csv_table
     from growthkit.sources.schemas import USER_SESSIONS
 
     loaders.write_csv_tables(spark, odd, scratch_dir)
     sessions = loaders.load_sessions(spark, odd, f"{scratch_dir}/check-sessions")
-    back = read_csv_table(spark, f"{scratch_dir}/csv/sessions", schema=USER_SESSIONS)
+    back = read_csv_table(spark, loaders.csv_folder(spark, scratch_dir, "sessions"), schema=USER_SESSIONS)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, sessions.collect()), key=str)
     events = loaders.load_event_log(spark, odd, f"{scratch_dir}/check-events")
     schema = T.StructType([f if f.name != "properties" else T.StructField("properties", T.StringType())
                            for f in events.schema.fields])
-    back_events = read_csv_table(spark, f"{scratch_dir}/csv/events", schema=schema)
+    back_events = read_csv_table(spark, loaders.csv_folder(spark, scratch_dir, "events"), schema=schema)
 
     def whole_seconds(df):
         return df.select("event_id", F.date_trunc("second", "event_timestamp").alias("t"),
@@ -154,3 +154,26 @@ def test_csv_round_trip_of_sessions_and_events(spark, scratch_dir, odd):
     parsed = back_events.select("event_id", F.from_json("properties", "map<string,string>").alias("p"))
     want = {r.event_id: r.properties for r in events.select("event_id", "properties").collect()}
     assert all(want[r.event_id] == r.p for r in parsed.collect())
+
+
+def test_csv_tables_are_replaced_by_a_second_run(spark, scratch_dir, odd, sf001):
+    """Readers see the new tables only, all at once, and the files of the first run stay."""
+    part = f"{scratch_dir}/part"
+    for name in ("accounts", "user_sessions", "event_log", "plan_changes"):
+        spark.read.parquet(f"{odd}/{name}.parquet").filter("user_id < 'u_0000000300'").write.parquet(f"{part}/{name}.parquet")
+    first = {r.table_name: r.rows for r in loaders.write_csv_tables(spark, part, scratch_dir).collect()}
+    before = loaders.csv_folder(spark, scratch_dir, "users")
+    second = {r.table_name: r.rows for r in loaders.write_csv_tables(spark, sf001, scratch_dir).collect()}
+    after = loaders.csv_folder(spark, scratch_dir, "users")
+    assert first["users"] < second["users"] and before != after
+    assert read_csv_table(spark, after, "accounts").count() == second["users"]
+    assert read_csv_table(spark, before, "accounts").count() == first["users"]
+
+
+def test_a_file_that_names_no_snapshot_stays_as_it_is(spark, scratch_dir):
+    with open(f"{scratch_dir}/CURRENT", "w") as out:
+        out.write("notes of someone else")
+    with pytest.raises(FileExistsError):
+        storage.point_to(spark, scratch_dir, f"{scratch_dir}/snapshot=1")
+    with open(f"{scratch_dir}/CURRENT") as kept:
+        assert kept.read() == "notes of someone else"
