@@ -93,9 +93,9 @@ def time_to_activate(users: DataFrame, event_log: DataFrame, exact: bool = False
 DEFAULT_FUNNEL = ("account_created", "session_started", "feature_used")
 
 
-def _hour(time: str) -> F.Column:
-    """Whole hours since 1970, a number that grows with time whatever the session time zone."""
-    return F.timestamp_diff("HOUR", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(time))
+def _minute(time: str) -> F.Column:
+    """Whole minutes since 1970, a number that grows with time whatever the session time zone."""
+    return F.timestamp_diff("MINUTE", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(time))
 
 
 def event_funnel(event_log: DataFrame, steps: Sequence[str] = DEFAULT_FUNNEL, by: str = "product") -> DataFrame:
@@ -103,35 +103,32 @@ def event_funnel(event_log: DataFrame, steps: Sequence[str] = DEFAULT_FUNNEL, by
 
     Step 1 is reached at the earliest event of step 1; step k at the earliest
     event of step k at or after the time step k-1 was reached (equal times count
-    as in order). Each step's events are first reduced to the earliest per user and
-    hour. Later hours are answered from these; single events are only looked at
-    within the hour of the previous step. So a user with a huge share of all events
-    is spread over hours. Every (``by``, step) appears, with 0 users if none.
+    as in order). Every (``by``, step) appears, with 0 users if none.
+
+    The log is read once for any number of steps. A user's minute becomes a list that says, for each
+    number of steps done before, how many are done after it. Following these lists
+    from minute to minute gives the user's steps. So a user with a huge share of all
+    events is spread over minutes, and brings one short list for each.
     """
     if not steps:
         raise ValueError("steps must not be empty")
-    ev = event_log.select(by, "user_id", "event_name", "event_timestamp")
-    keys = [by, "user_id"]
-    reached = (ev.filter(F.col("event_name") == steps[0]).groupBy(*keys)
-               .agg(F.min("event_timestamp").alias("t")))
-    counts = [reached.groupBy(by).agg(F.count(F.lit(1)).alias("users")).withColumn("step_number", F.lit(1))]
-    for k, name in enumerate(steps[1:], start=2):
-        cand = ev.filter(F.col("event_name") == name).withColumn("hour", _hour("event_timestamp"))
-        before = reached.select(*keys, F.col("t").alias("t_prev"), _hour("t").alias("hour_prev"))
-        later = (cand.groupBy(*keys, "hour").agg(F.min("event_timestamp").alias("t")).join(before, keys)
-                 .filter(F.col("hour") > F.col("hour_prev")).select(*keys, "t"))
-        within = (cand.join(before.withColumnRenamed("hour_prev", "hour"), [*keys, "hour"])
-                  .filter(F.col("event_timestamp") >= F.col("t_prev")).select(*keys, F.col("event_timestamp").alias("t")))
-        reached = later.union(within).groupBy(*keys).agg(F.min("t").alias("t"))
-        counts.append(reached.groupBy(by).agg(F.count(F.lit(1)).alias("users")).withColumn("step_number", F.lit(k)))
-    found = counts[0]
-    for c in counts[1:]:
-        found = found.unionByName(c)
+    # Events outside the funnel only show which groups exist; without user and time they shrink to one row each.
+    own = F.filter(F.array(*[F.when(F.col("event_name") == name, F.lit(k)) for k, name in enumerate(steps, start=1)]), lambda k: k.isNotNull())
+    within = lambda c: F.when(F.size("own") > 0, c)
+    ev = event_log.select(by, "user_id", "event_timestamp", own.alias("own")).select(
+        by, within(F.col("user_id")).alias("user_id"), within(_minute("event_timestamp")).alias("minute"),
+        within(F.struct("event_timestamp", "own")).alias("event"))
+    # A repeated name stands for several steps, in order, at one time; so do equal times.
+    in_order = lambda events: F.array_sort(F.flatten(F.transform(events, lambda e: F.transform(
+        e["own"], lambda k: F.struct(e["event_timestamp"].alias("at"), k.alias("step"))))))
+    after = lambda done: F.aggregate("events", done, lambda at, e: F.when(e["step"] == at + 1, e["step"]).otherwise(at))
+    minutes = (ev.groupBy(by, "user_id", "minute").agg(F.collect_set("event").alias("events"))
+               .withColumn("events", in_order(F.col("events")))
+               .select(by, "user_id", F.struct("minute", F.transform(F.array(*map(F.lit, range(len(steps)))), after).alias("after")).alias("step")))
+    done = F.aggregate(F.array_sort("minutes"), F.lit(0), lambda at, m: F.coalesce(F.get(m["after"], at), at))
+    reached = minutes.groupBy(by, "user_id").agg(F.collect_list("step").alias("minutes")).select(by, done.alias("done"))
+    counts = reached.groupBy(by).agg(F.array(*[count_true(F.col("done") >= k) for k in range(1, len(steps) + 1)]).alias("users"))
     names = F.array(*[F.lit(s) for s in steps])
-    grid = (ev.select(by).distinct()
-            .select(by, F.explode(F.sequence(F.lit(1), F.lit(len(steps)))).alias("step_number")))
-    return (grid.join(found, [by, "step_number"], "left")
-            .select(by, F.col("step_number").cast("int").alias("step_number"),
-                    F.element_at(names, F.col("step_number")).alias("step_name"),
-                    F.coalesce("users", F.lit(0)).cast("bigint").alias("users"))
+    return (counts.select(by, F.posexplode("users").alias("place", "users"))
+            .select(by, (F.col("place") + 1).alias("step_number"), F.get(names, F.col("place")).alias("step_name"), "users")
             .orderBy(by, "step_number"))

@@ -25,6 +25,12 @@ def test_event_funnel_matches_sql_when_one_user_owns_half_of_the_events(spark, o
     assert_same_rows(funnels.event_funnel(half), scratch_dir, sql_statements()["event_funnel"])
 
 
+def test_event_funnel_reads_the_log_once_for_any_number_of_steps(spark, odd):
+    steps = ["account_created", "session_started", "message_sent", "message_sent", "feature_used"]
+    plan = funnels.event_funnel(load_tables(spark, odd).event_log, steps)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+
+
 def test_approximate_percentiles_are_close(spark, sf001):
     t = load_tables(spark, sf001)
     approx = {(r.product, r.ab_variant): r for r in funnels.time_to_activate(t.users(), t.event_log).collect()}
