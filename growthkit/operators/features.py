@@ -80,6 +80,45 @@ def feature_retention(users: DataFrame, sessions: DataFrame, summary: DataFrame
     return agg.orderBy(F.col("d30_ret_with_any_feature").desc_nulls_last(), "product")
 
 
+def feature_effect_adjusted(users: DataFrame, sessions: DataFrame, features: Sequence[str] = FEATURES, days: int = 7) -> DataFrame:
+    """Whether early adopters of each feature stay more often than similar users who don't use it.
+
+    Adopters are users with an active session that uses the feature in their first ``days`` days; 'any'
+    stands for any feature. A plain comparison of retention favours features that busy users
+    find first. So each adopter is also compared with the non-adopters of the same
+    product, segment, plan, platform and number of early sessions. ``adjusted_difference_pp`` is the mean of
+    that over all adopters with such counterparts (``matched_adopters``), in percentage points of ``d30_retained``.
+
+    Only counts for each stratum are compared, so no user is joined with another.
+    """
+    age = F.datediff("session_date", "signup_date")
+    early = (active_sessions(sessions, "user_id", "session_date", "features_used")
+             .join(users.select("user_id", "signup_date"), "user_id").filter((age >= 0) & (age < days)))
+    names = [*features, "any"]
+    uses = [F.col("features_used") == f for f in features] + [has_feature("features_used")]
+    per_user = early.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("early_sessions"),
+        F.array(*[F.coalesce(F.bool_or(u), F.lit(False)) for u in uses]).alias("adopted"))
+    alike = ["product", "segment", "plan_type", "platform", "early_sessions"]
+    retained = F.coalesce(F.col("d30_retained"), F.lit(False))
+    joined = users.select("user_id", "product", "segment", "plan_type", "platform", retained.alias("stayed")).join(per_user, "user_id")
+    sums = [count_true(F.get("adopted", F.lit(n)) == who) for n in range(len(names)) for who in (True, False)]
+    stays = [count_true(F.col("stayed") & (F.get("adopted", F.lit(n)) == who)) for n in range(len(names)) for who in (True, False)]
+    groups = [F.struct(F.lit(name).alias("feature"), *[F.get(c, F.lit(2 * n + at)).alias(f"{c}_{who}")
+                       for c in ("users", "stayed") for at, who in enumerate(("with", "without"))]) for n, name in enumerate(names)]
+    strata = (joined.groupBy(*alike).agg(F.array(*sums).alias("users"), F.array(*stays).alias("stayed"))
+              .select(F.inline(F.array(*groups))))
+    matched = F.when(F.col("users_without") > 0, F.col("users_with")).otherwise(0)
+    gain = F.when(F.col("users_without") > 0, F.col("stayed_with") - F.col("users_with") * ratio("stayed_without", "users_without"))
+    total = strata.groupBy("feature").agg(
+        *[F.sum(c).alias(c) for c in ("users_with", "users_without", "stayed_with", "stayed_without")],
+        F.sum(matched).alias("matched"), F.sum(gain).alias("gain"))
+    return total.select(
+        "feature", F.col("users_with").alias("adopters"), F.col("matched").cast("bigint").alias("matched_adopters"),
+        (100 * (ratio("stayed_with", "users_with") - ratio("stayed_without", "users_without"))).alias("raw_difference_pp"),
+        (100 * ratio("gain", "matched")).alias("adjusted_difference_pp")).orderBy("feature")
+
+
 def segment_profile(users: DataFrame, sessions: DataFrame, summary: DataFrame | None = None) -> DataFrame:
     """Unweighted means of per-user behaviour by product and segment.
 

@@ -146,6 +146,13 @@ def feature_retention(spark: SparkSession, location: str) -> DataFrame:
     return features.feature_retention(t.users("product", "d7_retained", "d30_retained"), t.user_sessions)
 
 
+def feature_effect_adjusted(spark: SparkSession, location: str) -> DataFrame:
+    """Retention of early feature adopters against that of similar users who didn't adopt the feature."""
+    t = _t(spark, location)
+    return features.feature_effect_adjusted(
+        t.users("product", "segment", "plan_type", "platform", "signup_date", "d30_retained"), t.user_sessions)
+
+
 def segment_profile(spark: SparkSession, location: str) -> DataFrame:
     """Unweighted means of per-user behaviour by product and segment."""
     t = _t(spark, location)
