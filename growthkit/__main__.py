@@ -13,7 +13,7 @@ import argparse
 import inspect
 import sys
 
-from growthkit.plans import jobs, loaders, suites
+from growthkit.plans import jobs, loaders, outbox, suites
 from growthkit.session import build_session
 from growthkit.streaming import events as streams
 
@@ -21,7 +21,7 @@ from growthkit.streaming import events as streams
 def available_jobs() -> dict:
     """Every job taking (spark, location), by name."""
     found = {}
-    for module in (jobs, loaders, suites, streams):
+    for module in (jobs, loaders, outbox, suites, streams):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             sig = inspect.signature(fn)
             returns_frame = sig.return_annotation in ("DataFrame", "pyspark.sql.DataFrame")
