@@ -111,6 +111,17 @@ class PrefixTable:
         self.text += more
         self._extend(len(self.text))
 
+    def become(self, text: bytes) -> None:
+        """Turn to another text, keeping the entries of the prefix that both share."""
+        same = 0
+        for a, b in zip(self.text, text):
+            if a != b:
+                break
+            same += 1
+        del self.last[same + 1:]
+        self.text = text
+        self._extend(len(text))
+
     def replace(self, start: int, end: int, new: bytes) -> None:
         """Replace the bytes from ``start`` up to ``end``, renewing only entries near the edit.
 
@@ -136,66 +147,85 @@ class PrefixTable:
         return found[::-1]
 
 
-class Pieces(dict):
-    """Token ids by piece of text, kept while there is room."""
-
-    KEPT = 250_000
+class Pieces:
+    """Token ids by piece of text; those of one run of texts are kept for the next run."""
 
     def __init__(self, vocabulary: Vocabulary):
-        super().__init__()
-        self.vocabulary = vocabulary
+        self.vocabulary, self.table, self.known = vocabulary, PrefixTable(vocabulary), {}
 
-    def __missing__(self, piece: str) -> tuple[int, ...]:
-        text = piece.encode()
-        whole = self.vocabulary.ranks.get(text)
-        found = (whole,) if whole is not None else tuple(PrefixTable(self.vocabulary, text).ids())
-        if len(text) <= 64:
-            if len(self) >= self.KEPT:
-                self.clear()
-            self[piece] = found
-        return found
+    def encode(self, texts: list[list[str]]) -> list[np.ndarray]:
+        """The token ids of each text, given as its pieces.
+
+        Each distinct piece is encoded once, in sorted order, so that the table keeps what it shares with the one before.
+        """
+        wanted, ranks = set(chain.from_iterable(texts)), self.vocabulary.ranks
+        known = {piece: self.known[piece] for piece in wanted & self.known.keys()}
+        for piece in sorted(wanted - known.keys()):
+            text = piece.encode()
+            if text in ranks:
+                known[piece] = (ranks[text],)
+            else:
+                self.table.become(text)
+                known[piece] = tuple(self.table.ids())
+        self.known = known
+        return [np.fromiter(chain.from_iterable(map(known.__getitem__, pieces)), np.int32) for pieces in texts]
 
 
 def _shared(spark: SparkSession, ranks_path: str):
     """Broadcast the ranks, whose size the vocabulary bounds.
 
-    The value is a dict so that a Python worker can keep its pieces there from one task to the next.
+    The value is a dict so that a Python worker can keep its vocabulary there from one task to the next.
     """
     portable(Vocabulary)
     return spark.sparkContext.broadcast({"ranks": read_ranks(ranks_path)})
 
 
-def encode(docs: DataFrame, ranks_path: str, text: str = "text", ids: str = "ids", flush: int = 1 << 20) -> DataFrame:
+def _vocabulary(ranks) -> Vocabulary:
+    if "vocabulary" not in ranks.value:
+        ranks.value["vocabulary"] = Vocabulary(ranks.value["ranks"])
+    return ranks.value["vocabulary"]
+
+
+def _bytes(tokens: dict[int, bytes], ids: np.ndarray) -> bytes:
+    return b"".join(map(tokens.__getitem__, ids.tolist()))
+
+
+def encode(docs: DataFrame, ranks_path: str, text: str = "text", ids: str = "ids", decoded: str | None = None,
+           chars: int = 1 << 22) -> DataFrame:
     """Replace the column ``text`` by its token ids, an array of integers named ``ids``.
 
     The text is split by ``PATTERN`` and each piece encoded by the ranks in the
     file ``ranks_path``, without special tokens. A null or empty text has no
-    tokens. Other columns and repeated rows pass unchanged.
+    tokens. With ``decoded``, a column of that name holds the bytes that the ids stand for, decoded in the
+    same pass. Other columns and repeated rows pass unchanged. Whole texts are encoded in
+    runs of about ``chars`` characters, which bounds the memory taken.
     """
-    kept = [c for c in docs.columns if c not in (text, ids)]
+    added = [ids] if decoded is None else [ids, decoded]
+    kept = [c for c in docs.columns if c not in (text, *added)]
     ranks = _shared(docs.sparkSession, ranks_path)
 
     def run(batches):
-        shared, split = ranks.value, regex.compile(PATTERN)
-        if "pieces" not in shared:
-            shared["pieces"] = Pieces(Vocabulary(shared["ranks"]))
-        pieces = shared["pieces"]
+        vocabulary, split = _vocabulary(ranks), regex.compile(PATTERN)
+        pieces = Pieces(vocabulary)
         for batch in batches:
-            first, sizes, values, held = 0, [0], [], 0
+            first, held, texts = 0, 0, []
             for at, value in enumerate(batch.column(batch.num_columns - 1)):
-                found = np.fromiter(chain.from_iterable(map(pieces.__getitem__, split.findall(value.as_py() or ""))), np.int32)
-                values.append(found)
-                held += len(found)
-                sizes.append(held)
-                if held >= flush or at == batch.num_rows - 1:
-                    lists = pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(np.concatenate(values)))
-                    rest = [c.slice(first, at + 1 - first) for c in batch.columns[:-1]]
-                    yield pa.RecordBatch.from_arrays([*rest, lists], [*kept, ids])
-                    first, sizes, values, held = at + 1, [0], [], 0
+                whole = value.as_py() or ""
+                texts.append(split.findall(whole))
+                held += len(whole)
+                if held >= chars or at == batch.num_rows - 1:
+                    found = pieces.encode(texts)
+                    sizes = np.cumsum([0, *map(len, found)], dtype=np.int32)
+                    columns = [c.slice(first, len(texts)) for c in batch.columns[:-1]]
+                    columns.append(pa.ListArray.from_arrays(pa.array(sizes), pa.array(np.concatenate(found))))
+                    if decoded is not None:
+                        columns.append(pa.array([_bytes(vocabulary.tokens, x) for x in found], pa.binary()))
+                    yield pa.RecordBatch.from_arrays(columns, [*kept, *added])
+                    first, held, texts = at + 1, 0, []
 
     rows = docs.select(*kept, F.col(text).cast("string").alias(text))
-    schema = rows.select(*kept, F.lit(None).cast("array<int>").alias(ids)).schema
-    return rows.mapInArrow(run, schema)
+    types = [F.lit(None).cast(t).alias(c) for c, t in zip(added, ("array<int>", "binary"))]
+    return rows.mapInArrow(run, rows.select(*kept, *types).schema)
 
 
 def decode(encoded: DataFrame, ranks_path: str, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
@@ -204,10 +234,9 @@ def decode(encoded: DataFrame, ranks_path: str, ids: str = "ids", decoded: str =
     ranks = _shared(encoded.sparkSession, ranks_path)
 
     def run(batches):
-        tokens = {rank: token for token, rank in ranks.value["ranks"].items()}
+        tokens = _vocabulary(ranks).tokens
         for batch in batches:
-            texts = pa.array([b"".join(map(tokens.__getitem__, x.values.to_numpy().tolist())) if x.is_valid else b""
-                              for x in batch.column(batch.num_columns - 1)], pa.binary())
+            texts = pa.array([_bytes(tokens, x.values.to_numpy()) if x.is_valid else b"" for x in batch.column(batch.num_columns - 1)], pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], texts], [*kept, decoded])
 
     rows = encoded.select(*kept, ids)

@@ -53,11 +53,10 @@ def tokenized_documents(spark: SparkSession, location: str, ranks_path: str | No
     The ranks come from ``ranks_path``, by default the multilingual file in the folder TOKENIZER_DIR.
     """
     path = ranks_path or default_ranks()
-    tokens = byte_bpe.encode(_table(spark, location, "documents").select("doc_id", "text"), path)
-    digests = tokens.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                            _hex_of_list(F.col("ids").cast("array<string>")).alias("ids_sha256"), "ids")
-    return (byte_bpe.decode(digests, path)
-            .select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256")))
+    tokens = byte_bpe.encode(_table(spark, location, "documents").select("doc_id", "text"), path, decoded="decoded")
+    return tokens.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                         _hex_of_list(F.col("ids").cast("array<string>")).alias("ids_sha256"),
+                         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def document_languages(spark: SparkSession, location: str) -> DataFrame:

@@ -112,7 +112,8 @@ def test_links_join_all_fingerprints_within_the_distance(spark, distance):
 def test_tokens_equal_the_library_and_decode_to_the_text(spark, docs):
     ranks = byte_bpe.read_ranks(jobs.default_ranks())
     library = tiktoken.Encoding("test", pat_str=byte_bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
-    encoded = byte_bpe.encode(docs.withColumn("ids", F.lit("clash")), jobs.default_ranks()).withColumn("again", F.col("ids"))
+    encoded = (byte_bpe.encode(docs.withColumn("ids", F.lit("clash")), jobs.default_ranks(), decoded="same_pass", chars=5_000)
+               .withColumn("again", F.col("ids")))
     rows = byte_bpe.decode(encoded, jobs.default_ranks(), ids="again").collect()
     texts = {r.doc_id: r.text or "" for r in docs.collect()}
     assert len(rows) == docs.count()
@@ -130,6 +131,9 @@ def test_edited_and_appended_prefix_tables_equal_new_ones():
         start = draw.randrange(200)
         table.replace(start, start + 7, b"thing")
         assert table.last == byte_bpe.PrefixTable(vocabulary, text[:start] + b"thing" + text[start + 7:]).last
+        other = text[:draw.randrange(90)] + b"other"
+        table.become(other)
+        assert table.last == byte_bpe.PrefixTable(vocabulary, other).last
 
 
 def test_conversations_read_back_as_they_were(spark):
