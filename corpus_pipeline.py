@@ -52,10 +52,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, location: str) -> Da
 
 def tokenize(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Add the token ``ids`` and their number, with ``text`` as decoded from them."""
-    path = jobs.default_ranks()
-    encoded = byte_bpe.encode(docs, path).withColumns({"n_tokens": F.size("ids"), "ids_to_decode": F.col("ids")})
-    decoded = byte_bpe.decode(encoded, path, ids="ids_to_decode", decoded="text")
-    return decoded.withColumn("text", F.col("text").cast("string"))
+    encoded = byte_bpe.encode(docs, jobs.default_ranks(), decoded="decoded")
+    return encoded.select(*[F.col("decoded").cast("string").alias("text") if c == "text" else c for c in docs.columns],
+                          "ids", F.size("ids").alias("n_tokens"))
 
 
 STAGES = [
