@@ -17,7 +17,7 @@ from growthkit.llm.storing import stored
 # A to Z become lower case, tabs become spaces, and '.' stands for all characters that end a piece.
 FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t,;:!?\x0a\x0b\x0c\x0d", b"abcdefghijklmnopqrstuvwxyz .........")
 BREAK = b"."
-ROW = 1 << 21
+ROW = 1 << 19
 SYMBOLS = 256
 
 
@@ -64,7 +64,8 @@ class Row:
     def __init__(self, lang: str, words: list[str], places: bytes):
         self.words, self.places = words, np.frombuffer(places, np.int32)
         seed = xxhash.xxh32_intdigest(lang.encode())
-        self.hash = np.array([0, *(xxhash.xxh64_intdigest(w.encode(), seed) for w in words[1:])], np.uint64)[self.places]
+        self.of_words = np.array([0, *(xxhash.xxh64_intdigest(w.encode(), seed) for w in words[1:])], np.uint64)
+        self.hash = self.of_words[self.places]
 
     def keys(self, size: int) -> np.ndarray:
         """A 64-bit key for the ``size`` words from each position on; 0 if a piece ends within them."""
@@ -123,10 +124,11 @@ def candidates(numbered: DataFrame, longest: int = 5, least: int = 100) -> DataF
             for lang, row in zip(batch.column("lang").to_pylist(), _rows([batch])):
                 found = {}
                 for size, known in enumerate(bitmaps, start=1):
-                    keys, at = np.unique(row.keys(size), return_index=True)
-                    for n in passing(keys, known).tolist():
-                        if keys[n]:
-                            found[row.phrase(at[n], size)] = keys[n]
+                    keys = row.keys(size)
+                    places = passing(keys, known)
+                    for key, first in zip(*np.unique(keys[places], return_index=True)):
+                        if key:
+                            found[row.phrase(places[first], size)] = key
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found), pa.string()), pa.array(list(found), pa.string()),
                                                   pa.array(list(found.values()), pa.int64())], ["lang", "phrase", "key"])
 
