@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from growthkit.functions.tasks import portable
@@ -19,6 +20,8 @@ FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t,;:!?\x0a\x0b\x0c\x0d", b"a
 BREAK = b"."
 ROW = 1 << 19
 SYMBOLS = 256
+SLICES, KEY_BITS = 1 << 10, 30
+PART = 1 << 12
 
 
 def number_words(docs: DataFrame) -> DataFrame:
@@ -68,13 +71,13 @@ class Row:
         self.hash = self.of_words[self.places]
 
     def keys(self, size: int) -> np.ndarray:
-        """A 64-bit key for the ``size`` words from each position on; 0 if a piece ends within them."""
+        """A 40-bit key for the ``size`` words from each position on; 0 if a piece ends within them."""
         n = max(0, len(self.hash) - size + 1)
         key, whole = np.zeros(n, np.uint64), np.ones(n, bool)
         for at in range(size):
             key = key * np.uint64(0x94D049BB133111EB) + self.hash[at:at + n]
             whole &= self.places[at:at + n] > 0
-        key ^= key >> np.uint64(32)
+        key = (key ^ key >> np.uint64(32)) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(24)
         return np.where(whole, key, np.uint64(0)).view(np.int64)
 
     def phrase(self, at: int, size: int) -> str:
@@ -87,9 +90,30 @@ def _rows(batches):
             yield Row(lang.as_py(), words.as_py(), places.as_py())
 
 
-def _counted_keys(numbered: DataFrame, size: int, known: np.ndarray | None) -> DataFrame:
-    """Count phrases of ``size`` words by key, if both phrases within them that are a word shorter may be frequent."""
-    def run(batches):
+def _summed(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Add up counts by key; the keys come out sorted."""
+    keys, counts = (np.concatenate(x) for x in zip(*held))
+    order = np.argsort(keys, kind="stable")
+    keys, counts = keys[order], counts[order]
+    first = np.flatnonzero(np.diff(keys, prepend=-1))
+    return keys[first], np.add.reduceat(counts, first) if len(first) else counts
+
+
+def _frequent_keys(numbered: DataFrame, size: int, known: np.ndarray | None, least: int) -> DataFrame:
+    """The keys of phrases of ``size`` words that are counted ``least`` times or more.
+
+    A phrase is only counted if both phrases within it that are a word shorter may be frequent. Keys travel packed
+    in slices by their first ten bits, so that a key and its count take few bytes.
+    """
+    def packed(keys):
+        keys, counts = np.unique(keys, return_counts=True)
+        ends = np.searchsorted(keys, np.arange(SLICES + 1) << KEY_BITS)
+        used = np.flatnonzero(np.diff(ends)).tolist()
+        cut = lambda values, kind: pa.array([values[ends[n]:ends[n + 1]].astype(kind).tobytes() for n in used], pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), cut(keys & (1 << KEY_BITS) - 1, np.uint32), cut(counts, np.uint32)], ["slice", "keys", "counts"])
+
+    def count(batches):
+        held, waiting = [], 0
         for row in _rows(batches):
             keys = row.keys(size)
             if known is not None:
@@ -98,16 +122,34 @@ def _counted_keys(numbered: DataFrame, size: int, known: np.ndarray | None) -> D
                 may[passing(part, known)] = True
                 may &= part != 0
                 keys = keys[may[:-1] & may[1:]]
-            found, counts = np.unique(keys[keys != 0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts, pa.int64())], ["key", "n"])
+            held.append(keys[keys != 0])
+            waiting += len(held[-1])
+            if waiting >= 2 * ROW:
+                yield packed(np.concatenate(held))
+                held, waiting = [], 0
+        if held:
+            yield packed(np.concatenate(held))
+
+    def add(batches):
+        sums = {}
+        for batch in batches:
+            for n, keys, counts in zip(*(c.to_pylist() for c in batch.columns)):
+                own = sums.setdefault(n, [])
+                own.append((np.frombuffer(keys, np.uint32).astype(np.int64), np.frombuffer(counts, np.uint32).astype(np.int64)))
+                if len(own) > 1 and sum(len(k) for k, _ in own[1:]) > len(own[0][0]):  # so that all merging stays in proportion
+                    sums[n] = [_summed(own)]
+        for n, own in sums.items():
+            keys, counts = _summed(own)
+            yield pa.RecordBatch.from_arrays([pa.array((n << KEY_BITS) + keys[counts >= least], pa.int64())], ["key"])
 
-    return numbered.select("lang", "words", "places").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    slices = numbered.select("lang", "words", "places").mapInArrow(count, "slice int, keys binary, counts binary")
+    return slices.repartition("slice").mapInArrow(add, "key long")
 
 
 def candidates(numbered: DataFrame, longest: int = 5, least: int = 100) -> DataFrame:
     """All phrases of up to ``longest`` words that can occur ``least`` times in a language: (lang, phrase).
 
-    Level by level, phrases are counted by a 64-bit key. Different phrases with one key add up, so
+    Level by level, phrases are counted by a 40-bit key. Different phrases with one key add up, so
     a count is never too low and no frequent phrase is missed. A phrase can't be more frequent than its parts,
     so a bitmap of the frequent keys of one level spares most of the next. The bitmap has a
     fixed size; the fuller it is, the less it spares.
@@ -115,7 +157,7 @@ def candidates(numbered: DataFrame, longest: int = 5, least: int = 100) -> DataF
     portable(number_words)
     frequent, bitmaps = None, []
     for size in range(1, longest + 1):
-        keys = stored(_counted_keys(numbered, size, bitmaps[-1] if bitmaps else None).filter(F.col("n") >= least).select("key"), "phrase-keys")
+        keys = stored(_frequent_keys(numbered, size, bitmaps[-1] if bitmaps else None, least), "phrase-keys")
         bitmaps.append(bitmap_of(keys))
         frequent = keys if frequent is None else frequent.union(keys)
 
@@ -221,7 +263,7 @@ def count_phrases(numbered: DataFrame, phrases: DataFrame, block: int = 1_000_00
     """How often each of ``phrases(lang, phrase)`` occurs in its language: (lang, phrase, n).
 
     Up to about ``block`` phrases make up a trie, which bounds what is broadcast. Each further block takes
-    one more pass over the numbered words.
+    one more pass over the numbered words. Each task counts in one array, and the arrays are added up in parts.
     """
     portable(number_words)
     blocks, found = max(1, -(-phrases.count() // block)), None
@@ -236,16 +278,26 @@ def count_phrases(numbered: DataFrame, phrases: DataFrame, block: int = 1_000_00
             for batch in batches:
                 for lang, words, places in zip(*(batch.column(c) for c in ("lang", "words", "places"))):
                     trie.count(lang.as_py(), words.as_py(), np.frombuffer(places.as_py(), np.int32), counts)
-            for some in np.array_split(np.flatnonzero(counts), 1 + len(counts) // 100_000):
-                yield pa.RecordBatch.from_arrays([pa.array([langs[n] for n in some], pa.string()), pa.array([texts[n] for n in some], pa.string()),
-                                                  pa.array(counts[some])], ["lang", "phrase", "n"])
+            parts = range(0, len(counts), PART)
+            yield pa.RecordBatch.from_arrays([pa.array(parts, pa.int64()), pa.array([counts[n:n + PART].tobytes() for n in parts], pa.binary())], ["first", "counts"])
+
+        def add(batches, shared=shared):
+            _, (langs, texts) = shared.value
+            sums = {}
+            for batch in batches:
+                for first, counts in zip(*(c.to_pylist() for c in batch.columns)):
+                    sums[first] = sums.get(first, 0) + np.frombuffer(counts, np.int64)
+            for first, counts in sums.items():
+                yield pa.RecordBatch.from_arrays([pa.array(x[first:first + PART], t) for x, t in ((langs, pa.string()), (texts, pa.string()))] + [pa.array(counts)],
+                                                 ["lang", "phrase", "n"])
 
         if shared is not None:
-            counted = numbered.select("lang", "words", "places").mapInArrow(run, "lang string, phrase string, n long")
+            shards = numbered.select("lang", "words", "places").mapInArrow(run, "first long, counts binary")
+            counted = shards.repartition("first").mapInArrow(add, "lang string, phrase string, n long")
             found = counted if found is None else found.union(counted)
     if found is None:
         return phrases.withColumn("n", F.lit(0).cast("long"))
-    return found.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    return found
 
 
 def _joined(start: Column, length: Column) -> Column:
@@ -277,6 +329,18 @@ def score_phrases(counts: DataFrame, totals: DataFrame, least: int = 100) -> Dat
             .select("lang", "phrase", "a", "least.l", "least.r", "n", "least.score"))
 
 
+@contextmanager
+def _small_batches(spark: SparkSession, rows: int = 8):
+    """Hand only a few rows at once to Python while long rows are read, since by default a task's rows all go together."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def find_collocations(docs: DataFrame, longest: int = 5, least: int = 100, top: int = 2000) -> DataFrame:
     """The ``top`` phrases of each language in ``docs(lang, text)``, ranked from 1 by score.
 
@@ -286,7 +350,8 @@ def find_collocations(docs: DataFrame, longest: int = 5, least: int = 100, top:
     """
     numbered = stored(number_words(docs), "numbered-words")
     totals = numbered.groupBy("lang").agg(F.sum("n").alias("n"))
-    counts = stored(count_phrases(numbered, stored(candidates(numbered, longest, least), "phrases")), "counted-phrases")
+    with _small_batches(docs.sparkSession):
+        counts = stored(count_phrases(numbered, stored(candidates(numbered, longest, least), "phrases")), "counted-phrases")
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     return (score_phrases(counts, totals, least).withColumn("rank", F.row_number().over(order).cast("long"))
             .filter(F.col("rank") <= top).select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))
