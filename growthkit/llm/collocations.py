@@ -29,7 +29,8 @@ def number_words(docs: DataFrame) -> DataFrame:
 
     Each row holds texts of one language: its distinct ``words``, the number ``n`` of all words, and in ``places``
     the position in ``words`` of each word as a 32-bit integer. Position 0 ends a piece or text. So a language
-    with most of the texts takes many rows, and later steps look at each distinct word of a row once.
+    with most of the texts takes many rows, and later steps look at each distinct word of a row once. Store the
+    result before use: ``row`` numbers the rows, and several steps refer to it.
     """
     def packed(lang, numbers, parts):
         places = np.concatenate(parts)
@@ -58,7 +59,12 @@ def number_words(docs: DataFrame) -> DataFrame:
 
     portable(number_words)
     lang = F.coalesce(F.col("lang").cast("string"), F.lit("und"))
-    return docs.select(lang.alias("lang"), F.col("text").cast("string")).mapInArrow(run, "lang string, words array<string>, n long, places binary")
+    return docs.select(lang.alias("lang"), F.col("text").cast("string")).mapInArrow(
+        run, "lang string, words array<string>, n long, places binary").withColumn("row", F.monotonically_increasing_id())
+
+
+def _key(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(24)).view(np.int64)
 
 
 class Row:
@@ -70,15 +76,19 @@ class Row:
         self.of_words = np.array([0, *(xxhash.xxh64_intdigest(w.encode(), seed) for w in words[1:])], np.uint64)
         self.hash = self.of_words[self.places]
 
-    def keys(self, size: int) -> np.ndarray:
-        """A 40-bit key for the ``size`` words from each position on; 0 if a piece ends within them."""
+    def hashes(self, size: int) -> np.ndarray:
+        """A 64-bit hash of the ``size`` words from each position on; 0 if a piece ends within them."""
         n = max(0, len(self.hash) - size + 1)
         key, whole = np.zeros(n, np.uint64), np.ones(n, bool)
         for at in range(size):
             key = key * np.uint64(0x94D049BB133111EB) + self.hash[at:at + n]
             whole &= self.places[at:at + n] > 0
-        key = (key ^ key >> np.uint64(32)) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(24)
-        return np.where(whole, key, np.uint64(0)).view(np.int64)
+        key = (key ^ key >> np.uint64(32)) * np.uint64(0xBF58476D1CE4E5B9)
+        return np.where(whole, key, np.uint64(0))
+
+    def keys(self, size: int) -> np.ndarray:
+        """The first 40 bits of the hashes."""
+        return _key(self.hashes(size))
 
     def phrase(self, at: int, size: int) -> str:
         return " ".join(self.words[n] for n in self.places[at:at + size].tolist())
@@ -146,13 +156,61 @@ def _frequent_keys(numbered: DataFrame, size: int, known: np.ndarray | None, lea
     return slices.repartition("slice").mapInArrow(add, "key long")
 
 
+def _first_rows(numbered: DataFrame, bitmaps: list[np.ndarray]) -> DataFrame:
+    """Which row is to spell which phrases, so that each is spelled once: (row, hashes).
+
+    The rows send 64-bit hashes of the phrases that may be frequent, packed in slices by their first ten bits.
+    """
+    def meet(batches):
+        for batch in batches:
+            for number, row in zip(batch.column("row").to_pylist(), _rows([batch])):
+                found = []
+                for size, known in enumerate(bitmaps, start=1):
+                    hashes = row.hashes(size)
+                    found.append(np.unique(hashes[passing(_key(hashes), known)]))
+                hashes = np.unique(np.concatenate(found))
+                hashes = hashes[hashes > 0]
+                ends = np.searchsorted(hashes >> np.uint64(54), np.arange(SLICES + 1))
+                used = np.flatnonzero(np.diff(ends)).tolist()
+                yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array([number] * len(used), pa.int64()),
+                                                  pa.array([hashes[ends[n]:ends[n + 1]].tobytes() for n in used], pa.binary())], ["slice", "row", "hashes"])
+
+    def first(batches):
+        hashes, rows, waiting = np.zeros(0, np.uint64), np.zeros(0, np.int64), []
+
+        def merged():
+            every = np.concatenate([hashes, *(h for h, _ in waiting)])
+            owner = np.concatenate([rows, *(np.full(len(h), n) for h, n in waiting)])
+            order = np.lexsort((owner, every))
+            every, owner = every[order], owner[order]
+            new = np.append(True, every[1:] != every[:-1])[:len(every)]
+            return every[new], owner[new]
+
+        size = 0
+        for batch in batches:
+            for number, own in zip(batch.column("row").to_pylist(), batch.column("hashes").to_pylist()):
+                waiting.append((np.frombuffer(own, np.uint64), number))
+                size += len(waiting[-1][0])
+                if size > max(ROW, len(hashes)):
+                    hashes, rows = merged()
+                    waiting, size = [], 0
+        hashes, rows = merged()
+        order = np.argsort(rows, kind="stable")
+        numbers, starts = np.unique(rows[order], return_index=True)
+        yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int64()), pa.array([h.tobytes() for h in np.split(hashes[order], starts[1:])][:len(numbers)], pa.binary())],
+                                         ["row", "hashes"])
+
+    met = numbered.select("lang", "words", "places", "row").mapInArrow(meet, "slice int, row long, hashes binary")
+    return met.repartition("slice").mapInArrow(first, "row long, hashes binary").groupBy("row").agg(F.collect_list("hashes").alias("hashes"))
+
+
 def candidates(numbered: DataFrame, longest: int = 5, least: int = 100) -> DataFrame:
     """All phrases of up to ``longest`` words that can occur ``least`` times in a language: (lang, phrase).
 
     Level by level, phrases are counted by a 40-bit key. Different phrases with one key add up, so
-    a count is never too low and no frequent phrase is missed. A phrase can't be more frequent than its parts,
-    so a bitmap of the frequent keys of one level spares most of the next. The bitmap has a
-    fixed size; the fuller it is, the less it spares.
+    a count is never too low. A phrase can't be more frequent than its parts, so a bitmap of the frequent
+    keys of one level spares most of the next. The bitmap has a fixed size; the fuller it is, the less it
+    spares. Then one row spells each phrase, told apart by 64-bit hashes.
     """
     portable(number_words)
     frequent, bitmaps = None, []
@@ -163,18 +221,20 @@ def candidates(numbered: DataFrame, longest: int = 5, least: int = 100) -> DataF
 
     def spell(batches):
         for batch in batches:
-            for lang, row in zip(batch.column("lang").to_pylist(), _rows([batch])):
-                found = {}
+            for lang, wanted, row in zip(batch.column("lang").to_pylist(), batch.column("hashes").to_pylist(), _rows([batch])):
+                wanted, phrases, keys = np.sort(np.frombuffer(b"".join(wanted), np.uint64)), [], []
                 for size, known in enumerate(bitmaps, start=1):
-                    keys = row.keys(size)
-                    places = passing(keys, known)
-                    for key, first in zip(*np.unique(keys[places], return_index=True)):
-                        if key:
-                            found[row.phrase(places[first], size)] = key
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found), pa.string()), pa.array(list(found), pa.string()),
-                                                  pa.array(list(found.values()), pa.int64())], ["lang", "phrase", "key"])
-
-    spelled = numbered.select("lang", "words", "places").mapInArrow(spell, "lang string, phrase string, key long").distinct()
+                    hashes = row.hashes(size)
+                    places = passing(_key(hashes), known)
+                    found, first = np.unique(hashes[places], return_index=True)
+                    own = np.isin(found, wanted, assume_unique=True)
+                    phrases += [row.phrase(at, size) for at in places[first[own]]]
+                    keys.append(_key(found[own]))
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(phrases), pa.string()), pa.array(phrases, pa.string()),
+                                                  pa.array(np.concatenate(keys), pa.int64())], ["lang", "phrase", "key"])
+
+    spelled = (numbered.join(stored(_first_rows(numbered, bitmaps), "phrase-rows"), "row")
+               .select("lang", "words", "places", "hashes").mapInArrow(spell, "lang string, phrase string, key long"))
     return spelled.join(frequent, "key", "left_semi").select("lang", "phrase")
 
 
