@@ -25,15 +25,16 @@ def text_measures(docs: DataFrame, window: int = 8) -> DataFrame:
     Words are runs without ASCII white space. ``word_chars`` counts the characters
     in them, ``n_symbols`` those of ``#*$%&|<>``, ``n_dup_lines`` the lines with a
     word that equal an earlier line, ``n_repeat_words`` the words inside runs of
-    ``window`` words that occur twice or more, and ``n_upper`` the capitals A-Z. A
-    null text has no words.
+    ``window`` words that occur twice or more, ``n_upper`` the capitals A-Z and
+    ``n_letters`` the letters of all scripts. A null text has no words.
     """
     texts = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     lines = F.filter(F.split("text", "\n", -1), lambda line: line.rlike("[^ \\t-\\r]"))
     words = F.filter(F.split("text", SPACE, -1), lambda word: word != "")
-    cut = texts.select("doc_id", F.regexp_replace("text", f"[^A-Z{SYMBOLS}]+", "").alias("marks"), lines.alias("lines"), words.alias("words"))
+    cut = texts.select("doc_id", F.regexp_replace("text", f"[^A-Z{SYMBOLS}]+", "").alias("marks"),
+                       F.length(F.regexp_replace("text", "[^\\p{L}\\p{M}]+", "")).alias("n_letters"), lines.alias("lines"), words.alias("words"))
     counted = cut.select(
-        "doc_id", F.length(F.translate("marks", ascii_uppercase, "")).alias("n_symbols"),
+        "doc_id", "n_letters", F.length(F.translate("marks", ascii_uppercase, "")).alias("n_symbols"),
         F.length(F.translate("marks", SYMBOLS, "")).alias("n_upper"), F.length(F.array_join("words", "")).alias("word_chars"),
         F.size("words").alias("n_words"), F.size("lines").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
@@ -65,6 +66,7 @@ def rule_votes() -> dict[str, Column]:
     return {
         "length": _vote(words >= 50, words < 10),
         "symbols": _vote(share("n_symbols", "n_words") <= 0.02, share("n_symbols", "n_words") > 0.3),
+        "letters": _vote(share("n_letters", "word_chars") >= 0.9, share("n_letters", "word_chars") < 0.8),
         "capitals": _vote(share("n_upper", "word_chars") <= 0.1, share("n_upper", "word_chars") > 0.4),
         "word_length": _vote(share("word_chars", "n_words").between(3, 9), ~share("word_chars", "n_words").between(2, 15)),
         "line_repeats": _vote(F.col("n_dup_lines") == 0, share("n_dup_lines", "n_lines") > 0.5),
@@ -72,21 +74,20 @@ def rule_votes() -> dict[str, Column]:
     }
 
 
-def _estimate(patterns: list[tuple[tuple, int]], rounds: int = 100) -> tuple[float, list[list[list[float]]]]:
+def _estimate(patterns: list[tuple[tuple, int]], prior: float = 100.0, rounds: int = 100) -> tuple[float, list[list[list[float]]]]:
     """Expectation-maximisation over vote patterns and how many texts have them.
 
     Returns the share of good texts and, for each rule, the chance of a bad, good
-    and missing vote given a bad and given a good text. Most bad texts break one
-    rule only, so a bad vote says more than a good one. The start states that
-    and counts as ``trust`` times the texts, since votes that rarely coincide can't show it.
+    and missing vote given a bad and given a good text. A rule is trusted if its bad
+    votes coincide with those of others; one whose bad votes stand alone gets outvoted. At the
+    start a bad vote says more than a good one, which counts as ``prior`` texts, however many there are.
     """
     start = [[0.25, 0.7, 0.05], [0.002, 0.948, 0.05]]
-    trust = 3.0
-    rules, texts = len(patterns[0][0]) if patterns else 0, max(1, sum(n for _, n in patterns))
+    rules = len(patterns[0][0]) if patterns else 0
     good, chances = 0.8, [start] * rules
     for _ in range(rounds):
-        sums = [[[trust * texts * share * x for x in row] for share, row in zip((0.2, 0.8), start)] for _ in range(rules)]
-        total = [trust * 0.2 * texts, trust * 0.8 * texts]
+        sums = [[[prior * share * x for x in row] for share, row in zip((0.2, 0.8), start)] for _ in range(rules)]
+        total = [prior * 0.2, prior * 0.8]
         for votes, n in patterns:
             odds = log(good / (1 - good)) + sum(log(c[1][v] / c[0][v]) for c, v in zip(chances, votes))
             belief = 1 / (1 + exp(-max(-50, min(50, odds))))

@@ -218,6 +218,14 @@ def test_quality_measures_equal_a_plain_count(spark, docs):
     assert got[302].quality < 0.5 < got[1].quality
 
 
+def test_a_bad_vote_that_no_other_rule_shares_is_outvoted(spark):
+    bad = F.col("id") % 10 == 0
+    rules = {f"r{n}": F.when(bad & (F.col("id") % 7 != n), 0).otherwise(1) for n in range(3)}
+    rules |= {"odd": F.when(F.col("id") % 11 == 3, 0).otherwise(1), "silent": F.lit(None), "pleased": F.lit(1)}
+    judged = quality.judge_quality(spark.range(5_000), rules)
+    assert judged.filter((F.col("quality") < 0.5) != bad).count() == 0
+
+
 def test_secrets_by_pattern_and_by_tagger(spark):
     draw, rows = random.Random(2), []
     key = lambda letters, n: "".join(draw.choice(letters) for _ in range(n))
