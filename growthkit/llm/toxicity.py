@@ -124,7 +124,8 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, sample_rows: int = 60
     toxic, ordinary = (_without_copies([words for words, y in fit if y == label]) for label in (1, 0))
     if not toxic or not ordinary:
         return ToxicityModel(b"", b"\0", np.array([0, 0, 0, -5.0]))
-    windows = [b" ".join(words)[at:at + 400] for words in ordinary for at in range(0, 4000, 400)]
+    joined = [b" ".join(words) for words in ordinary]
+    windows = [text[at:at + 400] for text in joined for at in range(0, len(text), max(400, len(text) // 10))]  # from all over each text
     windows = [w for w in windows if len(w) >= 100]
     try:
         base = zstandard.train_dictionary(dictionary_bytes, windows, level=3).as_bytes()

@@ -5,9 +5,11 @@ All texts, names and credentials are made up for the tests.
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
 
+import numpy as np
 import pytest
 import tiktoken
 import xxhash
@@ -240,7 +242,41 @@ def test_secrets_by_pattern_and_by_tagger(spark):
     assert all([s[2] for s in got[n]] == ["assign", "hex"] for n in range(300))
     hidden = other.replace("token = ", "token > ")  # no pattern matches this
     assert not secrets.base_spans(hidden)
-    assert any(kind == secrets.LEARNT for _, _, kind in secrets.secret_spans(hidden, model))
+    assert any(kind == secrets.LEARNT for _, _, kind in secrets.secret_spans([hidden], model)[0])
+
+
+def test_secrets_without_digits_are_tagged_anywhere_in_a_text(spark):
+    """All credentials are made up."""
+    draw = random.Random(4)
+    key = lambda n: "".join(draw.choice("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ") for _ in range(n))
+    rows = [(n, f"{made_up(n, 30)} secret = {key(draw.randint(16, 24))} {made_up(n + 1, 30)}") for n in range(300)]
+    model = secrets.fit_secret_tagger(spark.createDataFrame(rows, DOCS))
+    for before in (0, 5, 80, 95, 96, 200, 30_000):
+        text = f"{made_up(1, before)} credential > QwErTyUiOpAsDfGhJk {made_up(2, 30)}"
+        assert [text[s:e] for s, e, _ in secrets.secret_spans(["", text], model)[1]] == ["QwErTyUiOpAsDfGhJk"]
+
+
+def test_tags_are_the_best_of_all_sequences():
+    draw = np.random.default_rng(5)
+    model = secrets.TagModel(np.zeros((1, 3)), draw.normal(size=(3, 3)))
+    scores = draw.normal(size=(40, 6, 3))
+    for own, tags in zip(scores, model.tags(scores)):
+        value = lambda way: sum(own[t, tag] for t, tag in enumerate(way)) + sum(model.move[a, b] for a, b in zip(way, way[1:]))
+        legal = [way for way in itertools.product(range(3), repeat=6) if all((a, b) != (secrets.OUTSIDE, secrets.INSIDE) for a, b in zip((secrets.OUTSIDE, *way), way))]
+        assert tuple(tags) == max(legal, key=value)
+
+
+def test_models_learn_from_long_texts_alone(spark):
+    draw = random.Random(6)
+    text = lambda parts, odd: " ".join(odd if odd and not n % 9 else "".join(draw.choices(parts, k=3)) for n in range(5_000))
+    rows = [(n, text(*(("ka ro ti mu".split(), "grobnik") if n % 2 else ("sch ung ein lich".split(), ""))), "ab"[n % 2], n % 2) for n in range(40)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    assert table.filter("length(text) <= 20000").count() == 0
+    found = language.identify_language(table, language.fit_language_model(table)).collect()
+    assert all(r.lang_pred == "ab"[r.doc_id % 2] for r in found)
+    model = toxicity.fit_toxicity_model(table, table.select("doc_id", "toxic"))
+    scored = table.select("toxic", toxicity.toxicity_score(F.col("text"), model).alias("score")).collect()
+    assert all((r.score >= 0.5) == r.toxic for r in scored)
 
 
 def test_languages_and_toxicity_on_held_out_rows(spark):
