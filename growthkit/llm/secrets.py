@@ -77,7 +77,7 @@ class Tokens:
         file = 2 * int(name.any()) + int(50 * np.count_nonzero(own == MARKS + ord("=")) > len(code))
         features = [own, before + SHAPES, shape[:-3] + 2 * SHAPES, shape[3:] + 3 * SHAPES, own + (4 + 2 * name[1:] + name[:-1]) * SHAPES,
                     before + (8 + (code & 1)) * SHAPES, own + (10 + file) * SHAPES, 14 * SHAPES + 2 * named + (code & 1)]
-        return cls(starts[real], ends[real], np.stack(features))
+        return cls(starts[real], ends[real], np.stack(features).astype(np.int16))
 
 
 def chains(lengths: np.ndarray) -> np.ndarray:
@@ -186,8 +186,9 @@ def fit_secret_tagger(docs: DataFrame, sample_rows: int = 6000, sample_chains: i
     at = chains(np.array([len(t.starts) for t in tokens], int))
     if not len(at):
         return TagModel(np.tile([1.0, 0, 0], (FEATURES, 1)), np.zeros((3, 3)))
-    features = np.concatenate([t.features for t in tokens], 1)
     answer = np.concatenate([_answers(text, t) for text, t in zip(texts, tokens)])
+    features = np.concatenate([t.features for t in tokens], 1)
+    del texts, tokens
     secret = ((answer[at] > 0) & (at >= 0)).any(1)
     picked, weight = [], []
     for kind in (secret, ~secret):
