@@ -24,51 +24,69 @@ def _best_rule(host: Column, path: Column, rules: list[tuple[str, str, str]]) ->
     return F.array_max(F.filter(listed, fits))
 
 
-def _widen(templates: DataFrame, levels: int, max_children: int) -> DataFrame:
-    """Turn a segment into a wildcard where its place in the host's tree has too many values."""
+def _generalise(templates: DataFrame, levels: int, min_urls: int) -> DataFrame:
+    """Turn a segment into a wildcard where few URLs of the host have it in that place, unless a rule spells it out."""
     for level in range(1, levels + 1):
-        above = F.slice("template", 1, level)
-        children = (templates.filter(F.size("template") > level).groupBy("host", above.alias("above"))
-                    .agg(F.approx_count_distinct(F.get("template", F.lit(level))).alias("children"))
-                    .filter(F.col("children") > max_children).withColumnRenamed("host", "wide_host"))
-        wide = F.col("wide_host").isNotNull() & (F.size("template") > level)
-        widened = F.transform("template", lambda s, i: F.when(wide & (i == level), F.lit("*")).otherwise(s))
-        templates = (templates.join(children, (F.col("host") == F.col("wide_host")) & (above == F.col("above")), "left")
-                     .withColumn("template", widened).drop("wide_host", "above", "children"))
+        node = F.slice("template", 1, level + 1)
+        known = (templates.filter(F.size("template") > level).groupBy(F.col("host").alias("known_host"), node.alias("node"))
+                 .agg(F.sum("urls").alias("n"), F.max("spelled").alias("named"))
+                 .filter((F.col("n") >= min_urls) | (F.col("named") >= level)).select("known_host", "node"))
+        rare = F.col("known_host").isNull()
+        widened = F.transform("template", lambda s, i: F.when(rare & (i == level), "*").otherwise(s))
+        templates = (templates.join(known, (F.col("host") == F.col("known_host")) & (node == F.col("node")), "left")
+                     .withColumn("template", widened).drop("known_host", "node"))
     return templates
 
 
-def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], levels: int = 3, max_children: int = 50,
-               prior_share: float = 0.1, prior_weight: float = 5.0, similar: float = 1.64) -> DataFrame:
+def _rejected(templates: DataFrame, prior_share: float, prior_weight: float, undecided: float, similar: float) -> DataFrame:
+    """``(host, node)`` for the branches of the hosts' trees that mostly hold blocked URLs."""
+    above = lambda depth: F.slice("template", F.lit(1), depth)
+    nodes = F.transform(F.sequence(F.lit(2), F.size("template")), above)
+    weight = F.col("labels") + undecided * (F.col("urls") - F.col("labels"))
+    branches = (templates.filter(F.size("template") > 1).select("host", F.explode(nodes).alias("node"), "blocked", weight.alias("weight"))
+                .groupBy("host", "node").agg(F.sum("blocked").alias("blocked"), F.sum("weight").alias("weight")).filter("blocked > 0")
+                .withColumn("parent", F.slice("node", F.lit(1), F.size("node") - 1)))
+    siblings = branches.groupBy("host", "parent").agg(F.sum("blocked").alias("all_blocked"), F.sum("weight").alias("all_weight"))
+    share = F.col("all_blocked") / F.col("all_weight")
+    alike = F.abs(F.col("blocked") - share * F.col("weight")) <= similar * F.sqrt(share * (1 - share) * F.col("weight"))
+    pick = lambda name: F.when(alike, F.col(f"all_{name}")).otherwise(F.col(name))
+    purity = (pick("blocked") + prior_share * prior_weight) / (pick("weight") + prior_weight)
+    return branches.join(siblings, ["host", "parent"]).filter(purity > 0.5).select("host", "node")
+
+
+def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], levels: int = 3, min_urls: int = 3, prior_share: float = 0.1,
+               prior_weight: float = 5.0, undecided: float = 0.5, similar: float = 1.64) -> DataFrame:
     """``(page_id, host, path, rule, verdict)`` for every row of ``pages(page_id, url)``.
 
     A rule (``allow`` or ``block``, host, path) fits its host and all subdomains if
     the path starts with the rule's; the longest fitting one decides. Other URLs are
-    judged by the tree of path templates of their host. Segments with digits, very
-    long ones and those with more than ``max_children`` siblings are wildcards. The
-    URLs that a rule decides are the labels: a template is blocked if the share of
-    blocked ones, smoothed towards ``prior_share`` by ``prior_weight`` labels, is
-    over a half. A branch whose share isn't significantly different from that of its
-    siblings (a z-score under ``similar``) is judged together with them. Null URLs and
-    those without ``://`` have an empty host and path. Repeated rows stay.
+    judged by the tree of path templates of their host, ``levels`` segments deep and
+    without regard to case. Segments with digits, very long ones and those that fewer
+    than ``min_urls`` URLs have in that place are wildcards; those that a rule spells
+    out never are, so a blocked section says nothing about its neighbours.
+
+    The URLs that a rule decides are the labels. A branch, with all below it, is
+    blocked if the share of blocked URLs in it, smoothed towards ``prior_share`` by
+    ``prior_weight`` URLs, is over a half; a URL without a label counts as ``undecided``
+    of one that is allowed. Neighbouring branches with blocked URLs are judged together if
+    their shares don't differ significantly (a z-score up to ``similar``). Home pages and
+    hosts without blocked URLs are allowed.
+
+    Null URLs and those without ``://`` have an empty host and path and are allowed. Repeated rows stay.
     """
     host = F.translate(_part(F.col("url"), 1), ascii_uppercase, ascii_lowercase)
     split = pages.select("page_id", host.alias("host"), _part(F.col("url"), 2).alias("path"))
-    best = _best_rule(F.col("host"), F.col("path"), rules) if rules else F.lit(None).cast("struct<rule:string,verdict:string>")
+    best = _best_rule(F.col("host"), F.col("path"), rules) if rules else F.lit(None).cast("struct<rule:string,verdict:string,path:string>")
     variable = lambda s: s.rlike("[0-9]") | (F.length(s) > 32)
-    shape = F.transform(F.split("path", "/", -1), lambda s: F.when(variable(s), F.lit("*")).otherwise(s))
-    judged = split.withColumn("best", best).select("page_id", "host", "path", shape.alias("shape"), "best.rule", F.col("best.verdict").alias("ruled"))
-    counts = judged.groupBy("host", "shape").agg(F.count("ruled").alias("labels"), F.count_if(F.col("ruled") == "block").alias("blocked"))
-    leaves = stored(_widen(counts.withColumn("template", F.col("shape")), levels, max_children), "url-templates")
-    sums = (F.sum("labels").alias("labels"), F.sum("blocked").alias("blocked"))
-    branches = leaves.groupBy("host", "template").agg(*sums).withColumn("parent", F.slice("template", F.lit(1), F.greatest(F.size("template") - 1, F.lit(1))))
-    around = branches.groupBy("host", "parent").agg(F.sum("labels").alias("all_labels"), F.sum("blocked").alias("all_blocked"))
-    share = F.try_divide("all_blocked", "all_labels")
-    score = F.abs(F.col("blocked") - share * F.col("labels")) / F.sqrt(share * (1 - share) * F.col("labels"))
-    alike = (F.col("labels") > 0) & F.coalesce(F.when(share * (1 - share) > 0, score < similar), F.lit(True))
-    pick = lambda name: F.when(alike, F.col(f"all_{name}")).otherwise(F.col(name))
-    purity = (pick("blocked") + prior_share * prior_weight) / (pick("labels") + prior_weight)
-    verdicts = (branches.join(around, ["host", "parent"])
-                .select("host", "template", F.when(purity > 0.5, "block").otherwise("allow").alias("learnt")))
-    known = leaves.select("host", "shape", "template").join(verdicts, ["host", "template"]).select("host", "shape", "learnt")
-    return judged.join(known, ["host", "shape"], "left").select("page_id", "host", "path", "rule", F.coalesce("ruled", "learnt", F.lit("allow")).alias("verdict"))
+    segments = F.slice(F.split(F.lower(F.regexp_replace("path", "/+$", "")), "/", -1), 1, levels + 1)
+    shape = F.transform(segments, lambda s: F.when(variable(s), "*").otherwise(s))
+    spelled = F.length("best.path") - F.length(F.replace("best.path", F.lit("/"))) - 1
+    judged = stored(split.withColumn("best", best).select(
+        "page_id", "host", "path", shape.alias("shape"), "best.rule", F.col("best.verdict").alias("ruled"), spelled.alias("spelled")), "judged-urls")
+    shapes = judged.groupBy("host", "shape").agg(
+        F.count("*").alias("urls"), F.count("ruled").alias("labels"), F.count_if(F.col("ruled") == "block").alias("blocked"), F.max("spelled").alias("spelled"))
+    templates = stored(_generalise(shapes.withColumn("template", F.col("shape")), levels, min_urls), "url-templates")
+    rejected = _rejected(templates, prior_share, prior_weight, undecided, similar)
+    bad = (templates.join(rejected.withColumnRenamed("node", "template"), ["host", "template"], "left_semi")
+           .select("host", "shape", F.lit("block").alias("learnt")))
+    return judged.join(bad, ["host", "shape"], "left").select("page_id", "host", "path", "rule", F.coalesce("ruled", "learnt", F.lit("allow")).alias("verdict"))
