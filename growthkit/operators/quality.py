@@ -3,7 +3,7 @@ arrival delays."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthkit.functions.exprs import count_true, seconds_between
@@ -18,56 +18,53 @@ def _rules(table: str, facts: DataFrame, **rules) -> DataFrame:
                       F.expr(f"stack({len(rules)}, {stack}) AS (rule, violations)"))
 
 
-def _rule(table: str, rule: str, counted: DataFrame, column: str) -> DataFrame:
-    return counted.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.col(column).alias("violations"))
-
-
-def _unknown_user_rows(facts: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Rows of ``facts`` whose user_id is not in ``accounts``, counted per user first."""
-    per_user = facts.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
-    known = accounts.select("user_id").distinct()
-    return per_user.join(known, "user_id", "left_anti").agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("unknown_user"))
-
-
-def _repeats(df: DataFrame) -> DataFrame:
-    """Rows beyond the first of each exact repeat."""
-    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
-    return counted.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("repeated_rows"))
+def _sum_where(cond: Column, n: Column | str = "n") -> Column:
+    """How many rows counted in ``n`` meet ``cond``."""
+    return F.coalesce(F.sum(F.when(cond, F.col(n) if isinstance(n, str) else n)), F.lit(0)).cast("bigint")
 
 
 def data_quality_report(accounts: DataFrame, user_sessions: DataFrame, event_log: DataFrame,
                         plan_changes: DataFrame) -> DataFrame:
     """Rule violations per input table, counted over rows as stored.
 
-    Each rule is a small aggregate; the results are stacked into rows.
+    Each table is scanned once for all of its rules, and the accounts once more for
+    the users that the other tables may refer to. Repeats are counted by groups of
+    equal rows, which are merged before the shuffle.
     """
-    newest = plan_changes.groupBy("subscription_id").agg(F.max("updated_at").alias("_newest"))
-    versions = plan_changes.select("subscription_id", "updated_at").join(newest, "subscription_id")
+    counted = lambda rows: rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("n"))
+    any_row, beyond_first = F.lit(True), F.col("n") - 1
+    known = accounts.select("user_id").distinct().withColumn("known", F.lit(True))
+    unknown = F.col("known").isNull()
+    per_user = counted(user_sessions).groupBy("user_id").agg(
+        F.sum("n").alias("n"), _sum_where(any_row, beyond_first).alias("repeated"), _sum_where(F.col("features_used") == "").alias("empty"))
+    events = event_log.select("event_id", "user_id", "session_id", parse_properties("properties").isNull().alias("unreadable"))
+    versions = (plan_changes.groupBy("subscription_id", "updated_at").agg(
+                    F.count(F.lit(1)).alias("n"), count_true(F.col("churn_date") < F.col("change_date")).alias("early"),
+                    count_true(F.col("revenue_usd").isNull()).alias("no_revenue"))
+                .withColumn("dated", F.when(F.col("subscription_id").isNotNull() & F.col("updated_at").isNotNull(), F.col("n")).otherwise(0))
+                .groupBy("subscription_id").agg(F.sum("dated").alias("dated"), F.max_by("dated", "updated_at").alias("newest"),
+                                                F.sum("early").alias("early"), F.sum("no_revenue").alias("no_revenue")))
     parts = [
-        _rule("accounts", "repeated_rows", _repeats(accounts), "repeated_rows"),
-        _rules("accounts", accounts,
-               null_country=count_true(F.col("country").isNull()),
-               broken_flag_chain=count_true((F.col("d30_retained") & ~F.col("d7_retained"))
+        _rules("accounts", counted(accounts),
+               repeated_rows=_sum_where(any_row, beyond_first),
+               null_country=_sum_where(F.col("country").isNull()),
+               broken_flag_chain=_sum_where((F.col("d30_retained") & ~F.col("d7_retained"))
                                             | (F.col("d7_retained") & ~F.col("activated")))),
-        _rule("user_sessions", "repeated_rows", _repeats(user_sessions), "repeated_rows"),
-        _rule("user_sessions", "unknown_user", _unknown_user_rows(user_sessions, accounts), "unknown_user"),
-        _rules("user_sessions", user_sessions, empty_feature=count_true(F.col("features_used") == "")),
-        _rules("event_log", event_log,
+        _rules("user_sessions", per_user.join(known, "user_id", "left"),
+               repeated_rows=_sum_where(any_row, "repeated"),
+               unknown_user=_sum_where(unknown),
+               empty_feature=_sum_where(any_row, "empty")),
+        _rules("event_log", events.join(known, "user_id", "left"),
                repeated_event_id=(F.count(F.lit(1)) - F.countDistinct("event_id")).cast("bigint"),
                empty_session_id=count_true(F.col("session_id") == ""),
-               unreadable_properties=count_true(parse_properties("properties").isNull())),
-        _rule("event_log", "unknown_user", _unknown_user_rows(event_log, accounts), "unknown_user"),
+               unreadable_properties=count_true("unreadable"),
+               unknown_user=count_true(unknown)),
         _rules("plan_changes", versions,
-               superseded_versions=count_true(F.col("updated_at") < F.col("_newest"))),
-        _rules("plan_changes", plan_changes,
-               churn_before_change=count_true(F.col("churn_date") < F.col("change_date")),
-               null_revenue=count_true(F.col("revenue_usd").isNull())),
+               superseded_versions=_sum_where(any_row, F.col("dated") - F.coalesce("newest", F.lit(0))),
+               churn_before_change=_sum_where(any_row, "early"),
+               null_revenue=_sum_where(any_row, "no_revenue")),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("violations", F.col("violations").cast("bigint"))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])
 
 
 def session_event_reconciliation(user_sessions: DataFrame, event_log: DataFrame) -> DataFrame:

@@ -169,51 +169,100 @@ def _fingerprints(users: DataFrame, sessions: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("h").cast("decimal(38,0)")).alias("digest")))
 
 
+def _newest(rows: DataFrame, *keys: str) -> DataFrame:
+    """The rows that the last refresh to record each key wrote for it."""
+    latest = Window.partitionBy(*keys).orderBy(F.col("refresh_id").desc())
+    return rows.withColumn("_r", F.rank().over(latest)).filter("_r = 1").drop("_r")
+
+
+def _stored_files(spark: SparkSession, location: str) -> DataFrame:
+    """``(source, file, version)`` for the files behind both input tables, from their metadata: no content is read."""
+    def listed(table: str) -> DataFrame:
+        version = F.concat_ws("-", F.unix_micros("_metadata.file_modification_time"), "_metadata.file_size")
+        return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{location.rstrip('/')}/{table}.parquet")
+                .select(F.lit(table).alias("source"), F.col("_metadata.file_path").alias("file"), version.alias("version")))
+    return listed("accounts").unionByName(listed("user_sessions"))
+
+
+def _in_files(rows: DataFrame, files: list[str] | None) -> DataFrame:
+    """The rows stored in ``files`` (None: in any). Other files are left out before the scan."""
+    return rows if files is None else rows.filter(F.col("_metadata.file_path").isin(files))
+
+
+def _changed_files(spark: SparkSession, location: str, known: DataFrame | None) -> DataFrame:
+    """``(source, file, version, activity_date)`` for files that are new, changed or gone since ``known`` was recorded.
+
+    A file has one row for each date in it. One that is gone has a null version and no date.
+    """
+    files = _stored_files(spark, location)
+    if known is None:
+        new, gone = files, files.limit(0)
+    else:
+        before = known.select("source", "file", "version").distinct()
+        new = files.join(before, ["source", "file", "version"], "left_anti")
+        gone = before.filter("version is not null").join(files, ["source", "file"], "left_anti").withColumn("version", F.lit(None).cast("string"))
+    paths = None if known is None else [r.file for r in new.select("file").collect()]
+    t = load_tables(spark, location)
+    dates = [_in_files(rows, paths).select(F.col("_metadata.file_path").alias("file"), F.col(day).alias("activity_date")).distinct()
+             for rows, day in ((t.accounts, "signup_date"), (t.user_sessions, "session_date"))]
+    return (new.join(dates[0].unionByName(dates[1]), "file", "left").select("source", "file", "version", "activity_date")
+            .unionByName(gone.withColumn("activity_date", F.lit(None).cast("date"))))
+
+
 def incremental_daily_activity(spark: SparkSession, location: str, root: str | None = None,
                                refresh_id: int | None = None) -> DataFrame:
     """Refresh the daily activity table for dates whose inputs are new or changed.
 
-    Each refresh writes the rows of the dates it processed and then their
-    input digests, both tagged with its refresh id; a date whose inputs all
-    disappeared is recorded with an empty digest. The table keeps, for each
-    date, the rows of the newest refresh that recorded that date; a refresh
-    that stopped before recording its digests is simply redone next time.
+    The modification times and sizes of the input files tell which of them
+    changed. Only the files that share a date with a changed one are read, and of their
+    dates only those whose rows differ from the last time are computed again.
+
+    Each refresh writes the rows of the dates it processed, then their input
+    digests and then the dates in the changed files, all tagged with its refresh id; a
+    date whose inputs all disappeared is recorded with an empty digest. The table
+    keeps, for each date, the rows of the newest refresh that recorded that date; a
+    refresh that stopped halfway is simply redone next time.
     """
     root = root or job_root(spark, "daily_activity", location)
-    rid = refresh_id if refresh_id is not None else _time.time_ns() // 1000
-    t = load_tables(spark, location)
-    users, sessions = dedupe_users(t.accounts), distinct_sessions(t.user_sessions)
-    digests = _fingerprints(users, sessions)
-    done_path, rows_path = f"{root}/digests", f"{root}/rows"
+    rid = F.lit(refresh_id if refresh_id is not None else _time.time_ns() // 1000).cast("bigint")
+    done_path, rows_path, files_path = f"{root}/digests", f"{root}/rows", f"{root}/files"
+    known = _newest(spark.read.parquet(files_path), "source", "file") if path_exists(spark, files_path) else None
+    changed = _changed_files(spark, location, known).withColumn("refresh_id", rid).persist()
+    if known is not None and changed.isEmpty():
+        return read_daily_activity(spark, root)
+    t, touched, files = load_tables(spark, location), None, None
+    if known is not None:
+        replaced = known.join(changed.select("source", "file").distinct(), ["source", "file"], "left_semi")
+        touched = [r[0] for r in changed.select("activity_date").union(replaced.select("activity_date")).distinct().collect()]
+        current = known.join(changed.select("source", "file").distinct(), ["source", "file"], "left_anti").unionByName(changed)
+        files = [r[0] for r in current.filter(F.col("version").isNotNull() & F.col("activity_date").isin(touched)).select("file").distinct().collect()]
+    on_touched = lambda rows, day: rows if touched is None else rows.filter(F.col(day).isin(touched))
+    users = dedupe_users(on_touched(_in_files(t.accounts, files), "signup_date"))
+    sessions = distinct_sessions(on_touched(_in_files(t.user_sessions, files), "session_date"))
+    todo = digests = _fingerprints(users, sessions)
     if path_exists(spark, done_path):
-        latest = Window.partitionBy("activity_date").orderBy(F.col("refresh_id").desc())
-        seen = (spark.read.parquet(done_path).withColumn("_r", F.row_number().over(latest))
-                .filter(F.col("_r") == 1).select("activity_date", "n", "digest"))
-        todo = digests.join(seen, ["activity_date", "n", "digest"], "left_anti")
+        seen = on_touched(_newest(spark.read.parquet(done_path), "activity_date"), "activity_date").select("activity_date", "n", "digest")
         # Dates whose input rows all disappeared get an empty digest, which drops their rows.
         gone = (seen.filter(F.col("n") > 0).join(digests.select("activity_date"), "activity_date", "left_anti")
-                .select("activity_date", F.lit(0).cast("bigint").alias("n"),
-                        F.lit(0).cast("decimal(38,0)").alias("digest")))
-        todo = todo.unionByName(gone)
-    else:
-        todo = digests
-    todo = todo.withColumn("refresh_id", F.lit(rid).cast("bigint")).persist()
+                .select("activity_date", F.lit(0).cast("bigint").alias("n"), F.lit(0).cast("decimal(38,0)").alias("digest")))
+        todo = digests.join(seen, ["activity_date", "n", "digest"], "left_anti").unionByName(gone)
+    todo = todo.withColumn("refresh_id", rid).persist()
     try:
         dates = todo.select("activity_date")
         rows = daily_activity(users.join(dates, users["signup_date"] == dates["activity_date"], "left_semi"),
                               sessions.join(dates, sessions["session_date"] == dates["activity_date"], "left_semi"))
-        rows.withColumn("refresh_id", F.lit(rid).cast("bigint")).write.mode("append").parquet(rows_path)
+        rows.withColumn("refresh_id", rid).write.mode("append").parquet(rows_path)
         todo.write.mode("append").parquet(done_path)
+        changed.write.mode("append").parquet(files_path)
     finally:
         todo.unpersist()
+        changed.unpersist()
     return read_daily_activity(spark, root)
 
 
 def read_daily_activity(spark: SparkSession, root: str) -> DataFrame:
     """The daily activity table: per date, the rows of its newest recorded refresh."""
-    latest = Window.partitionBy("activity_date").orderBy(F.col("refresh_id").desc())
-    current = (spark.read.parquet(f"{root}/digests").withColumn("_r", F.row_number().over(latest))
-               .filter(F.col("_r") == 1).select("activity_date", "refresh_id"))
+    current = _newest(spark.read.parquet(f"{root}/digests"), "activity_date").select("activity_date", "refresh_id")
     return (spark.read.parquet(f"{root}/rows").join(current, ["activity_date", "refresh_id"])
             .select("product", "activity_date", "signups", "active_users", "active_sessions", "bounce_sessions",
                     "messages"))

@@ -20,8 +20,12 @@ from growthkit.streaming.sinks import changelog_writer, file_version, is_directo
 
 ONBOARDING_STEPS = ("profile_setup", "first_message")
 FILES_PER_BATCH = 100  # bounds a micro-batch; all files are processed all the same
+BYTES_PER_BATCH = "10000000000"  # the same for streams over tables with many small files
 # The clean events table as written by the ingest job: partitioned by event date.
 INGESTED = T.StructType(EVENTS.fields + [T.StructField("event_date", T.DateType(), True)])
+# Events that belong to a session, once each, as the session rollup reads them.
+SESSION_EVENTS = T.StructType([EVENT_LOG[c] for c in ("event_id", "user_id", "event_name", "event_timestamp", "session_id")]
+                              + [T.StructField("event_date", T.DateType(), True)])
 # Quarantined rows: the raw row, the reason and the micro-batch that saw it.
 QUARANTINED = T.StructType(EVENT_LOG.fields + [T.StructField("reason", T.StringType(), True),
                                                T.StructField("batch_id", T.LongType(), True)])
@@ -60,13 +64,27 @@ def _run(query: StreamingQuery, once: bool) -> None:
 
 # Ingest ---------------------------------------------------------------------------------------
 
+def _append_unseen(spark: SparkSession, path: str, schema: T.StructType, events: DataFrame) -> None:
+    """Append the events that the table at ``path``, partitioned by event date, doesn't hold yet.
+
+    Copies of an event share its time, so of the stored ids only those of the dates
+    that occur in ``events`` are read, however far apart these are. A replayed
+    batch finds its own earlier output and adds nothing.
+    """
+    events = events.withColumn("event_date", F.coalesce(F.to_date("event_timestamp"), F.lit("1970-01-01").cast("date")))
+    if path_exists(spark, path):
+        dates = [r.event_date for r in events.select("event_date").distinct().collect()]
+        seen = spark.read.schema(schema).parquet(path).filter(F.col("event_date").isin(dates)).select("event_date", "event_id")
+        events = events.join(seen, ["event_date", "event_id"], "left_anti")
+    # Rebalancing writes few files per date and splits a date that holds much of the batch.
+    events.select(*schema.fieldNames()).hint("rebalance", "event_date").write.mode("append").partitionBy("event_date").parquet(path)
+
+
 def _ingest_batch(spark: SparkSession, clean_path: str, quarantine_path: str):
     """Append a batch's new events (first arrival per event_id) and its unreadable rows.
 
     Re-delivered copies are found within the batch by a rank on received_at and
-    across batches by an anti-join with the events already written for the same
-    event dates: copies share their event time, so only those date partitions
-    are read. A replayed batch finds its own earlier output and adds nothing.
+    across batches by their ids in the clean table.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         # A micro-batch is bounded by the trigger; caching its checked rows lets the clean
@@ -74,17 +92,8 @@ def _ingest_batch(spark: SparkSession, clean_path: str, quarantine_path: str):
         batch = batch.repartition(spark.sparkContext.defaultParallelism)
         checked = validate_events(batch)
         rows = checked.rows.persist()
-        fresh = checked.clean.withColumn("event_date", F.to_date("event_timestamp"))
         try:
-            first, last = fresh.agg(F.min("event_date"), F.max("event_date")).first()
-            if first is not None:
-                new = fresh
-                if path_exists(spark, clean_path):
-                    seen = (spark.read.schema(INGESTED).parquet(clean_path)
-                            .filter(F.col("event_date").between(first, last)).select("event_date", "event_id"))
-                    new = fresh.join(seen, ["event_date", "event_id"], "left_anti")
-                # Rebalancing writes few files per date and splits a date that holds much of the batch.
-                new.hint("rebalance", "event_date").write.mode("append").partitionBy("event_date").parquet(clean_path)
+            _append_unseen(spark, clean_path, INGESTED, checked.clean)
             bad = checked.quarantine.select(*EVENT_LOG.fieldNames(), "reason",
                                             F.lit(batch_id).cast("bigint").alias("batch_id"))
             if path_exists(spark, quarantine_path):
@@ -158,22 +167,35 @@ def streaming_session_rollup(spark: SparkSession, location: str, root: str | Non
                              max_files_per_trigger: int = FILES_PER_BATCH, once: bool = True) -> DataFrame:
     """Session summaries rebuilt from the event stream, closed when the end event arrives.
 
-    Events are counted once per event_id, however late a copy arrives, so every id is remembered.
+    One stream writes each event with a session once to a table of its own, however
+    late a copy arrives. A second one reads that table and sums it per session, so
+    its state holds sessions and no event ids. Each continues from its own checkpoint.
     """
     root = root or _log_root(spark, "streaming_session_rollup", location)
-    ev = (event_stream(spark, location, max_files_per_trigger)
-          .filter(F.col("session_id").isNotNull() & (F.col("session_id") != ""))
-          .dropDuplicates(["event_id"]))
+    table, changes = f"{root}/session_events", f"{root}/changes"
+
+    def keep_once(batch: DataFrame, batch_id: int) -> None:
+        _append_unseen(spark, table, SESSION_EVENTS, batch.dropDuplicates(["event_id"]))
+
+    if not path_exists(spark, table):  # a stream needs its folder to exist
+        spark.createDataFrame([], SESSION_EVENTS).write.partitionBy("event_date").parquet(table)
+    ev = (event_stream(spark, location, max_files_per_trigger).filter(F.col("session_id").isNotNull() & (F.col("session_id") != ""))
+          .select(*SESSION_EVENTS.fieldNames()[:-1]))
+    _run(_start(ev, "session_events", f"{root}/events_checkpoint", keep_once, once, mode="append"), once)
+
+    # The table has files for every date, so its batches are bounded by size and not by number.
+    stored = spark.readStream.schema(SESSION_EVENTS).option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(table)
     name = F.col("event_name")
-    agg = ev.groupBy("session_id").agg(
+    agg = stored.groupBy("session_id").agg(
         F.min(F.struct("event_timestamp", "user_id")).alias("_first"),
         F.min(F.when(name == "session_started", F.col("event_timestamp"))).alias("started_at"),
         F.max(F.when(name == "session_ended", F.col("event_timestamp"))).alias("ended_at"),
         F.sum(F.when(name == "message_sent", 1).otherwise(0)).cast("bigint").alias("messages"),
         F.sum(F.when(name == "feature_used", 1).otherwise(0)).cast("bigint").alias("feature_events"),
         F.max((name == "session_ended").cast("int")).alias("_closed"))
-    q = _start(agg, "session_rollup", f"{root}/checkpoint", changelog_writer(f"{root}/changes"), once)
-    _run(q, once)
-    rows = read_changelog(spark, f"{root}/changes", ["session_id"])
+    _run(_start(agg, "session_rollup", f"{root}/checkpoint", changelog_writer(changes), once), once)
+    if not path_exists(spark, changes):  # no event with a session yet
+        changelog_writer(changes)(spark.createDataFrame([], agg.schema), -1)
+    rows = read_changelog(spark, changes, ["session_id"])
     return rows.select("session_id", F.col("_first")["user_id"].alias("user_id"), "started_at", "ended_at",
                        "messages", "feature_events", (F.col("_closed") == 1).alias("closed"))
