@@ -12,15 +12,26 @@ from growthkit.llm.storing import stored
 
 BANDS = 12
 EDGE = 16  # characters
+LONG = 6  # words
+# Two letters or more; of scripts without spaces, every two characters count as a word.
+WORD = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]{2}|\p{L}{2,}"
 
 
 def _lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
 
 
+def _bare(line: Column) -> Column:
+    return F.trim(line, F.lit(" \t\r\f"))
+
+
 def _line_key(line: Column) -> Column:
-    """A hash of a line without the white space around it; null for a blank line."""
-    return F.when(F.trim(line) != "", F.xxhash64(F.trim(line)))
+    """A hash of a line without the white space around it, odd if it has fewer than ``LONG`` words.
+
+    Null for lines of less than two words: blank ones, brackets, ``else:`` and the like.
+    """
+    words = F.regexp_count(line, F.lit(WORD))
+    return F.when(words > 1, F.xxhash64(_bare(line)).bitwiseAND(F.lit(-2)).bitwiseOR((words < LONG).cast("long")))
 
 
 def _line_sets(docs: DataFrame) -> DataFrame:
@@ -28,10 +39,10 @@ def _line_sets(docs: DataFrame) -> DataFrame:
 
     ``lines`` has their distinct keys; ``heads`` and ``tails`` have hashes of how each line starts and ends.
     """
-    full = F.filter(F.transform(_lines(F.col("text")), F.trim), lambda line: line != "")
+    full = F.filter(F.transform(_lines(F.col("text")), _bare), lambda line: line != "")
     edge = lambda at: F.transform(full, lambda line: F.hash(F.substring(line, at, EDGE)))
     rows = docs.select(F.md5("text").alias("text_key"), F.coalesce("source", F.lit("")).alias("site"),
-                       F.array_distinct(F.transform(full, _line_key)).alias("lines"), edge(1).alias("heads"), edge(-EDGE).alias("tails"))
+                       F.array_distinct(F.array_compact(F.transform(full, _line_key))).alias("lines"), edge(1).alias("heads"), edge(-EDGE).alias("tails"))
     parts = [F.first(c).alias(c) for c in ("lines", "heads", "tails")]
     return stored(rows.filter(F.size("lines") > 0).groupBy("text_key").agg(
         F.min_by("site", F.xxhash64("site", "text_key")).alias("site"), *parts), "line-sets")
@@ -60,7 +71,7 @@ def _edited_copies(texts: DataFrame) -> DataFrame:
                                 .select(F.col("text_key").alias("high"), F.col("first.text_key").alias("low")).distinct())
 
 
-def _widespread(texts: DataFrame, min_sites: int, min_docs: int, precision: int) -> DataFrame:
+def _widespread(texts: DataFrame, min_sites: int, min_docs: int, short_share: float, precision: int) -> DataFrame:
     lines = texts.select("text_key", "site", F.explode("lines").alias("line_key"))
     sketches = lines.groupBy("line_key").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", precision)).alias("sites"), F.count("*").alias("docs"))
     doubt = max(1.0, 4 * 1.04 / sqrt(1 << precision) * min_sites)
@@ -70,14 +81,16 @@ def _widespread(texts: DataFrame, min_sites: int, min_docs: int, precision: int)
     mostly = held.groupBy("text_key").agg(F.count("*").alias("n"))
     copies = _edited_copies(texts.join(mostly, "text_key").filter(2 * F.col("n") >= F.size("lines")))
     first = copies.join(texts.select(F.col("text_key").alias("component"), F.col("site").alias("first_site")), "component")
+    short, all_sites = F.col("line_key") % 2 != 0, texts.agg(F.count_distinct("site")).head()[0]
+    wide = F.when(short, F.col("sites") >= max(min_sites, short_share * all_sites)).otherwise((F.col("sites") >= min_sites) | (F.col("docs") >= min_docs))
     return (held.join(first, F.col("text_key") == F.col("node"), "left")
             .select("line_key", F.coalesce("first_site", "site").alias("site"), F.coalesce("component", "text_key").alias("doc")).distinct()
             .groupBy("line_key", "site").agg(F.count("*").alias("docs"))
             .groupBy("line_key").agg(F.count("*").alias("sites"), F.sum("docs").alias("docs"))
-            .filter((F.col("sites") >= min_sites) | (F.col("docs") >= min_docs)))
+            .filter(wide))
 
 
-def widespread_lines(docs: DataFrame, min_sites: int = 3, min_docs: int = 10, precision: int = 12) -> DataFrame:
+def widespread_lines(docs: DataFrame, min_sites: int = 3, min_docs: int = 10, short_share: float = 0.5, precision: int = 12) -> DataFrame:
     """``(line_key, sites, docs)`` for the lines that ``min_sites`` sites or ``min_docs`` documents have.
 
     ``docs(text, source)`` names each document's site in ``source``; documents
@@ -85,11 +98,14 @@ def widespread_lines(docs: DataFrame, min_sites: int = 3, min_docs: int = 10, pr
     if words in some lines were edited, so that a page doesn't become boilerplate by
     being copied. Every line gets a HyperLogLog sketch of its sites, which
     merges task by task; lines whose estimate may reach the limit get an exact count.
+
+    Short sentences recur by chance, so a line of fewer than ``LONG`` words must be on at
+    least ``short_share`` of all sites, and lines of less than two words never count.
     """
-    return _widespread(_line_sets(docs), min_sites, min_docs, precision)
+    return _widespread(_line_sets(docs), min_sites, min_docs, short_share, precision)
 
 
-def remove_boilerplate(docs: DataFrame, min_sites: int = 3, min_docs: int = 10, precision: int = 12) -> DataFrame:
+def remove_boilerplate(docs: DataFrame, min_sites: int = 3, min_docs: int = 10, short_share: float = 0.5, precision: int = 12) -> DataFrame:
     """``docs`` with the lines that ``min_sites`` sites or ``min_docs`` documents share taken out of ``text``.
 
     Both are counted as in ``widespread_lines``. ``removed_lines`` is added, or
@@ -98,7 +114,7 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 3, min_docs: int = 10,
     as they are; repeated rows are treated alike.
     """
     texts = _line_sets(docs.select("text", "source"))
-    boilerplate = stored(_widespread(texts, min_sites, min_docs, precision), "boilerplate")
+    boilerplate = stored(_widespread(texts, min_sites, min_docs, short_share, precision), "boilerplate")
     held = (texts.select(F.col("text_key").alias("key"), F.explode("lines").alias("line_key")).join(boilerplate, "line_key")
             .groupBy("key").agg(F.collect_set("line_key").alias("found")))
     rows = docs.select(F.struct(*docs.columns).alias("row"), F.md5("text").alias("text_key")).join(held, F.col("text_key") == F.col("key"), "left")
