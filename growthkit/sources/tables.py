@@ -9,8 +9,10 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from growthkit.sources.csv_records import csv_records, lines_are_records, text_lines
 from growthkit.sources.schemas import INPUT_SCHEMAS
 
 
@@ -35,17 +37,24 @@ def read_csv_table(spark: SparkSession, path: str, table: str | None = None,
     With a known ``table`` name (or an explicit schema) the declared types are
     applied; otherwise every column is read as text, as a loosely typed export
     file gives it. Empty fields read as null. Quotes within a value are doubled, and
-    a value may hold line breaks.
+    a value may hold line breaks. Large files are read by many tasks; the call itself
+    looks through the lines to see where they can be cut.
     """
-    reader = (spark.read.option("header", "true").option("mode", "PERMISSIVE")
-              .option("escape", '"').option("multiLine", "true")
-              .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
-    reader = reader.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
+    options = {"header": "true", "mode": "PERMISSIVE", "escape": '"', "multiLine": "true", "ignoreLeadingWhiteSpace": "false",
+               "ignoreTrailingWhiteSpace": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]"}
+    reader = spark.read.options(**options)
     if schema is None and table is not None:
         schema = INPUT_SCHEMAS[table]
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.csv(path)
+    whole_files, lines = reader.csv(path), text_lines(spark, path)
+    if lines_are_records(lines):
+        return reader.schema(whole_files.schema).option("multiLine", "false").csv(path)
+    records = csv_records(lines)
+    if records is None:
+        return whole_files
+    columns = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in whole_files.schema)
+    return records.select(F.from_csv("record", columns, {**options, "lineSep": "\n"}).alias("row")).select("row.*")
 
 
 def write_csv_table(df: DataFrame, path: str, columns: list[str] | None = None) -> None:

@@ -7,7 +7,7 @@ import csv
 import pytest
 
 from growthkit.plans import warehouse
-from growthkit.sources import load_tables
+from growthkit.sources import load_tables, read_csv_table
 from growthkit.sources.schemas import PLAN_CHANGES
 
 # Made-up rows for the test, with everything that a CSV field can hold.
@@ -36,6 +36,24 @@ def test_loaded_text_is_exact_and_a_second_load_replaces_it(spark, scratch_dir,
     assert spark.table("loaded_files.plan_changes").count() == 13
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_many_tasks_read_one_file_with_line_breaks_in_fields(spark, scratch_dir, line_end):
+    # Made-up texts for the test; the longest spans several of the stretches that tasks read.
+    texts = [f"{text}{n}" for n in range(60) for text in TEXTS] + ['first "line",\n' * 300, "\n,\n" * 500, 'a"b']
+    with open(f"{scratch_dir}/notes.csv", "w", newline="") as out:
+        csv.writer(out, lineterminator=line_end).writerows([("id", "note"), *enumerate(texts)])
+    before = {name: spark.conf.get(name) for name in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for name in before:
+            spark.conf.set(name, "1000")
+        notes = read_csv_table(spark, f"{scratch_dir}/notes.csv")
+        assert notes.rdd.getNumPartitions() > 10
+        assert {int(r.id): r.note for r in notes.collect()} == dict(enumerate(texts)) and notes.count() == len(texts)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_an_empty_file_gives_an_empty_table(spark, scratch_dir):
     tables = warehouse.load_csv_files(spark, {"plan_changes": write_file(f"{scratch_dir}/none.csv", [])}, scratch_dir, "loaded_files")
     assert {r[2:] for r in warehouse.profile_tables(tables).collect()} == {(0, 0, 0, 0), (0, 0, 0, None)}
