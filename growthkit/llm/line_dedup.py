@@ -30,8 +30,9 @@ def _line_key(line: Column) -> Column:
 
     Null for lines of less than two words: blank ones, brackets, ``else:`` and the like.
     """
-    words = F.regexp_count(line, F.lit(WORD))
-    return F.when(words > 1, F.xxhash64(_bare(line)).bitwiseAND(F.lit(-2)).bitwiseOR((words < LONG).cast("long")))
+    # Looks no further than the words it needs; each is taken as found first, without trying other ways to cut it.
+    has_words = lambda n: line.rlike(rf"(?s)\A(?>.*?(?:{WORD})){{{n}}}")
+    return F.when(has_words(2), F.xxhash64(_bare(line)).bitwiseAND(F.lit(-2)).bitwiseOR((~has_words(LONG)).cast("long")))
 
 
 def _line_sets(docs: DataFrame) -> DataFrame:
@@ -40,12 +41,14 @@ def _line_sets(docs: DataFrame) -> DataFrame:
     ``lines`` has their distinct keys; ``heads`` and ``tails`` have hashes of how each line starts and ends.
     """
     full = F.filter(F.transform(_lines(F.col("text")), _bare), lambda line: line != "")
-    edge = lambda at: F.transform(full, lambda line: F.hash(F.substring(line, at, EDGE)))
-    rows = docs.select(F.md5("text").alias("text_key"), F.coalesce("source", F.lit("")).alias("site"),
-                       F.array_distinct(F.array_compact(F.transform(full, _line_key))).alias("lines"), edge(1).alias("heads"), edge(-EDGE).alias("tails"))
+    edge = lambda at: F.transform("full", lambda line: F.hash(F.substring(line, at, EDGE)))
+    # The lines are a column of their own, so that they are cut out once for all three uses.
+    rows = docs.select(F.md5("text").alias("text_key"), F.coalesce("source", F.lit("")).alias("site"), full.alias("full")).select(
+                       "text_key", "site", F.array_distinct(F.array_compact(F.transform("full", _line_key))).alias("lines"), edge(1).alias("heads"), edge(-EDGE).alias("tails"))
     parts = [F.first(c).alias(c) for c in ("lines", "heads", "tails")]
-    return stored(rows.filter(F.size("lines") > 0).groupBy("text_key").agg(
-        F.min_by("site", F.xxhash64("site", "text_key")).alias("site"), *parts), "line-sets")
+    # Filtered after grouping: before it, the filter would work out the keys a second time.
+    return stored(rows.groupBy("text_key").agg(
+        F.min_by("site", F.xxhash64("site", "text_key")).alias("site"), *parts).filter(F.size("lines") > 0), "line-sets")
 
 
 def _lacks(text: str, other: str) -> Column:
@@ -119,9 +122,9 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 3, min_docs: int = 10,
             .groupBy("key").agg(F.collect_set("line_key").alias("found")))
     rows = docs.select(F.struct(*docs.columns).alias("row"), F.md5("text").alias("text_key")).join(held, F.col("text_key") == F.col("key"), "left")
     lines = _lines(F.col("row.text"))
-    rest = F.filter(lines, lambda line: ~F.coalesce(F.array_contains(F.col("found"), _line_key(line)), F.lit(False)))
     changed = F.col("found").isNotNull()
+    rows = rows.withColumn("rest", F.when(changed, F.filter(lines, lambda line: ~F.coalesce(F.array_contains(F.col("found"), _line_key(line)), F.lit(False)))))
     kept = [F.col("row")[c].alias(c) for c in docs.columns if c not in ("text", "removed_lines")]
-    text = F.when(changed, F.array_join(rest, "\n")).otherwise(F.col("row.text")).alias("text")
-    removed = F.when(changed, F.size(lines) - F.size(rest)).otherwise(0).alias("removed_lines")
+    text = F.when(changed, F.array_join("rest", "\n")).otherwise(F.col("row.text")).alias("text")
+    removed = F.when(changed, F.size(lines) - F.size("rest")).otherwise(0).alias("removed_lines")
     return rows.select(*kept, text, removed).select(*[c for c in docs.columns if c != "removed_lines"], "removed_lines")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from growthkit.llm import line_dedup
 
 LICENCE = "Permission is hereby granted to copy this page free of charge"
@@ -29,3 +31,14 @@ def test_lines_without_spaces_between_words_count_as_long(spark):
     line = "本网站所有内容未经许可不得转载"
     docs = spark.createDataFrame([(n, f"{line}\n{own(n)}", f"site{n}") for n in range(2, 8)], "doc_id long, text string, source string")
     assert {r.removed_lines for r in line_dedup.remove_boilerplate(docs).collect()} == {1}
+
+
+def test_line_keys_count_words_of_all_scripts_and_are_worked_out_once(spark):
+    lines = ["", "else:", "a b c d", "one two", "one two three four five", "one two three four five six", "漢字漢字", "ab漢字漢字", "漢字" * 6, "漢ab cd"]
+    rows = spark.createDataFrame([(n, line) for n, line in enumerate(lines)], "n int, line string")
+    words = F.regexp_count("line", F.lit(line_dedup.WORD))
+    kind = F.when(words > 1, (words < line_dedup.LONG).cast("int"))
+    assert rows.filter(~kind.eqNullSafe(F.abs(line_dedup._line_key(F.col("line")) % 2))).isEmpty()
+    texts = rows.select(F.col("line").alias("text"), F.lit("a").alias("source"))
+    plan = line_dedup.remove_boilerplate(texts)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("xxhash64(") == 1
