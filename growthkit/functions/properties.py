@@ -7,6 +7,8 @@ single quotes are allowed, so no per-row Python is needed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +23,11 @@ def _c(x):
     return F.col(x) if isinstance(x, str) else x
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once for each row, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def parse_properties(text: Column | str) -> Column:
     """The bag as map<string, string>: strings without quotes, numbers as they are written.
 
@@ -28,7 +35,7 @@ def parse_properties(text: Column | str) -> Column:
     """
     quoted = F.regexp_replace(_c(text), BARE_NUMBER, '$1"$2"')
     bags = F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), T.ArrayType(PROPERTY_MAP), JSON_OPTIONS)
-    return F.when(F.size(bags) == 1, F.get(bags, F.lit(0)))
+    return once(bags, lambda read: F.when(F.size(read) == 1, F.get(read, F.lit(0))))
 
 
 def property_fields(text: Column | str, *keys: str) -> Column:

@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from growthkit.functions.properties import parse_properties
+from growthkit.functions.properties import once, parse_properties
 from growthkit.functions.tasks import portable
 from growthkit.operators.export import RESERVED_KEYS, Sender, accept_all
 from growthkit.plans.storage import job_root, new_snapshot_path, snapshots, write_snapshot
@@ -31,7 +31,7 @@ def event_payload(token: str | None = None) -> Column:
                                F.lit(token).cast("string").alias("token")))
     own = F.map_filter(parse_properties("properties"), lambda k, v: ~k.isin(*RESERVED_KEYS) & v.isNotNull())
     open_end = lambda json: F.left(json, F.length(json) - 1)
-    more = F.when(F.size(own) > 0, F.concat(F.lit(","), F.substring(F.to_json(own), 2, 1 << 30))).otherwise("}")
+    more = once(own, lambda own: F.when(F.size(own) > 0, F.concat(F.lit(","), F.substring(F.to_json(own), 2, 1 << 30))).otherwise("}"))
     return F.concat(open_end(name), F.lit(',"properties":'), open_end(fixed), more, F.lit("}"))
 
 

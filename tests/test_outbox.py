@@ -101,3 +101,8 @@ def test_a_stopped_upload_goes_on_where_it_ended(spark, scratch_dir):
     assert len(ids) == 60
     # Only batches under way when it stopped, one for each of the four cores, may come twice.
     assert sum(n - 1 for n in ids.values()) <= 4 * 4
+
+
+def test_properties_are_parsed_once_for_a_payload(spark, sf001):
+    rows = load_tables(spark, sf001).event_log.select(outbox.event_payload().alias("payload"))
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
