@@ -129,12 +129,14 @@ def validate_events(event_log: DataFrame) -> Loaded:
         (F.col("_props").isNull() | F.coalesce(_nested(F.col("properties")), F.lit(False)), "unreadable_properties"))
     # Valid events are copies if their id is equal, invalid ones only if everything is.
     invalid = F.col("reason").isNotNull()
-    copies = Window.partitionBy("event_id", F.when(invalid, F.struct(*event_log.columns)))
+    others = [c for c in event_log.columns if c != "properties"]
+    copies = Window.partitionBy("event_id", F.when(invalid, F.struct(*others, "unreadable")))
     first = copies.orderBy(F.col("received_at").asc_nulls_last())
-    return Loaded(e.withColumn("reason", reason)
-                  .withColumn("_arrival", F.row_number().over(first)).filter(F.col("_arrival") == 1)
-                  .select(*[F.when(~invalid, F.col("_props")).alias(c) if c == "properties" else F.col(c) for c in EVENTS.fieldNames()],
-                          F.when(invalid, F.col("properties")).alias("unreadable"), "reason"))
+    # Each row goes on with its properties either parsed or as text, not with both.
+    rows = e.withColumn("reason", reason).select(
+        *others, F.when(~invalid, F.col("_props")).alias("properties"), F.when(invalid, F.col("properties")).alias("unreadable"), "reason")
+    return Loaded(rows.withColumn("_arrival", F.row_number().over(first)).filter(F.col("_arrival") == 1)
+                  .select(*EVENTS.fieldNames(), "unreadable", "reason"))
 
 
 def merge_versions(current: DataFrame | None, updates: DataFrame) -> DataFrame:

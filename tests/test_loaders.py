@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from growthkit.functions.properties import parse_properties
 from growthkit.plans import loaders, storage
 from growthkit.sources import read_csv_table
 from growthkit.sources.schemas import ACCOUNTS, EVENT_LOG, PLAN_CHANGES, USER_SESSIONS
@@ -177,3 +179,9 @@ def test_a_file_that_names_no_snapshot_stays_as_it_is(spark, scratch_dir):
         storage.point_to(spark, scratch_dir, f"{scratch_dir}/snapshot=1")
     with open(f"{scratch_dir}/CURRENT") as kept:
         assert kept.read() == "notes of someone else"
+
+
+def test_properties_are_parsed_once_for_a_checked_event(spark):
+    rows = spark.range(1).select(F.concat(F.lit("{'a': "), "id", F.lit("}")).alias("text")).select(parse_properties("text").alias("bag"))
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("from_json(") <= 1
+    assert rows.head().bag == {"a": "0"}
