@@ -185,3 +185,14 @@ def test_properties_are_parsed_once_for_a_checked_event(spark):
     rows = spark.range(1).select(F.concat(F.lit("{'a': "), "id", F.lit("}")).alias("text")).select(parse_properties("text").alias("bag"))
     assert rows._jdf.queryExecution().optimizedPlan().toString().count("from_json(") <= 1
     assert rows.head().bag == {"a": "0"}
+
+
+def test_written_csv_files_are_counted_by_many_tasks(spark, sf001, scratch_dir):
+    counts = {r.table_name: r.rows for r in loaders.write_csv_tables(spark, sf001, scratch_dir).collect()}
+    folder, before = loaders.csv_folder(spark, scratch_dir, "events"), spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "200000")
+        events = read_csv_table(spark, folder)
+        assert events.rdd.getNumPartitions() > len(events.inputFiles()) and events.count() == counts["events"]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
